@@ -128,6 +128,11 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
     dedup_rows = quarantined_rows + unclassified_rows + clean_rows.
     """
     lines = business_lines(raw).groupBy(*RAW_BUSINESS_COLUMNS).agg(F.count(F.lit(1)).alias("__copies"))
+    return audit_of_counted_lines(lines)
+
+
+def audit_of_counted_lines(lines: DataFrame) -> DataFrame:
+    """Audit row from deduplicated lines carrying their copy count in `__copies`."""
     active = is_active()
     a = lines.agg(
         F.sum("__copies").alias("raw_rows"),
@@ -136,6 +141,11 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
         F.count_if(active).alias("clean_rows"),
         F.count_if(active & amount_mismatch("price", "quantity", "sales")).alias("amount_mismatches"),
     )
+    return audit_columns(a)
+
+
+def audit_columns(a: DataFrame) -> DataFrame:
+    """Final audit columns from raw, dedup, quarantined, clean and mismatch counts."""
     return a.select(
         F.coalesce(F.col("raw_rows"), F.lit(0)).cast("long").alias("raw_rows"),
         F.col("dedup_rows").cast("long"),
