@@ -108,3 +108,118 @@ def dataset_summary(clean: DataFrame) -> DataFrame:
         F.countDistinct("product_name").cast("long").alias("num_products"),
         F.countDistinct("product_class").cast("long").alias("num_classes"),
     )
+
+
+# Star schema constraint checks: declared keys, NOT NULL columns, foreign keys, widths.
+
+UNIQUE_COLUMNS = [
+    ("fact_sales", "sale_id"), ("dim_distributor", "distributor_id"),
+    ("dim_customer", "customer_id"), ("dim_product", "product_id"),
+    ("dim_sales_rep", "rep_id"), ("dim_date", "date_id"),
+    ("dim_distributor", "distributor_name"), ("dim_product", "product_name"),
+    ("dim_sales_rep", "sales_rep"), ("dim_date", "full_date"),
+]
+
+NOT_NULL_COLUMNS = [
+    ("dim_distributor", "distributor_id"), ("dim_distributor", "distributor_name"),
+    ("dim_customer", "customer_id"), ("dim_customer", "customer_name"),
+    ("dim_product", "product_id"), ("dim_product", "product_name"),
+    ("dim_sales_rep", "rep_id"), ("dim_sales_rep", "sales_rep"),
+    ("dim_date", "date_id"), ("dim_date", "full_date"),
+    ("fact_sales", "sale_id"), ("fact_sales", "quantity"), ("fact_sales", "price"),
+    ("fact_sales", "sales"),
+]
+
+# Declared VARCHAR widths of the dimension text columns.
+TEXT_WIDTHS = [
+    ("dim_distributor", "distributor_name", 100),
+    ("dim_customer", "customer_name", 150), ("dim_customer", "city", 100),
+    ("dim_customer", "country", 50), ("dim_customer", "channel", 50),
+    ("dim_customer", "sub_channel", 50),
+    ("dim_product", "product_name", 150), ("dim_product", "product_class", 50),
+    ("dim_sales_rep", "sales_rep", 100), ("dim_sales_rep", "manager", 100),
+    ("dim_sales_rep", "sales_team", 50),
+    ("dim_date", "month_name", 20),
+]
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def unique_violations(tables: dict[str, DataFrame], checks=UNIQUE_COLUMNS,
+                      stored_names: dict[str, str] | None = None) -> DataFrame:
+    """Non-null values held by more than one row of a key or unique column."""
+    names = stored_names or {}
+    parts = []
+    for tbl, col in checks:
+        counted = (tables[tbl].select(F.col(col).alias("v")).filter(F.col("v").isNotNull())
+                   .groupBy("v").agg(F.count(F.lit(1)).alias("occurrences"))
+                   .filter(F.col("occurrences") > 1))
+        parts.append(counted.select(
+            F.lit(names.get(tbl, tbl)).alias("tbl"), F.lit(col).alias("column_name"),
+            F.col("v").cast("string").alias("key_value"), F.col("occurrences").cast("long")))
+    return _union(parts)
+
+
+def not_null_violations(tables: dict[str, DataFrame], checks=NOT_NULL_COLUMNS,
+                        stored_names: dict[str, str] | None = None) -> DataFrame:
+    """Null count of every declared NOT NULL column, zero included (one pass per table)."""
+    names = stored_names or {}
+    by_table: dict[str, list[str]] = {}
+    for tbl, col in checks:
+        by_table.setdefault(tbl, []).append(col)
+    parts = []
+    for tbl, cols in by_table.items():
+        a = tables[tbl].agg(*[F.count_if(F.col(c).isNull()).alias(f"__n{i}") for i, c in enumerate(cols)])
+        entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"__n{i}").cast("long").alias("null_count"))
+                            for i, c in enumerate(cols)])
+        parts.append(a.select(F.explode(entries).alias("e")).select(
+            F.lit(names.get(tbl, tbl)).alias("tbl"), "e.column_name", "e.null_count"))
+    return _union(parts)
+
+
+def orphan_keys(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Per fact foreign key: null rows, rows pointing to no dimension id, and distinct such ids.
+
+    Rows are counted per key value before the join, so a hot key crosses the
+    shuffle as one row; the join then runs over distinct values only.
+    """
+    from salescope.schemas import FACT_KEYS
+    parts = []
+    for key, dim in FACT_KEYS.items():
+        per_value = fact.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+        ids = dims[dim].select(F.col(key)).filter(F.col(key).isNotNull()).distinct() \
+            .withColumn("__hit", F.lit(True))
+        marked = per_value.join(ids, key, "left")
+        orphan = F.col(key).isNotNull() & F.col("__hit").isNull()
+        o = marked.agg(
+            F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("__n"))), F.lit(0)).cast("long").alias("null_rows"),
+            F.coalesce(F.sum(F.when(orphan, F.col("__n"))), F.lit(0)).cast("long").alias("orphan_rows"),
+            F.count_if(orphan).cast("long").alias("orphan_values"))
+        parts.append(o.select(F.lit(key).alias("fk_column"), "null_rows", "orphan_rows", "orphan_values"))
+    return _union(parts)
+
+
+def type_bound_violations(dims: dict[str, DataFrame], checks=TEXT_WIDTHS) -> DataFrame:
+    """Text values longer than their declared width, counted in Unicode code points."""
+    by_table: dict[str, list[tuple[str, int]]] = {}
+    for tbl, col, width in checks:
+        by_table.setdefault(tbl, []).append((col, width))
+    parts = []
+    for tbl, cols in by_table.items():
+        aggs = []
+        for i, (c, w) in enumerate(cols):
+            aggs += [F.count_if(F.length(c) > w).alias(f"__t{i}"), F.max(F.length(c)).alias(f"__l{i}")]
+        a = dims[tbl].agg(*aggs)
+        entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(w).alias("max_chars"),
+                                     F.col(f"__t{i}").cast("long").alias("too_long"),
+                                     F.col(f"__l{i}").cast("int").alias("longest"))
+                            for i, (c, w) in enumerate(cols)])
+        parts.append(a.select(F.explode(entries).alias("e")).select(
+            F.lit(tbl).alias("tbl"), "e.column_name", F.col("e.max_chars").cast("int").alias("max_chars"),
+            "e.too_long", "e.longest"))
+    return _union(parts)
