@@ -106,7 +106,12 @@ def _line_expr(c: str) -> str:
     return c
 
 
-RAW_LINES_SQL = "SELECT " + ", ".join(_line_expr(c) for c in RAW_BUSINESS_COLUMNS) + " FROM rx_sales_raw"
+def raw_lines_sql(extra: tuple[str, ...] = ()) -> str:
+    """Trimmed business columns of the raw table, NaN as null, plus any extra stored columns."""
+    return "SELECT " + ", ".join([_line_expr(c) for c in RAW_BUSINESS_COLUMNS] + list(extra)) + " FROM rx_sales_raw"
+
+
+RAW_LINES_SQL = raw_lines_sql()
 
 _MONTH_LIST = "[" + ", ".join(f"'{m}'" for m in MONTH_NAMES) + "]"
 

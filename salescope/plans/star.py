@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from salescope.operators import quality
 from salescope.operators import star as ops
-from salescope.plans.cleaning import clean_raw_sales, clean_sales_of
+from salescope.plans.cleaning import CLEAN_SALES_CTE, clean_raw_sales, clean_sales_of
 from salescope.schemas import DIMENSIONS, STAR_SCHEMAS, STAR_TABLES
 from salescope.session import output_path
 from salescope.sources.files import write_parquet
@@ -166,3 +166,15 @@ STAR_TYPE_BOUND_VIOLATIONS_SQL = " UNION ALL ".join(
 LOAD_STAR_CATALOG_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS tbl, CAST(COUNT(*) AS BIGINT) AS row_count FROM {STORED_STAR_NAMES[t]}"
     for t in STAR_TABLES)
+
+BUILD_STAR_SCHEMA_SQL = f"""
+WITH {CLEAN_SALES_CTE}
+SELECT 'dim_distributor' AS tbl, CAST(COUNT(*) AS BIGINT) AS row_count
+    FROM (SELECT DISTINCT distributor FROM clean_sales)
+UNION ALL SELECT 'dim_customer', COUNT(*) FROM (SELECT DISTINCT customer_name, city, country,
+    latitude, longitude, channel, sub_channel FROM clean_sales)
+UNION ALL SELECT 'dim_product', COUNT(*) FROM (SELECT DISTINCT product_name, product_class FROM clean_sales)
+UNION ALL SELECT 'dim_sales_rep', COUNT(*) FROM (SELECT DISTINCT sales_rep, manager, sales_team FROM clean_sales)
+UNION ALL SELECT 'dim_date', COUNT(*) FROM (SELECT DISTINCT date FROM clean_sales)
+UNION ALL SELECT 'fact_sales', COUNT(*) FROM clean_sales
+"""
