@@ -168,3 +168,44 @@ def team_yoy_growth(fact: DataFrame, dim_sales_rep: DataFrame, dim_date: DataFra
         F.col("p").cast("double").alias("prev_year_sales"),
         growth_pct(F.col("s"), F.col("p")).cast("double").alias("yoy_growth_pct"),
     ).orderBy(F.asc_nulls_first("sales_team"), "year")
+
+
+# Approximate distinct counts: HyperLogLog++ sketches merged across tasks,
+# constant memory per group however many rows a hot rep holds.
+APPROX_RSD = 0.01
+
+
+def approx_rep_reach(fact: DataFrame, dim_sales_rep: DataFrame, dim_customer: DataFrame,
+                     rsd: float = APPROX_RSD) -> DataFrame:
+    """Estimated distinct customers and cities per rep name."""
+    rows = (fact.select("rep_id", "customer_id")
+            .join(dim_sales_rep.select("rep_id", "sales_rep"), "rep_id")
+            .join(dim_customer.select("customer_id", "city"), "customer_id"))
+    return rows.groupBy("sales_rep").agg(
+        F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers"),
+        F.approx_count_distinct("city", rsd).cast("double").alias("approx_cities"),
+    ).orderBy(F.asc_nulls_last("sales_rep"))
+
+
+def approx_kpi_distincts(fact: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+    """Exact fact rows and estimated distinct customer, product and rep ids (orphans included)."""
+    return fact.agg(
+        F.count(F.lit(1)).cast("long").alias("sales_rows"),
+        F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers"),
+        F.approx_count_distinct("product_id", rsd).cast("double").alias("approx_products"),
+        F.approx_count_distinct("rep_id", rsd).cast("double").alias("approx_reps"),
+    )
+
+
+def rep_scorecard(fact: DataFrame, dim_sales_rep: DataFrame, dim_customer: DataFrame,
+                  forecast_log: DataFrame) -> DataFrame:
+    """Rep efficiency with its rank and the rep's mean forecast error from the log."""
+    agg = rep_efficiency_totals(fact, dim_sales_rep, dim_customer).withColumn(
+        "__spc", per_unit(F.col("s"), F.col("cities_covered")))
+    ranked = rank_desc(agg, "__spc", "efficiency_rank")
+    errors = forecast_log.groupBy("sales_rep").agg(F.avg("abs_error_rf").alias("mean_abs_error_rf")) \
+        .withColumnRenamed("sales_rep", "__rep")
+    joined = ranked.join(errors, ranked["sales_rep"] == errors["__rep"], "left")
+    return joined.orderBy(F.asc_nulls_last("efficiency_rank"), F.asc_nulls_last("sales_rep")).select(
+        "sales_rep", "cities_covered", _whole(F.col("s")).alias("total_sales"),
+        _whole(F.col("__spc")).alias("sales_per_city"), "efficiency_rank", "mean_abs_error_rf")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salescope.operators import business as ops
-from salescope.sources.tables import read_star
+from salescope.sources.tables import read_forecast_log, read_star
 
 
 def _star(spark: SparkSession, tables_dir: str, *names: str) -> dict[str, DataFrame]:
@@ -178,3 +178,58 @@ SELECT sales_team, CAST(year AS INTEGER) AS year, CAST(total_sales AS DOUBLE) AS
        CAST(ROUND((total_sales - prev) * 100 / NULLIF(prev, 0), 2) AS DOUBLE) AS yoy_growth_pct
 FROM lagged
 """
+
+
+def approx_rep_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = _star(spark, tables_dir, "fact_sales", "dim_sales_rep", "dim_customer")
+    return ops.approx_rep_reach(s["fact_sales"], s["dim_sales_rep"], s["dim_customer"])
+
+
+def approx_kpi_distincts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.approx_kpi_distincts(_star(spark, tables_dir, "fact_sales")["fact_sales"])
+
+
+def rep_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = _star(spark, tables_dir, "fact_sales", "dim_sales_rep", "dim_customer")
+    return ops.rep_scorecard(s["fact_sales"], s["dim_sales_rep"], s["dim_customer"],
+                             read_forecast_log(spark, tables_dir))
+
+
+REP_SCORECARD_SQL = """
+WITH eff AS (
+    SELECT r.sales_rep, COUNT(DISTINCT c.city) AS cities_covered, SUM(f.sales) AS s,
+           SUM(f.sales) / NULLIF(COUNT(DISTINCT c.city), 0) AS spc
+    FROM fact_rx_sale f
+    JOIN dim_sales_rep r ON f.rep_id = r.rep_id
+    JOIN dim_customer c ON f.customer_id = c.customer_id
+    GROUP BY r.sales_rep
+), ranked AS (
+    SELECT *, CASE WHEN spc IS NULL THEN NULL
+                   ELSE CAST(RANK() OVER (ORDER BY spc DESC NULLS LAST) AS INTEGER) END AS efficiency_rank
+    FROM eff
+), errors AS (
+    SELECT sales_rep, AVG(abs_error_rf) AS mean_abs_error_rf FROM forecast_log GROUP BY sales_rep
+)
+SELECT r.sales_rep, CAST(r.cities_covered AS BIGINT) AS cities_covered,
+       CAST(ROUND(r.s, 0) AS DOUBLE) AS total_sales, CAST(ROUND(r.spc, 0) AS DOUBLE) AS sales_per_city,
+       r.efficiency_rank, e.mean_abs_error_rf
+FROM ranked r LEFT JOIN errors e ON r.sales_rep = e.sales_rep
+"""
+
+# Exact counts the approximate jobs estimate (within 5% relative).
+APPROX_REP_REACH_EXACT_SQL = """
+SELECT r.sales_rep, CAST(COUNT(DISTINCT f.customer_id) AS DOUBLE) AS approx_customers,
+       CAST(COUNT(DISTINCT c.city) AS DOUBLE) AS approx_cities
+FROM fact_rx_sale f
+JOIN dim_sales_rep r ON f.rep_id = r.rep_id
+JOIN dim_customer c ON f.customer_id = c.customer_id
+GROUP BY r.sales_rep
+"""
+
+APPROX_KPI_DISTINCTS_EXACT_SQL = """
+SELECT CAST(COUNT(*) AS BIGINT) AS sales_rows,
+       CAST(COUNT(DISTINCT customer_id) AS DOUBLE) AS approx_customers,
+       CAST(COUNT(DISTINCT product_id) AS DOUBLE) AS approx_products,
+       CAST(COUNT(DISTINCT rep_id) AS DOUBLE) AS approx_reps
+FROM fact_rx_sale
+"""

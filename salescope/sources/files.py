@@ -24,8 +24,14 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+# On read Spark maps a field equal to `nullValue` to null after unquoting, so
+# `nullValue=""` would turn the quoted empty string into null too. The reader
+# therefore names a character that never occurs as its null token: an empty
+# unquoted field then still reads as null, and `""` reads as the empty string.
 CSV_READ_OPTIONS = {
     **CSV_OPTIONS,
+    "nullValue": "\u0000",
+    "emptyValue": "",
     "multiLine": "true",
     "mode": "FAILFAST",
 }
