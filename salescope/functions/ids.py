@@ -20,16 +20,18 @@ _PID = "__pid"
 _POS = "__pos"
 
 
-def with_dense_id(df: DataFrame, id_col: str, start: Column | int = 1) -> DataFrame:
+def with_dense_id(df: DataFrame, id_col: str, start: Column | int = 1,
+                  stored: bool = False) -> DataFrame:
     """Add `id_col` holding start, start+1, ..., start+N-1, each used once, in no set order.
 
     `start` may be a literal or a scalar-subquery column (for appending to an
-    existing table). The input is checkpointed so that the numbering is fixed
-    even if the result is read more than once.
+    existing table). Positions are taken per input partition, so they must be
+    the same each time the input is read: a plain scan of stored files
+    (`stored=True`) already is; anything else is checkpointed first.
     """
-    frozen = checkpoint(
-        df.select("*", F.spark_partition_id().alias(_PID),
-                  F.monotonically_increasing_id().alias(_POS)))
+    positioned = df.select("*", F.spark_partition_id().alias(_PID),
+                           F.monotonically_increasing_id().alias(_POS))
+    frozen = positioned if stored else checkpoint(positioned)
     # monotonically_increasing_id = partition index << 33 | position in partition
     local = F.col(_POS) - F.shiftleft(F.col(_PID).cast("long"), 33)
     counts = frozen.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 import posixpath
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -20,20 +21,42 @@ from salescope.operators import cleaning, quality
 from salescope.schemas import CLEAN_COLUMNS, RAW_BUSINESS_COLUMNS
 from salescope.session import output_path
 from salescope.sources.files import write_parquet
-from salescope.sources.tables import read_raw_sales
+from salescope.sources.paths import delete_own, fingerprint, path_exists, rename
+from salescope.sources.tables import read_raw_sales, spread_scan, table_path
 
 log = logging.getLogger(__name__)
 
 
+def default_clean_dir(spark: SparkSession, tables_dir: str) -> str:
+    """Output folder of the cleaning job for this raw table, keyed by its files' fingerprint."""
+    key = fingerprint(spark, table_path(tables_dir, "rx_sales_raw"))
+    return output_path(spark, "cleaning", key)
+
+
 def clean_sales_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean rows of the folder's raw extract, as one lazy plan."""
-    return cleaning.clean_rows(read_raw_sales(spark, tables_dir))
+    """Clean rows of the folder's raw extract.
+
+    Reuses the clean table the cleaning job wrote for exactly these raw files,
+    and runs the job first when there is none; all jobs on clean sales thus
+    share one deduplication pass and read a year-partitioned table.
+    """
+    return _cleaned(spark, tables_dir, "clean_sales").select(*CLEAN_COLUMNS)
+
+
+def _cleaned(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    target = default_clean_dir(spark, tables_dir)
+    if not path_exists(spark, posixpath.join(target, "_COMPLETE")):
+        staging = f"{target}-staging-{uuid.uuid4().hex[:12]}"
+        clean_raw_sales(spark, tables_dir, staging)
+        if not rename(spark, staging, target):
+            delete_own(spark, staging)
+    return spark.read.parquet(posixpath.join(target, table))
 
 
 def clean_raw_sales(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the raw extract, write clean, quarantine and audit tables, return the clean table."""
-    out_dir = out_dir or output_path(spark, "cleaning")
-    raw = read_raw_sales(spark, tables_dir)
+    out_dir = out_dir or default_clean_dir(spark, tables_dir)
+    raw = spread_scan(read_raw_sales(spark, tables_dir))
     # Deduplicated lines with their copy counts feed all three outputs: one shuffle.
     lines = (cleaning.business_lines(raw).groupBy(*RAW_BUSINESS_COLUMNS)
              .agg(F.count(F.lit(1)).alias("__copies"))
@@ -48,6 +71,8 @@ def clean_raw_sales(spark: SparkSession, tables_dir: str, out_dir: str | None =
         write_parquet(audit.coalesce(1), posixpath.join(out_dir, "cleaning_audit"))
         counts = spark.read.parquet(posixpath.join(out_dir, "cleaning_audit")).first()
         log.info("cleaning audit: %s", counts.asDict() if counts else None)
+        spark.createDataFrame([(1,)], "done int").write.mode("overwrite") \
+            .parquet(posixpath.join(out_dir, "_COMPLETE"))
     finally:
         lines.unpersist()
     return spark.read.parquet(clean_path).select(*CLEAN_COLUMNS)
@@ -57,12 +82,31 @@ def _audit_of_lines(lines: DataFrame) -> DataFrame:
     return cleaning.audit_of_counted_lines(lines)
 
 
+def _recorded(spark: SparkSession, tables_dir: str, table: str) -> DataFrame | None:
+    """A table the cleaning job already wrote for exactly these raw files, if any."""
+    target = default_clean_dir(spark, tables_dir)
+    if path_exists(spark, posixpath.join(target, "_COMPLETE")):
+        return spark.read.parquet(posixpath.join(target, table))
+    return None
+
+
 def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.cleaning_audit(read_raw_sales(spark, tables_dir))
+    """Cleaning's row accounting: the recorded audit row, else computed from the raw table.
+
+    Needs no month check, so it also reports on extracts the cleaning job rejects.
+    """
+    recorded = _recorded(spark, tables_dir, "cleaning_audit")
+    if recorded is not None:
+        return recorded
+    return cleaning.cleaning_audit(spread_scan(read_raw_sales(spark, tables_dir)))
 
 
 def quarantine_inactive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = read_raw_sales(spark, tables_dir)
+    """Deduplicated inactive lines: the recorded quarantine, else computed from the raw table."""
+    recorded = _recorded(spark, tables_dir, "quarantine")
+    if recorded is not None:
+        return recorded.select(*RAW_BUSINESS_COLUMNS)
+    raw = spread_scan(read_raw_sales(spark, tables_dir))
     return cleaning.quarantine_inactive(cleaning.drop_exact_duplicates(cleaning.business_lines(raw)))
 
 
@@ -75,7 +119,7 @@ def clean_null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_duplicate_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.duplicate_profile(read_raw_sales(spark, tables_dir))
+    return quality.duplicate_profile(spread_scan(read_raw_sales(spark, tables_dir)))
 
 
 def nonpositive_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

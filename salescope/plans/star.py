@@ -31,7 +31,7 @@ def build_star_schema(spark: SparkSession, tables_dir: str, out_dir: str | None
         m = ops.dimension_members(clean, spec)
         write_parquet(ops.dimension_table(m, spec), posixpath.join(out_dir, table))
         members[table] = m
-    fact = ops.fact_rows(clean, members)
+    fact = ops.fact_rows(clean, members, clean_is_stored=True)
     write_parquet(fact, posixpath.join(out_dir, "fact_sales"))
     saved = {t: spark.read.parquet(posixpath.join(out_dir, t)) for t in STAR_TABLES}
     counts = ops.table_row_counts(saved)
@@ -66,7 +66,7 @@ def dim_date_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fact_sales_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact built with dimensions of the same run."""
     clean = clean_sales_of(spark, tables_dir)
-    return ops.fact_rows(clean, _members(clean))
+    return ops.fact_rows(clean, _members(clean), clean_is_stored=True)
 
 
 def star_join(spark: SparkSession, tables_dir: str) -> DataFrame:

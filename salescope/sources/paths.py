@@ -27,3 +27,33 @@ def stream_source_path(spark: SparkSession, path: str) -> str:
     if is_directory(spark, path) or any(ch in path for ch in "*?[{"):
         return path
     return f"{path[:-1]}[{path[-1]}]"
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Short digest of every file's name, size and modification time under `path`.
+
+    Metadata only: it changes whenever the table's files change, without reading them.
+    """
+    import hashlib
+    fs, p = _fs_path(spark, path)
+    entries = []
+    it = fs.listFiles(p, True)
+    while it.hasNext():
+        st = it.next()
+        entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()[:16]
+
+
+def rename(spark: SparkSession, src: str, dst: str) -> bool:
+    """Atomic rename on the same file system; False when `dst` already exists."""
+    fs, s = _fs_path(spark, src)
+    _, d = _fs_path(spark, dst)
+    if fs.exists(d):
+        return False
+    return bool(fs.rename(s, d))
+
+
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder this process created in the same run (never an input path)."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)

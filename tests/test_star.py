@@ -88,3 +88,12 @@ def test_load_star_catalog_refreshes(spark):
     again = star.load_star_catalog(spark, root, database="sales_test")
     assert_same_rows(again, duckdb_over(root), star.LOAD_STAR_CATALOG_SQL)
     assert dict(spark.table("sales_test.fact_sales").dtypes)["price"] == "decimal(10,2)"
+
+
+def test_fact_build_numbers_stored_clean_rows_densely(spark):
+    root = sf_dir("sf0.01")
+    fact = star.fact_sales_build(spark, root)
+    ids = sorted(r[0] for r in fact.select("sale_id").collect())
+    assert ids == list(range(1, cleaning.clean_sales_of(spark, root).count() + 1))
+    assert fact.filter("distributor_id IS NULL OR customer_id IS NULL OR product_id IS NULL "
+                       "OR rep_id IS NULL OR date_id IS NULL").count() == 0
