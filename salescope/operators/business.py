@@ -171,8 +171,11 @@ def team_yoy_growth(fact: DataFrame, dim_sales_rep: DataFrame, dim_date: DataFra
 
 
 # Approximate distinct counts: HyperLogLog++ sketches merged across tasks,
-# constant memory per group however many rows a hot rep holds.
-APPROX_RSD = 0.01
+# constant memory per group however many rows a hot rep holds. rsd 0.02 gives
+# 4096 registers (standard error about 1.6%, so a 5% bound is about three
+# standard errors; small counts are counted almost exactly). Finer settings
+# widen every aggregation buffer and slow the aggregate several times over.
+APPROX_RSD = 0.02
 
 
 def approx_rep_reach(fact: DataFrame, dim_sales_rep: DataFrame, dim_customer: DataFrame,
