@@ -50,9 +50,16 @@ def business_lines(raw: DataFrame) -> DataFrame:
     return trim_strings(nan_to_null(raw.select(*RAW_BUSINESS_COLUMNS)))
 
 
-def drop_exact_duplicates(df: DataFrame) -> DataFrame:
-    """Keep one of each set of rows equal in every column (null equals null)."""
-    return df.distinct()
+def drop_exact_duplicates(df: DataFrame, order_col: str | None = None) -> DataFrame:
+    """Keep one of each set of rows equal in every column (null equals null).
+
+    With `order_col`, rows are compared on the other columns and the copy with
+    the smallest `order_col` (for example the earliest arrival) is kept.
+    """
+    if order_col is None:
+        return df.distinct()
+    others = [c for c in df.columns if c != order_col]
+    return df.groupBy(*others).agg(F.min(order_col).alias(order_col)).select(*df.columns)
 
 
 def is_active(quantity: Column | str = "quantity", sales: Column | str = "sales") -> Column:

@@ -94,6 +94,12 @@ def distributor_first_seen(raw: DataFrame) -> DataFrame:
     ).orderBy("first_received_at", "distributor")
 
 
+def distinct_values(df: DataFrame, col: str, order_by: str, n: int | None = None) -> DataFrame:
+    """Distinct values of `col` in order of first appearance by `order_by`, optionally the first n."""
+    firsts = df.groupBy(col).agg(F.min(order_by).alias("first_seen")).orderBy("first_seen", col)
+    return firsts.limit(n) if n is not None else firsts
+
+
 def dataset_summary(clean: DataFrame) -> DataFrame:
     """One-row summary of clean sales: size, total, date range, lists and distinct counts."""
     return clean.agg(

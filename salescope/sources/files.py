@@ -65,3 +65,11 @@ def read_raw_csv(spark: SparkSession, path: str, null_tokens: tuple[str, ...] =
         df = df.select(*[F.when(F.col(c).cast("string").isin(list(null_tokens)), None)
                          .otherwise(F.col(c)).alias(c) for c in df.columns])
     return df
+
+
+def read_dated_csv(spark: SparkSession, path: str, schema: StructType,
+                   dates: tuple[str, ...] = ("date",)) -> DataFrame:
+    """Typed CSV read whose named text columns hold yyyy-MM-dd dates."""
+    from pyspark.sql import functions as F
+    df = read_csv(spark, path, schema)
+    return df.withColumns({c: F.to_date(F.col(c), "yyyy-MM-dd") for c in dates if c in df.columns})
