@@ -229,3 +229,42 @@ def type_bound_violations(dims: dict[str, DataFrame], checks=TEXT_WIDTHS) -> Dat
             F.lit(tbl).alias("tbl"), "e.column_name", F.col("e.max_chars").cast("int").alias("max_chars"),
             "e.too_long", "e.longest"))
     return _union(parts)
+
+
+def rep_team_moves(clean: DataFrame) -> DataFrame:
+    """Reps sold under more than one (manager, team): the warehouse keeps one
+    rep member per combination, so these names repeat in the rep dimension.
+
+    One row per such rep: the number of combinations, the teams in order of
+    their first sale month, and the first and last month of each team span.
+    """
+    spans = clean.filter(F.col("sales_rep").isNotNull()).groupBy("sales_rep", "manager", "sales_team").agg(
+        F.min("date").alias("first_month"), F.max("date").alias("last_month"))
+    per_rep = spans.groupBy("sales_rep").agg(
+        F.count(F.lit(1)).alias("combinations"),
+        F.sort_array(F.collect_list(F.struct("first_month", "last_month", "sales_team", "manager")))
+        .alias("spans"))
+    return per_rep.filter(F.col("combinations") > 1).select(
+        "sales_rep", F.col("combinations").cast("long"),
+        F.transform("spans", lambda s: s["sales_team"]).alias("teams"),
+        F.transform("spans", lambda s: s["first_month"]).alias("first_months"),
+        F.transform("spans", lambda s: s["last_month"]).alias("last_months"),
+    ).orderBy("sales_rep")
+
+
+def arrival_lag_profile(raw: DataFrame) -> DataFrame:
+    """How many whole months after its sale month each landed line arrived.
+
+    One row per lag in months (null when the sale month is unknown): lines and
+    distinct landing files with that lag. Late lines revise months the
+    streaming totals already reported.
+    """
+    from salescope.functions.text import month_position
+    month = month_position(strip_unicode("month"))
+    sale = F.when(month > 0, F.make_date(F.col("year"), month, F.lit(1)))
+    arrived = F.to_date(F.col("received_at"))
+    lag = (F.year(arrived) * 12 + F.month(arrived)) - (F.year(sale) * 12 + F.month(sale))
+    return raw.select(lag.cast("int").alias("lag_months"), "source_file").groupBy("lag_months").agg(
+        F.count(F.lit(1)).cast("long").alias("lines"),
+        F.countDistinct("source_file").cast("long").alias("files"),
+    ).orderBy(F.asc_nulls_last("lag_months"))

@@ -134,6 +134,14 @@ def dataset_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.dataset_summary(clean_sales_of(spark, tables_dir))
 
 
+def rep_team_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.rep_team_moves(clean_sales_of(spark, tables_dir))
+
+
+def arrival_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.arrival_lag_profile(read_raw_sales(spark, tables_dir))
+
+
 # The cleaning rules in plain SQL over the stored raw table, for cross-checks.
 
 _WS = UNICODE_WHITESPACE
@@ -252,3 +260,32 @@ SELECT CAST(COUNT(*) AS BIGINT) AS rows, CAST(SUM(sales) AS DOUBLE) AS total_sal
        CAST(COUNT(DISTINCT product_class) AS BIGINT) AS num_classes
 FROM clean_sales
 """
+
+REP_TEAM_MOVES_SQL = f"""
+WITH {CLEAN_SALES_CTE},
+spans AS (
+    SELECT sales_rep, manager, sales_team, MIN(date) AS first_month, MAX(date) AS last_month
+    FROM clean_sales WHERE sales_rep IS NOT NULL GROUP BY sales_rep, manager, sales_team
+)
+SELECT sales_rep, CAST(COUNT(*) AS BIGINT) AS combinations,
+       list(sales_team ORDER BY first_month, last_month, sales_team, manager) AS teams,
+       list(first_month ORDER BY first_month, last_month, sales_team, manager) AS first_months,
+       list(last_month ORDER BY first_month, last_month, sales_team, manager) AS last_months
+FROM spans GROUP BY sales_rep HAVING COUNT(*) > 1
+"""
+
+ARRIVAL_LAG_PROFILE_SQL = f"""
+WITH lines AS (
+    SELECT received_at, source_file, year,
+           list_position({_MONTH_LIST}, trim(month, '{_WS}')) AS m
+    FROM rx_sales_raw
+), lagged AS (
+    SELECT source_file,
+           CASE WHEN coalesce(m, 0) > 0 THEN
+               CAST((year(CAST(received_at AS DATE)) * 12 + month(CAST(received_at AS DATE)))
+                    - (year * 12 + m) AS INTEGER) END AS lag_months
+    FROM lines
+)
+SELECT lag_months, CAST(COUNT(*) AS BIGINT) AS lines, CAST(COUNT(DISTINCT source_file) AS BIGINT) AS files
+FROM lagged GROUP BY lag_months
+"""

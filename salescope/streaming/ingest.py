@@ -23,8 +23,21 @@ from salescope.sources.paths import stream_source_path
 from salescope.streaming.sinks import latest_by_key, read_batches, write_batch
 
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (executor disk, incremental checkpoints)
+    unless the session already names a state store. Deduplication without a
+    watermark keeps every distinct line, which outgrows executor memory."""
+    if spark.conf.get(STATE_STORE_KEY, None) is None:
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_PROVIDER)
+
+
 def raw_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed extract files (Parquet, raw schema) as a stream, oldest files first."""
+    use_disk_state(spark)
     reader = spark.readStream.schema(RAW_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -68,3 +68,19 @@ def test_clean_job_writes_tables(spark, scratch_dir):
     assert q.count() == jobs.quarantine_inactive(spark, root).count()
     audit = spark.read.parquet(f"{scratch_dir}/cleaning_audit").first()
     assert audit.clean_rows == out.count()
+
+
+def test_rep_team_moves_match_sql(spark):
+    root = sf_dir("sf0.01")
+    out = jobs.rep_team_moves(spark, root)
+    assert out.count() > 0
+    assert_same_rows(out, duckdb_over(root), jobs.REP_TEAM_MOVES_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_arrival_lag_profile_matches_sql(spark, folder):
+    root = sf_dir(folder)
+    out = jobs.arrival_lag_profile(spark, root)
+    assert_same_rows(out, duckdb_over(root), jobs.ARRIVAL_LAG_PROFILE_SQL)
+    total = sum(r.lines for r in out.collect())
+    assert total == spark.read.parquet(f"{root}/rx_sales_raw.parquet").count()

@@ -11,6 +11,7 @@ from salescope.schemas import RAW_SCHEMA, STAR_SCHEMAS
 
 
 def _raw(spark, rows):
+    # Made-up extract lines for the test: names, places and amounts are invented.
     base = dict(distributor="Acme", customer_name="Apteka 1", city="Kirchsee", country="Germany",
                 latitude=48.9, longitude=13.3, channel="Pharmacy", sub_channel="Retail",
                 product_name="Zenepril", product_class="Cardiology", quantity=1.0, price=10.0,
