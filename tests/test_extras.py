@@ -40,3 +40,18 @@ def test_csv_keeps_nulls_empties_quotes_and_padding(spark, scratch_dir):
     df = spark.createDataFrame(rows, "id int, s string")
     write_csv(df, scratch_dir + "/t")
     assert sorted(read_csv(spark, scratch_dir + "/t", df.schema).collect()) == sorted(df.collect())
+
+
+def test_landed_csv_with_desktop_headers_cleans_like_parquet(spark, scratch_dir):
+    from salescope.operators import cleaning
+    from salescope.sources.files import read_raw_csv
+    from salescope.sources.tables import read_raw_sales
+    root = sf_dir("sf0.001")
+    raw = read_raw_sales(spark, root)
+    headers = {"sub_channel": "Sub-channel", "name_of_sales_rep": "Name of Sales Rep",
+               "product_class": " Product Class", "customer_name": "Customer Name"}
+    raw.toDF(*[headers.get(c, c.title()) for c in raw.columns]).write.option("header", "true") \
+        .option("escape", '"').csv(scratch_dir + "/landed")
+    landed = cleaning.normalize_columns(read_raw_csv(spark, scratch_dir + "/landed"))
+    assert landed.columns == raw.columns
+    assert cleaning.clean_rows(landed).count() == cleaning.clean_rows(raw).count()
