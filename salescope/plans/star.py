@@ -178,3 +178,18 @@ UNION ALL SELECT 'dim_sales_rep', COUNT(*) FROM (SELECT DISTINCT sales_rep, mana
 UNION ALL SELECT 'dim_date', COUNT(*) FROM (SELECT DISTINCT date FROM clean_sales)
 UNION ALL SELECT 'fact_sales', COUNT(*) FROM clean_sales
 """
+
+# Members of each built dimension without their ids (ids are dense but in no set order).
+DIMENSION_MEMBERS_SQL = {
+    "dim_distributor": f"WITH {CLEAN_SALES_CTE} SELECT DISTINCT distributor AS distributor_name FROM clean_sales",
+    "dim_customer": f"""WITH {CLEAN_SALES_CTE}
+        SELECT customer_name, city, country, CAST(latitude AS DECIMAL(9,6)) AS latitude,
+               CAST(longitude AS DECIMAL(9,6)) AS longitude, channel, sub_channel
+        FROM (SELECT DISTINCT customer_name, city, country, latitude, longitude, channel, sub_channel
+              FROM clean_sales)""",
+    "dim_product": f"WITH {CLEAN_SALES_CTE} SELECT DISTINCT product_name, product_class FROM clean_sales",
+    "dim_sales_rep": f"WITH {CLEAN_SALES_CTE} SELECT DISTINCT sales_rep, manager, sales_team FROM clean_sales",
+    "dim_date": f"""WITH {CLEAN_SALES_CTE}
+        SELECT DISTINCT date AS full_date, month AS month_name, month_num,
+               CAST((month_num - 1) // 3 + 1 AS INTEGER) AS quarter, year FROM clean_sales""",
+}

@@ -97,3 +97,11 @@ def test_fact_build_numbers_stored_clean_rows_densely(spark):
     assert ids == list(range(1, cleaning.clean_sales_of(spark, root).count() + 1))
     assert fact.filter("distributor_id IS NULL OR customer_id IS NULL OR product_id IS NULL "
                        "OR rep_id IS NULL OR date_id IS NULL").count() == 0
+
+
+@pytest.mark.parametrize("table,job,natural", DIM_CASES, ids=[c[0] for c in DIM_CASES])
+def test_dimension_members_match_sql(spark, table, job, natural):
+    root = sf_dir("sf0.01")
+    dim = job(spark, root)
+    members = dim.drop(dim.columns[0])
+    assert_same_rows(members, duckdb_over(root), star.DIMENSION_MEMBERS_SQL[table])
