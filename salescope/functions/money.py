@@ -18,21 +18,6 @@ def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def exact_sum(c: Column | str) -> Column:
-    """Sum of a money column in decimal arithmetic (doubles are read as their shortest decimal)."""
-    c = col_of(c)
-    return F.sum(c.cast(SALES_TYPE))
-
-
-def to_double(c: Column) -> Column:
-    return c.cast("double")
-
-
-def round_half_up(c: Column, digits: int = 0) -> Column:
-    """Round half away from zero (Spark's round on decimals)."""
-    return F.round(c, digits)
-
-
 def per_unit(total: Column, count: Column) -> Column:
     """Exact decimal total divided by an integer count; null for a zero count."""
     return F.try_divide(total, count.cast("decimal(20,0)"))

@@ -16,6 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salescope import __version__
 from salescope.functions.text import MONTH_NAMES, UNICODE_WHITESPACE
 from salescope.operators import cleaning, quality
 from salescope.schemas import CLEAN_COLUMNS, RAW_BUSINESS_COLUMNS
@@ -28,9 +29,10 @@ log = logging.getLogger(__name__)
 
 
 def default_clean_dir(spark: SparkSession, tables_dir: str) -> str:
-    """Output folder of the cleaning job for this raw table, keyed by its files' fingerprint."""
+    """Output folder of the cleaning job for this raw table, keyed by its files'
+    fingerprint and the library version (so changed rules never reuse old output)."""
     key = fingerprint(spark, table_path(tables_dir, "rx_sales_raw"))
-    return output_path(spark, "cleaning", key)
+    return output_path(spark, "cleaning", f"{key}-v{__version__}")
 
 
 def clean_sales_of(spark: SparkSession, tables_dir: str) -> DataFrame:
