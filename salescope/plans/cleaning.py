@@ -113,34 +113,42 @@ def quarantine_inactive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the raw extract and, per stored column, its position, type and present values."""
     return quality.table_profile(read_raw_sales(spark, tables_dir))
 
 
 def clean_null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean columns that still hold nulls, with their null counts."""
     return quality.null_counts(clean_sales_of(spark, tables_dir))
 
 
 def raw_duplicate_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Surplus copies in the raw extract by whole row, by business columns, and after trimming."""
     return quality.duplicate_profile(spread_scan(read_raw_sales(spark, tables_dir)))
 
 
 def nonpositive_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows with zero or negative quantity, sales, or either."""
     return quality.nonpositive_counts(read_raw_sales(spark, tables_dir))
 
 
 def distributor_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each trimmed distributor with its first arrival, rows and stored spellings."""
     return quality.distributor_first_seen(read_raw_sales(spark, tables_dir))
 
 
 def dataset_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-row summary of clean sales: size, total, date range, lists and distinct counts."""
     return quality.dataset_summary(clean_sales_of(spark, tables_dir))
 
 
 def rep_team_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reps sold under more than one manager and team, with each team's span of months."""
     return quality.rep_team_moves(clean_sales_of(spark, tables_dir))
 
 
 def arrival_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed lines and files by months between sale month and arrival."""
     return quality.arrival_lag_profile(read_raw_sales(spark, tables_dir))
 
 

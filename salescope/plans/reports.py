@@ -20,38 +20,47 @@ from salescope.sources.tables import read_forecast_log
 
 
 def sales_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact clean sales per country, largest first."""
     return explore.sales_by_country(clean_sales_of(spark, tables_dir))
 
 
 def sales_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact clean sales per customer channel, largest first."""
     return explore.sales_by_channel(clean_sales_of(spark, tables_dir))
 
 
 def sales_by_rep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact clean sales per rep and team, largest first."""
     return explore.sales_by_rep(clean_sales_of(spark, tables_dir))
 
 
 def team_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per team: total, mean deal size, distinct reps and sales count."""
     return explore.team_stats(clean_sales_of(spark, tables_dir))
 
 
 def sales_by_product_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact clean sales per product class, largest first."""
     return explore.sales_by_product_class(clean_sales_of(spark, tables_dir))
 
 
 def monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact clean sales per sale month, in date order."""
     return explore.monthly_trend(clean_sales_of(spark, tables_dir))
 
 
 def top_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifteen (city, country) pairs with the largest clean sales."""
     return explore.top_cities(clean_sales_of(spark, tables_dir))
 
 
 def rep_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per rep: distinct cities, total and unrounded sales per city."""
     return explore.rep_coverage(clean_sales_of(spark, tables_dir))
 
 
 def performance_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top and bottom team, rep and class with the percent gap between them."""
     return explore.performance_spread(clean_sales_of(spark, tables_dir))
 
 
@@ -64,50 +73,62 @@ def flat_reporting_table(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 
 def kpi_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dashboard cards: total sales, sales count, distinct reps and products, mean sale."""
     return dash.kpi_cards(clean_sales_of(spark, tables_dir))
 
 
 def rep_efficiency_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reps by their sales per city, averaged over their flat-table rows."""
     return dash.rep_efficiency_view(dash.flat_reporting_table(clean_sales_of(spark, tables_dir)))
 
 
 def country_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean sales per country and its fraction of all clean sales."""
     return dash.country_share(clean_sales_of(spark, tables_dir))
 
 
 def product_class_ordered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean sales per class with its place in the manual display order."""
     return dash.product_class_ordered(clean_sales_of(spark, tables_dir))
 
 
 def product_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean sales per product within its class."""
     return dash.product_mix(clean_sales_of(spark, tables_dir))
 
 
 def channel_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean sales per channel and sub-channel."""
     return dash.channel_mix(clean_sales_of(spark, tables_dir))
 
 
 def product_sales_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean sales per product and country with the product's total."""
     return dash.product_sales_by_country(clean_sales_of(spark, tables_dir))
 
 
 def sales_by_team(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean sales per team."""
     return dash.sales_by_team(clean_sales_of(spark, tables_dir))
 
 
 def rep_year_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rep by year cross-tab of clean sales."""
     return dash.rep_year_matrix(clean_sales_of(spark, tables_dir))
 
 
 def geo_drilldown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales and mean position at city, country and overall level."""
     return dash.geo_drilldown(clean_sales_of(spark, tables_dir))
 
 
 def actual_vs_predicted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summed actuals and forest predictions per forecast origin month."""
     return dash.actual_vs_predicted(read_forecast_log(spark, tables_dir))
 
 
 def forecast_error_by_rep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean absolute forest error per rep from the forecast log."""
     return dash.forecast_error_by_rep(read_forecast_log(spark, tables_dir))
 
 

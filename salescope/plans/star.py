@@ -44,22 +44,27 @@ def _members(clean: DataFrame) -> dict[str, DataFrame]:
 
 
 def dim_distributor_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distributor dimension of the clean sales with dense ids."""
     return ops.build_dimension(clean_sales_of(spark, tables_dir), "dim_distributor")
 
 
 def dim_customer_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer dimension: distinct name, place, position and channel tuples with dense ids."""
     return ops.build_dimension(clean_sales_of(spark, tables_dir), "dim_customer")
 
 
 def dim_product_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product dimension: distinct (name, class) pairs with dense ids."""
     return ops.build_dimension(clean_sales_of(spark, tables_dir), "dim_product")
 
 
 def dim_sales_rep_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rep dimension: distinct (rep, manager, team) triples with dense ids."""
     return ops.build_dimension(clean_sales_of(spark, tables_dir), "dim_sales_rep")
 
 
 def dim_date_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month dimension: observed sale months with calendar fields and dense ids."""
     return ops.build_dimension(clean_sales_of(spark, tables_dir), "dim_date")
 
 
@@ -70,24 +75,29 @@ def fact_sales_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def star_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each fact row with all five keys matched, widened with its dimension attributes."""
     star = read_star(spark, tables_dir)
     return ops.star_join(star["fact_sales"], star)
 
 
 def star_unique_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Values held by more than one row of a declared key or unique column."""
     return quality.unique_violations(read_star(spark, tables_dir), stored_names=STORED_STAR_NAMES)
 
 
 def star_not_null_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Null counts of every declared NOT NULL column of the star."""
     return quality.not_null_violations(read_star(spark, tables_dir), stored_names=STORED_STAR_NAMES)
 
 
 def star_orphan_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per fact foreign key: null rows, orphan rows and distinct orphan ids."""
     star = read_star(spark, tables_dir)
     return quality.orphan_keys(star["fact_sales"], star)
 
 
 def star_type_bound_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text values longer than their column's declared width."""
     return quality.type_bound_violations(read_star(spark, tables_dir, DIMENSIONS))
 
 

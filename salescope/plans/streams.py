@@ -25,24 +25,28 @@ def _source(tables_dir: str) -> str:
 
 
 def stream_clean_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the extract through cleaning into clean and quarantine tables; return the clean table."""
     out = fresh_path(spark, "streams", "clean_ingest")
     ingest.start_clean_ingest(spark, _source(tables_dir), out).awaitTermination()
     return ingest.read_clean_ingest(spark, out)
 
 
 def stream_monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream clean monthly totals, revised by late lines; return the final totals."""
     out = fresh_path(spark, "streams", "monthly_sales")
     ingest.start_monthly_sales(spark, _source(tables_dir), out).awaitTermination()
     return ingest.read_monthly_sales(spark, out)
 
 
 def stream_dedup_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream each distinct landed line once with its first arrival and copies."""
     out = fresh_path(spark, "streams", "dedup_landing")
     ingest.start_dedup_landing(spark, _source(tables_dir), out).awaitTermination()
     return ingest.read_dedup_landing(spark, out)
 
 
 def incremental_star_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the extract into a star batch by batch; return each table's row count."""
     out = fresh_path(spark, "streams", "star_merge")
     start_star_merge(spark, _source(tables_dir), posixpath.join(out, "star"),
                      posixpath.join(out, "_checkpoint")).awaitTermination()

@@ -13,51 +13,61 @@ def _star(spark: SparkSession, tables_dir: str, *names: str) -> dict[str, DataFr
 
 
 def country_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer country: sales count, rounded total and rounded mean deal size."""
     s = _star(spark, tables_dir, "fact_sales", "dim_customer")
     return ops.country_overview(s["fact_sales"], s["dim_customer"])
 
 
 def rep_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reps ranked by total sales overall and within their team; ties share a rank."""
     s = _star(spark, tables_dir, "fact_sales", "dim_sales_rep")
     return ops.rep_leaderboard(s["fact_sales"], s["dim_sales_rep"])
 
 
 def team_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per team: distinct reps, rounded total and sales per rep."""
     s = _star(spark, tables_dir, "fact_sales", "dim_sales_rep")
     return ops.team_performance(s["fact_sales"], s["dim_sales_rep"])
 
 
 def rep_efficiency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per rep: distinct customer cities, rounded total and sales per city covered."""
     s = _star(spark, tables_dir, "fact_sales", "dim_sales_rep", "dim_customer")
     return ops.rep_efficiency(s["fact_sales"], s["dim_sales_rep"], s["dim_customer"])
 
 
 def mom_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly totals with the previous present month and growth in percent."""
     s = _star(spark, tables_dir, "fact_sales", "dim_date")
     return ops.mom_growth(s["fact_sales"], s["dim_date"])
 
 
 def top_products_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three best-selling product names in each customer country."""
     s = _star(spark, tables_dir, "fact_sales", "dim_customer", "dim_product")
     return ops.top_products_per_country(s["fact_sales"], s["dim_customer"], s["dim_product"])
 
 
 def product_class_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product class: rounded total and its percent of all fact sales."""
     s = _star(spark, tables_dir, "fact_sales", "dim_product")
     return ops.product_class_share(s["fact_sales"], s["dim_product"])
 
 
 def channel_segmentation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales count and rounded total per channel and sub-channel."""
     s = _star(spark, tables_dir, "fact_sales", "dim_customer")
     return ops.channel_segmentation(s["fact_sales"], s["dim_customer"])
 
 
 def rep_running_total(spark: SparkSession, tables_dir: str, rep: str = ops.DEFAULT_REP) -> DataFrame:
+    """One rep's monthly sales and never-resetting running total."""
     s = _star(spark, tables_dir, "fact_sales", "dim_sales_rep", "dim_date")
     return ops.rep_running_total(s["fact_sales"], s["dim_sales_rep"], s["dim_date"], rep)
 
 
 def team_yoy_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly team totals with the previous present year and growth in percent."""
     s = _star(spark, tables_dir, "fact_sales", "dim_sales_rep", "dim_date")
     return ops.team_yoy_growth(s["fact_sales"], s["dim_sales_rep"], s["dim_date"])
 
@@ -181,15 +191,18 @@ FROM lagged
 
 
 def approx_rep_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct customers and cities per rep (HyperLogLog++)."""
     s = _star(spark, tables_dir, "fact_sales", "dim_sales_rep", "dim_customer")
     return ops.approx_rep_reach(s["fact_sales"], s["dim_sales_rep"], s["dim_customer"])
 
 
 def approx_kpi_distincts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact rows and estimated distinct customers, products and reps."""
     return ops.approx_kpi_distincts(_star(spark, tables_dir, "fact_sales")["fact_sales"])
 
 
 def rep_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rep efficiency with its rank and the rep's mean forecast error."""
     s = _star(spark, tables_dir, "fact_sales", "dim_sales_rep", "dim_customer")
     return ops.rep_scorecard(s["fact_sales"], s["dim_sales_rep"], s["dim_customer"],
                              read_forecast_log(spark, tables_dir))
