@@ -46,34 +46,45 @@ def with_dense_id(df: DataFrame, id_col: str, start: Column | int = 1,
     return out.drop(_PID, _POS, "__off")
 
 
+# Largest input ranked inside one sorted task; larger inputs rank in parallel.
+SMALL_RANK_ROWS = 1_000_000
+
+
 def rank_desc(df: DataFrame, value: str, out: str, partition_by: Sequence[str] = (),
-              descending: bool = True) -> DataFrame:
+              descending: bool = True, small_rows: int = SMALL_RANK_ROWS) -> DataFrame:
     """SQL RANK(): 1 + the rows of the same group with a strictly better value.
 
     Ties share a rank and the next rank is skipped; a null value gets a null
-    rank. Groups given by `partition_by` compare null equal to null. Rows are
-    range-partitioned on (group, value), so equal keys share a partition and a
-    large group spreads over many tasks.
+    rank. Groups given by `partition_by` compare null equal to null. The input
+    is checkpointed and counted: up to `small_rows` rows it is ranked in one
+    sorted window (a bounded task); beyond, rows are range-partitioned on
+    (group, value), so equal keys share a partition and a large group spreads
+    over many tasks, and per-partition offsets make the local ranks global.
     """
     keys = list(partition_by)
     spark = df.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     val = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
-    order = [F.col(k).asc_nulls_first() for k in keys] + [val]
-    frozen = checkpoint(df.repartitionByRange(n, *order).withColumn(_PID, F.spark_partition_id()))
 
-    counts = frozen.groupBy(_PID, *keys).agg(F.count(value).alias("__n"))
+    def rank_if_valued(r: Column) -> Column:
+        return F.when(F.col(value).isNotNull(), r.cast("int"))
+
+    frozen = checkpoint(df)
+    if frozen.count() <= small_rows:
+        w = Window.partitionBy(*keys).orderBy(val) if keys else Window.orderBy(val)
+        return frozen.withColumn(out, rank_if_valued(F.rank().over(w)))
+
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col(k).asc_nulls_first() for k in keys] + [val]
+    ranged = checkpoint(frozen.repartitionByRange(n, *order).withColumn(_PID, F.spark_partition_id()))
+    counts = ranged.groupBy(_PID, *keys).agg(F.count(value).alias("__n"))
     # Rows of this table: at most partitions + groups; per group at most the partitions it spans.
     grp = Window.partitionBy(*keys).orderBy(_PID) if keys else Window.orderBy(_PID)
     offsets = counts.select(
         _PID, *keys,
         F.coalesce(F.sum("__n").over(grp.rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("__off"))
-    local = frozen.withColumn(
+    local = ranged.withColumn(
         "__r", F.rank().over(Window.partitionBy(_PID, *keys).orderBy(val)))
     cond = [local[_PID] == offsets[_PID]] + [local[k].eqNullSafe(offsets[k]) for k in keys]
-    joined = local.join(offsets, cond, "inner").select(
-        local["*"], offsets["__off"])
-    return joined.withColumn(
-        out, F.when(F.col(value).isNotNull(), (F.col("__r") + F.col("__off")).cast("int"))
-    ).drop(_PID, "__r", "__off")
+    joined = local.join(offsets, cond, "inner").select(local["*"], offsets["__off"])
+    return joined.withColumn(out, rank_if_valued(F.col("__r") + F.col("__off"))).drop(_PID, "__r", "__off")
