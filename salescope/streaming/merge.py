@@ -67,8 +67,21 @@ class StarMerger:
     def fact(self, other_than: int | None = None) -> DataFrame:
         return self._state("fact_sales", STAR_SCHEMAS["fact_sales"], other_than).drop(MERGE_COL)
 
-    def seen_lines(self, other_than: int | None = None) -> DataFrame:
-        return self._state("seen_lines", RAW_BUSINESS_SCHEMA, other_than).drop(MERGE_COL)
+    def seen_lines(self, other_than: int | None = None,
+                   months: list[tuple] | None = None) -> DataFrame:
+        """Lines merged before; with `months`, only those of the given (year, month)
+        pairs, read from their partitions alone."""
+        rows = self._state("seen_lines", RAW_BUSINESS_SCHEMA, other_than)
+        if months is not None:
+            if not months:
+                return rows.limit(0).drop(MERGE_COL)
+            keep = None
+            for year, month in months:
+                one = F.col("year").eqNullSafe(F.lit(year).cast("int")) & \
+                    F.col("month").eqNullSafe(F.lit(month).cast("string"))
+                keep = one if keep is None else keep | one
+            rows = rows.filter(keep)
+        return rows.drop(MERGE_COL)
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Upsert one batch of landed rows; `batch_id` must be the same when the batch is redone."""
@@ -76,10 +89,13 @@ class StarMerger:
         done_files = self.committed(batch_id).select("source_file")
         fresh = batch.join(done_files, "source_file", "left_anti")
         files = fresh.select("source_file").distinct()
-        seen = self.seen_lines(batch_id)
+        candidates = business_lines(fresh).distinct().persist()
+        # Equal lines share their sale year and month, so only those months of the
+        # history are read: a short list, bounded by the calendar.
+        months = [(r.year, r.month) for r in candidates.select("year", "month").distinct().collect()]
+        seen = self.seen_lines(batch_id, months)
         cond = [F.col(f"n.{c}").eqNullSafe(F.col(f"s.{c}")) for c in RAW_BUSINESS_COLUMNS]
-        new_lines = (business_lines(fresh).distinct().alias("n")
-                     .join(seen.alias("s"), cond, "left_anti")).persist()
+        new_lines = candidates.alias("n").join(seen.alias("s"), cond, "left_anti").persist()
         try:
             clean = type_clean_rows(new_lines.filter(is_active())).persist()
             members_all = {}
@@ -98,11 +114,13 @@ class StarMerger:
             fact_start = self.fact(batch_id).agg(F.coalesce(F.max("sale_id"), F.lit(0)) + 1).scalar()
             write_batch(star_ops.fact_rows(clean, members_all, fact_start),
                         self.path("fact_sales"), batch_id, MERGE_COL)
-            write_batch(new_lines, self.path("seen_lines"), batch_id, MERGE_COL)
+            write_batch(new_lines, self.path("seen_lines"), batch_id, MERGE_COL,
+                        outer_partitions=("year", "month"))
             write_batch(files, self.path("merged_files"), batch_id, MERGE_COL)
             clean.unpersist()
         finally:
             new_lines.unpersist()
+            candidates.unpersist()
 
     def tables(self) -> dict[str, DataFrame]:
         """The committed star in warehouse form."""

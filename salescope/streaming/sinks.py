@@ -13,11 +13,19 @@ from salescope.sources.paths import path_exists
 BATCH_COL = "batch_id"
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, batch_col: str = BATCH_COL) -> None:
-    """Replace partition `batch_col=batch_id` of the table at `path` with `df`."""
-    (df.withColumn(batch_col, F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(batch_col).parquet(path))
+def write_batch(df: DataFrame, path: str, batch_id: int, batch_col: str = BATCH_COL,
+                outer_partitions: Sequence[str] = ()) -> None:
+    """Replace the `batch_col=batch_id` partitions of the table at `path` with `df`.
+
+    `outer_partitions` adds partition columns above the batch (for example the
+    sale month), so readers can prune by them; a replayed batch rewrites the
+    same partitions.
+    """
+    out = df.withColumn(batch_col, F.lit(batch_id).cast("long"))
+    if outer_partitions:
+        out = out.sortWithinPartitions(*outer_partitions)
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*outer_partitions, batch_col).parquet(path))
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType,
