@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -30,6 +30,7 @@ from salescope.streaming.sinks import read_batches, write_batch
 
 MERGE_COL = "merge_batch"
 FILES_SCHEMA = T.StructType([T.StructField("source_file", T.StringType())])
+MARKS_SCHEMA = T.StructType([T.StructField("tbl", T.StringType()), T.StructField("max_id", T.LongType())])
 
 
 def _member_schema(table: str) -> T.StructType:
@@ -83,6 +84,12 @@ class StarMerger:
             rows = rows.filter(keep)
         return rows.drop(MERGE_COL)
 
+    def next_id(self, table: str, other_than: int) -> Column:
+        """1 + the highest id of `table` over committed batches, from the per-batch
+        high-water marks (one small row per batch and table, not the table itself)."""
+        marks = self._state("id_marks", MARKS_SCHEMA, other_than).filter(F.col("tbl") == table)
+        return marks.agg(F.coalesce(F.max("max_id"), F.lit(0)) + 1).scalar()
+
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Upsert one batch of landed rows; `batch_id` must be the same when the batch is redone."""
         spark = self.spark
@@ -102,7 +109,7 @@ class StarMerger:
             for table in DIMENSIONS:
                 spec = DIMENSION_SPECS[table]
                 old = self.members(table, batch_id)
-                start = old.agg(F.coalesce(F.max(spec.id_col), F.lit(0)) + 1).scalar()
+                start = self.next_id(table, batch_id)
                 keys = clean.select(*spec.natural_key).distinct()
                 kcond = [keys[k].eqNullSafe(old[k]) for k in spec.natural_key]
                 added = with_dense_id(keys.join(old, kcond, "left_anti"), spec.id_col, start)
@@ -111,9 +118,19 @@ class StarMerger:
                 members_all[table] = old.unionByName(
                     read_batches(spark, self.path(table), _member_schema(table), MERGE_COL)
                     .filter(F.col(MERGE_COL) == batch_id).drop(MERGE_COL))
-            fact_start = self.fact(batch_id).agg(F.coalesce(F.max("sale_id"), F.lit(0)) + 1).scalar()
+            fact_start = self.next_id("fact_sales", batch_id)
             write_batch(star_ops.fact_rows(clean, members_all, fact_start),
                         self.path("fact_sales"), batch_id, MERGE_COL)
+            written = {t: (read_batches(spark, self.path(t), _member_schema(t), MERGE_COL), DIMENSION_SPECS[t].id_col)
+                       for t in DIMENSIONS}
+            written["fact_sales"] = (read_batches(spark, self.path("fact_sales"), STAR_SCHEMAS["fact_sales"],
+                                                  MERGE_COL), "sale_id")
+            marks = [rows.filter(F.col(MERGE_COL) == batch_id).agg(F.max(col).alias("max_id"))
+                     .select(F.lit(t).alias("tbl"), "max_id") for t, (rows, col) in written.items()]
+            all_marks = marks[0]
+            for m in marks[1:]:
+                all_marks = all_marks.unionByName(m)
+            write_batch(all_marks.filter(F.col("max_id").isNotNull()), self.path("id_marks"), batch_id, MERGE_COL)
             write_batch(new_lines, self.path("seen_lines"), batch_id, MERGE_COL,
                         outer_partitions=("year", "month"))
             write_batch(files, self.path("merged_files"), batch_id, MERGE_COL)
