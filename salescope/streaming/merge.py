@@ -5,9 +5,13 @@ line merged before, and upserted: new dimension tuples get ids above the
 table's current maximum, existing ids never change, and each new clean line
 adds one fact row. All tables are stored as `merge_batch=N` partitions, and
 the list of merged landing files is written last as the batch's commit mark.
-State is always read from committed batches before the current one, so a
+State is always read from committed batches other than the current one, so a
 batch replayed after a failure recomputes and replaces exactly its own
 partitions, and a file merged before is skipped by name.
+
+Per-batch work follows the batch, not the history: seen lines are kept by sale
+month and only the batch's months are read, and new ids start from small
+per-batch high-water marks rather than from a scan of each table.
 """
 
 from __future__ import annotations
@@ -19,13 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from salescope.functions.ids import with_dense_id
 from salescope.operators import star as star_ops
 from salescope.operators.cleaning import business_lines, is_active, type_clean_rows
 from salescope.operators.star import DIMENSION_SPECS
 from salescope.schemas import CLEAN_SCHEMA, DIMENSIONS, RAW_BUSINESS_COLUMNS, RAW_BUSINESS_SCHEMA, STAR_SCHEMAS
-from salescope.functions.ids import with_dense_id
-from salescope.streaming.ingest import raw_stream
 from salescope.sources.paths import path_exists
+from salescope.streaming.ingest import raw_stream
 from salescope.streaming.sinks import read_batches, write_batch
 
 MERGE_COL = "merge_batch"
@@ -121,16 +125,7 @@ class StarMerger:
             fact_start = self.next_id("fact_sales", batch_id)
             write_batch(star_ops.fact_rows(clean, members_all, fact_start),
                         self.path("fact_sales"), batch_id, MERGE_COL)
-            written = {t: (read_batches(spark, self.path(t), _member_schema(t), MERGE_COL), DIMENSION_SPECS[t].id_col)
-                       for t in DIMENSIONS}
-            written["fact_sales"] = (read_batches(spark, self.path("fact_sales"), STAR_SCHEMAS["fact_sales"],
-                                                  MERGE_COL), "sale_id")
-            marks = [rows.filter(F.col(MERGE_COL) == batch_id).agg(F.max(col).alias("max_id"))
-                     .select(F.lit(t).alias("tbl"), "max_id") for t, (rows, col) in written.items()]
-            all_marks = marks[0]
-            for m in marks[1:]:
-                all_marks = all_marks.unionByName(m)
-            write_batch(all_marks.filter(F.col("max_id").isNotNull()), self.path("id_marks"), batch_id, MERGE_COL)
+            self._write_marks(batch_id)
             write_batch(new_lines, self.path("seen_lines"), batch_id, MERGE_COL,
                         outer_partitions=("year", "month"))
             write_batch(files, self.path("merged_files"), batch_id, MERGE_COL)
@@ -139,6 +134,18 @@ class StarMerger:
             new_lines.unpersist()
             candidates.unpersist()
 
+    def _write_marks(self, batch_id: int) -> None:
+        """Record the highest id this batch wrote in each table (only its own partitions are read)."""
+        sources = {t: (_member_schema(t), DIMENSION_SPECS[t].id_col) for t in DIMENSIONS}
+        sources["fact_sales"] = (STAR_SCHEMAS["fact_sales"], "sale_id")
+        marks = None
+        for table, (schema, id_col) in sources.items():
+            rows = read_batches(self.spark, self.path(table), schema, MERGE_COL)
+            mark = (rows.filter(F.col(MERGE_COL) == batch_id).agg(F.max(id_col).alias("max_id"))
+                    .select(F.lit(table).alias("tbl"), "max_id"))
+            marks = mark if marks is None else marks.unionByName(mark)
+        write_batch(marks.filter(F.col("max_id").isNotNull()), self.path("id_marks"), batch_id, MERGE_COL)
+
     def tables(self) -> dict[str, DataFrame]:
         """The committed star in warehouse form."""
         out = {t: star_ops.dimension_table(self.members(t), DIMENSION_SPECS[t]) for t in DIMENSIONS}
@@ -148,7 +155,6 @@ class StarMerger:
     def row_counts(self) -> DataFrame:
         return star_ops.table_row_counts(self.tables())
 
-
     def batch_base(self, checkpoint: str) -> int:
         """Offset of a streaming query's batch ids in this star's merge numbering.
 
