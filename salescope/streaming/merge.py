@@ -11,7 +11,10 @@ partitions, and a file merged before is skipped by name.
 
 Per-batch work follows the batch, not the history: seen lines are kept by sale
 month and only the batch's months are read, and new ids start from small
-per-batch high-water marks rather than from a scan of each table.
+per-batch high-water marks rather than from a scan of each table. Within those
+months a line is first looked up by a stored 64-bit hash, so the usual batch
+reads one narrow column of the history; whole lines are read only to settle
+hash matches exactly.
 """
 
 from __future__ import annotations
@@ -35,6 +38,45 @@ from salescope.streaming.sinks import read_batches, write_batch
 MERGE_COL = "merge_batch"
 FILES_SCHEMA = T.StructType([T.StructField("source_file", T.StringType())])
 MARKS_SCHEMA = T.StructType([T.StructField("tbl", T.StringType()), T.StructField("max_id", T.LongType())])
+LINE_HASH = "line_hash"
+SEEN_SCHEMA = T.StructType(list(RAW_BUSINESS_SCHEMA.fields) + [T.StructField(LINE_HASH, T.LongType())])
+
+
+def line_hash() -> Column:
+    """64-bit hash of a line's 18 business columns.
+
+    Lines equal under null-safe equality hash equal (0.0 and -0.0 are made one
+    value first). Different lines may collide, so a hash match is only a
+    candidate for equality, never a proof of it.
+    """
+    parts = []
+    for field in RAW_BUSINESS_SCHEMA.fields:
+        c = F.col(field.name)
+        if isinstance(field.dataType, T.DoubleType):
+            c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+        parts.append(c)
+    return F.xxhash64(*parts)
+
+
+def unseen_lines(candidates: DataFrame, seen: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Candidates equal to no seen line (null equal to null), and the persisted
+    intermediate the caller unpersists when done.
+
+    Both inputs carry `line_hash`. Candidates whose hash no seen line has are new
+    without further reading; only this column of the history is scanned. The few
+    whose hash matches (re-sent lines, or collisions) are compared column by
+    column against the seen lines of the same hash.
+    """
+    hashes = seen.select(LINE_HASH).distinct().withColumn("__hit", F.lit(True))
+    flagged = candidates.join(hashes, LINE_HASH, "left").persist()
+    new = flagged.filter(F.col("__hit").isNull()).drop("__hit")
+    matched = flagged.filter(F.col("__hit")).drop("__hit")
+    if matched.isEmpty():
+        return new, flagged
+    cond = [F.col(f"n.{LINE_HASH}") == F.col(f"s.{LINE_HASH}")] + [
+        F.col(f"n.{c}").eqNullSafe(F.col(f"s.{c}")) for c in RAW_BUSINESS_COLUMNS]
+    collided = matched.alias("n").join(seen.alias("s"), cond, "left_anti")
+    return new.unionByName(collided), flagged
 
 
 def _member_schema(table: str) -> T.StructType:
@@ -76,7 +118,7 @@ class StarMerger:
                    months: list[tuple] | None = None) -> DataFrame:
         """Lines merged before; with `months`, only those of the given (year, month)
         pairs, read from their partitions alone."""
-        rows = self._state("seen_lines", RAW_BUSINESS_SCHEMA, other_than)
+        rows = self._state("seen_lines", SEEN_SCHEMA, other_than)
         if months is not None:
             if not months:
                 return rows.limit(0).drop(MERGE_COL)
@@ -100,13 +142,13 @@ class StarMerger:
         done_files = self.committed(batch_id).select("source_file")
         fresh = batch.join(done_files, "source_file", "left_anti")
         files = fresh.select("source_file").distinct()
-        candidates = business_lines(fresh).distinct().persist()
+        candidates = business_lines(fresh).distinct().withColumn(LINE_HASH, line_hash()).persist()
         # Equal lines share their sale year and month, so only those months of the
         # history are read: a short list, bounded by the calendar.
         months = [(r.year, r.month) for r in candidates.select("year", "month").distinct().collect()]
         seen = self.seen_lines(batch_id, months)
-        cond = [F.col(f"n.{c}").eqNullSafe(F.col(f"s.{c}")) for c in RAW_BUSINESS_COLUMNS]
-        new_lines = candidates.alias("n").join(seen.alias("s"), cond, "left_anti").persist()
+        new_lines, flagged = unseen_lines(candidates, seen)
+        new_lines = new_lines.persist()
         try:
             clean = type_clean_rows(new_lines.filter(is_active())).persist()
             members_all = {}
@@ -132,6 +174,7 @@ class StarMerger:
             clean.unpersist()
         finally:
             new_lines.unpersist()
+            flagged.unpersist()
             candidates.unpersist()
 
     def _write_marks(self, batch_id: int) -> None:

@@ -1,3 +1,4 @@
+import datetime
 import os
 
 import pyarrow.parquet as pq
@@ -6,8 +7,9 @@ from pyspark.sql import functions as F
 
 from salescope.plans import streams as jobs
 from salescope.plans.cleaning import CLEAN_RAW_SALES_SQL
+from salescope.schemas import RAW_SCHEMA
 from salescope.streaming import ingest
-from salescope.streaming.merge import StarMerger, start_star_merge
+from salescope.streaming.merge import StarMerger, line_hash, start_star_merge
 from tests.compare import assert_same_rows, duckdb_over
 from tests.conftest import sf_dir
 
@@ -106,3 +108,32 @@ def test_unknown_month_stops_the_stream(spark, scratch_dir):
     with pytest.raises(Exception, match="unknown month name"):
         ingest.start_clean_ingest(spark, os.path.join(sf_dir("odd"), "rx_sales_raw.parquet"),
                                   os.path.join(scratch_dir, "out")).awaitTermination()
+
+
+def _made_up_line(distributor, customer, latitude=0.0, source="a.csv"):
+    """A made-up extract line for merge tests; only the named fields vary."""
+    return (distributor, customer, "Halle", "Germany", latitude, 11.97, "Hospital", "Private",
+            "Ionclotide", "Cardiology", 1.0, 2.5, 2.5, "January", 2018, "Ada Lin", "Bo Kay", "Alfa",
+            datetime.datetime(2018, 2, 3), source)
+
+
+def test_star_merge_settles_hash_matches_exactly(spark, scratch_dir):
+    merger = StarMerger(spark, os.path.join(scratch_dir, "star"))
+    merger.merge_batch(spark.createDataFrame(
+        [_made_up_line("Nord", None), _made_up_line("Sud", "Apo")], RAW_SCHEMA), 1)
+    # Moving a value to the neighbouring null column keeps the hash (nulls are
+    # skipped) but makes a different line; -0.0 equals 0.0, so that line is a re-send.
+    resent = [_made_up_line(None, "Nord", source="b.csv"),
+              _made_up_line("Sud", "Apo", latitude=-0.0, source="b.csv"),
+              _made_up_line("West", "Apo", source="b.csv")]
+    rows = spark.createDataFrame(resent, RAW_SCHEMA)
+    hashes = [r[0] for r in rows.select(line_hash()).collect()]
+    assert hashes[0] == spark.createDataFrame([_made_up_line("Nord", None)], RAW_SCHEMA) \
+        .select(line_hash()).first()[0]
+    merger.merge_batch(rows, 2)
+    counts = {r.tbl: r.row_count for r in merger.row_counts().collect()}
+    assert counts["fact_sales"] == 4
+    assert counts["dim_distributor"] == 4
+    assert counts["dim_customer"] == 3
+    seen = merger.seen_lines(None, [(2018, "January")]).select("line_hash")
+    assert "struct<line_hash:bigint>" in seen._jdf.queryExecution().executedPlan().toString()
