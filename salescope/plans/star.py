@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from salescope.operators import quality
 from salescope.operators import star as ops
-from salescope.plans.cleaning import CLEAN_SALES_CTE, clean_raw_sales, clean_sales_of
+from salescope.plans.cleaning import CLEAN_SALES_CTE, clean_sales_of
 from salescope.schemas import DIMENSIONS, STAR_SCHEMAS, STAR_TABLES
 from salescope.session import output_path
 from salescope.sources.files import write_parquet
@@ -18,13 +18,15 @@ from salescope.sources.tables import STORED_STAR_NAMES, read_star
 
 
 def build_star_schema(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean the extract, build five dimensions and the fact, save all six, report row counts.
+    """Build five dimensions and the fact from the clean sales, save all six, report row counts.
 
-    Dimensions are written first and read back, so the fact resolves its keys
-    against exactly the saved ids.
+    The clean table is the cleaning job's output for exactly these raw files
+    (the job runs first when there is none), so the star never cleans twice.
+    The fact resolves its keys against the same checkpointed members the
+    dimensions were written from.
     """
     out_dir = out_dir or output_path(spark, "star")
-    clean = clean_raw_sales(spark, tables_dir, posixpath.join(out_dir, "_cleaning"))
+    clean = clean_sales_of(spark, tables_dir)
     members = {}
     for table in DIMENSIONS:
         spec = ops.DIMENSION_SPECS[table]
