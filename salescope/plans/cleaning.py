@@ -45,6 +45,12 @@ def clean_sales_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _cleaned(spark, tables_dir, "clean_sales").select(*CLEAN_COLUMNS)
 
 
+def quarantine_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quarantine the cleaning job wrote for the folder's raw extract (run first
+    when there is none): deduplicated inactive lines in the 18 business columns."""
+    return _cleaned(spark, tables_dir, "quarantine").select(*RAW_BUSINESS_COLUMNS)
+
+
 def _cleaned(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     target = default_clean_dir(spark, tables_dir)
     if not path_exists(spark, posixpath.join(target, "_COMPLETE")):

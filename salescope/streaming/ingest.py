@@ -25,14 +25,21 @@ from salescope.streaming.sinks import latest_by_key, read_batches, write_batch
 
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+CHANGELOG_KEY = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
 def use_disk_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB (executor disk, incremental checkpoints)
     unless the session already names a state store. Deduplication without a
-    watermark keeps every distinct line, which outgrows executor memory."""
+    watermark keeps every distinct line, which outgrows executor memory.
+
+    RocksDB state also commits by changelog unless the session says otherwise:
+    a batch then uploads only its own changes, not a snapshot of all state.
+    """
     if spark.conf.get(STATE_STORE_KEY, None) is None:
         spark.conf.set(STATE_STORE_KEY, ROCKSDB_PROVIDER)
+    if spark.conf.get(CHANGELOG_KEY, None) is None:
+        spark.conf.set(CHANGELOG_KEY, "true")
 
 
 def raw_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
