@@ -1,10 +1,14 @@
 """Streaming cleaning, monthly totals and landing-line deduplication.
 
 Each job reads landed extract files as a stream and deduplicates lines across
-every batch it has seen, restarts included, with Spark's state store keyed by
-the 18 trimmed business columns. Nothing is dropped for arriving late: there is
-no watermark, so state keeps every distinct line (a RocksDB state store keeps
-that state on local disk of the executors and in the checkpoint).
+every batch it has seen, restarts included. Nothing is dropped for arriving
+late: there is no watermark, so every distinct line is remembered.
+
+Cleaning and monthly totals keep seen lines as a table in shared storage
+(`salescope.streaming.lines`): each batch combines its copies map-side and
+reads only a hash column of the months it touches. The landing dedup counts
+copies with a streaming aggregation, which also combines map-side, and keeps
+its per-line state in a RocksDB state store (executor disk plus checkpoint).
 """
 
 from __future__ import annotations
@@ -20,12 +24,15 @@ from salescope.operators.cleaning import (business_lines, is_active, is_inactive
                                           trim_strings, type_clean_rows)
 from salescope.schemas import CLEAN_SCHEMA, RAW_BUSINESS_COLUMNS, RAW_BUSINESS_SCHEMA, RAW_SCHEMA
 from salescope.sources.paths import stream_source_path
+from salescope.streaming.lines import LineLog
 from salescope.streaming.sinks import latest_by_key, read_batches, write_batch
 
 
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 CHANGELOG_KEY = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+# Exact sum of clean sales (decimal(12,2)) over any number of lines in a month.
+MONTHLY_SUM_TYPE = T.DecimalType(22, 2)
 
 
 def use_disk_state(spark: SparkSession) -> None:
@@ -61,22 +68,26 @@ def start_clean_ingest(spark: SparkSession, source: str, out_dir: str,
                        max_files_per_trigger: int | None = None, once: bool = True) -> StreamingQuery:
     """Keep `out_dir/clean_sales` and `out_dir/quarantine` current from arriving lines.
 
-    A line equal to any earlier one is dropped; an unknown month name in an
-    active line stops the query.
+    A line equal to any line of an earlier batch, or to another line of its
+    own batch, is dropped (see `salescope.streaming.lines`); an unknown month
+    name in an active line stops the query. Each batch writes its own
+    `batch_id` partitions, so a replayed batch replaces exactly its output.
     """
-    lines = business_lines(raw_stream(spark, source, max_files_per_trigger)).dropDuplicates()
     clean_path = posixpath.join(out_dir, "clean_sales")
     quarantine_path = posixpath.join(out_dir, "quarantine")
+    log = LineLog(spark, posixpath.join(out_dir, "_lines"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        new = log.first_seen(business_lines(batch), batch_id)
         try:
-            write_batch(type_clean_rows(batch.filter(is_active())), clean_path, batch_id)
-            write_batch(batch.filter(is_inactive()), quarantine_path, batch_id)
+            write_batch(type_clean_rows(new.lines.filter(is_active())), clean_path, batch_id)
+            write_batch(new.lines.filter(is_inactive()).select(*RAW_BUSINESS_COLUMNS),
+                        quarantine_path, batch_id)
+            new.record()
         finally:
-            batch.unpersist()
+            new.release()
 
-    writer = lines.writeStream.outputMode("append").foreachBatch(sink)
+    writer = raw_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(sink)
     return _run(writer, posixpath.join(out_dir, "_checkpoint"), once)
 
 
@@ -87,32 +98,44 @@ def read_clean_ingest(spark: SparkSession, out_dir: str) -> DataFrame:
 
 MONTHLY_SCHEMA = T.StructType([
     T.StructField("year", T.IntegerType()), T.StructField("month_num", T.IntegerType()),
-    T.StructField("num_transactions", T.LongType()), T.StructField("total_sales", T.DoubleType()),
+    T.StructField("num_transactions", T.LongType()), T.StructField("total_sales", MONTHLY_SUM_TYPE),
 ])
 
 
 def start_monthly_sales(spark: SparkSession, source: str, out_dir: str,
                         max_files_per_trigger: int | None = None, once: bool = True) -> StreamingQuery:
-    """Running clean-sales totals per sale month; a late line revises its own month."""
-    lines = business_lines(raw_stream(spark, source, max_files_per_trigger)).dropDuplicates()
-    clean = type_clean_rows(lines.filter(is_active()))
-    monthly = clean.groupBy("year", "month_num").agg(
-        F.count(F.lit(1)).alias("num_transactions"), F.sum("sales").alias("__s"))
-    out = monthly.select("year", "month_num", F.col("num_transactions").cast("long"),
-                         F.col("__s").cast("double").alias("total_sales"))
+    """Running clean-sales totals per sale month; a late line revises its own month.
+
+    Each batch records, per sale month, the count and exact decimal sum of the
+    clean lines it saw first; a month's total is the sum over batches, so a
+    late line adds to the month it was sold in, however late it lands.
+    """
     path = posixpath.join(out_dir, "monthly_changes")
+    log = LineLog(spark, posixpath.join(out_dir, "_lines"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, path, batch_id)
+        new = log.first_seen(business_lines(batch), batch_id)
+        try:
+            clean = type_clean_rows(new.lines.filter(is_active()))
+            deltas = clean.groupBy("year", "month_num").agg(
+                F.count(F.lit(1)).cast("long").alias("num_transactions"),
+                F.sum("sales").cast(MONTHLY_SUM_TYPE).alias("total_sales"))
+            write_batch(deltas, path, batch_id)
+            new.record()
+        finally:
+            new.release()
 
-    writer = out.writeStream.outputMode("update").foreachBatch(sink)
+    writer = raw_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(sink)
     return _run(writer, posixpath.join(out_dir, "_checkpoint"), once)
 
 
 def read_monthly_sales(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current totals per sale month: the sum of every batch's additions."""
     log = read_batches(spark, posixpath.join(out_dir, "monthly_changes"), MONTHLY_SCHEMA)
-    return latest_by_key(log, ["year", "month_num"], ["num_transactions", "total_sales"]) \
-        .orderBy("year", "month_num")
+    return (log.groupBy("year", "month_num")
+            .agg(F.sum("num_transactions").cast("long").alias("num_transactions"),
+                 F.sum("total_sales").cast("double").alias("total_sales"))
+            .orderBy("year", "month_num"))
 
 
 LANDING_SCHEMA = T.StructType(list(RAW_BUSINESS_SCHEMA.fields) + [

@@ -30,53 +30,15 @@ from salescope.functions.ids import with_dense_id
 from salescope.operators import star as star_ops
 from salescope.operators.cleaning import business_lines, is_active, type_clean_rows
 from salescope.operators.star import DIMENSION_SPECS
-from salescope.schemas import CLEAN_SCHEMA, DIMENSIONS, RAW_BUSINESS_COLUMNS, RAW_BUSINESS_SCHEMA, STAR_SCHEMAS
+from salescope.schemas import CLEAN_SCHEMA, DIMENSIONS, STAR_SCHEMAS
 from salescope.sources.paths import path_exists
 from salescope.streaming.ingest import raw_stream
+from salescope.streaming.lines import LINE_HASH, SEEN_SCHEMA, batch_months, in_months, line_hash, unseen_lines
 from salescope.streaming.sinks import read_batches, write_batch
 
 MERGE_COL = "merge_batch"
 FILES_SCHEMA = T.StructType([T.StructField("source_file", T.StringType())])
 MARKS_SCHEMA = T.StructType([T.StructField("tbl", T.StringType()), T.StructField("max_id", T.LongType())])
-LINE_HASH = "line_hash"
-SEEN_SCHEMA = T.StructType(list(RAW_BUSINESS_SCHEMA.fields) + [T.StructField(LINE_HASH, T.LongType())])
-
-
-def line_hash() -> Column:
-    """64-bit hash of a line's 18 business columns.
-
-    Lines equal under null-safe equality hash equal (0.0 and -0.0 are made one
-    value first). Different lines may collide, so a hash match is only a
-    candidate for equality, never a proof of it.
-    """
-    parts = []
-    for field in RAW_BUSINESS_SCHEMA.fields:
-        c = F.col(field.name)
-        if isinstance(field.dataType, T.DoubleType):
-            c = F.when(c == 0, F.lit(0.0)).otherwise(c)
-        parts.append(c)
-    return F.xxhash64(*parts)
-
-
-def unseen_lines(candidates: DataFrame, seen: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Candidates equal to no seen line (null equal to null), and the persisted
-    intermediate the caller unpersists when done.
-
-    Both inputs carry `line_hash`. Candidates whose hash no seen line has are new
-    without further reading; only this column of the history is scanned. The few
-    whose hash matches (re-sent lines, or collisions) are compared column by
-    column against the seen lines of the same hash.
-    """
-    hashes = seen.select(LINE_HASH).distinct().withColumn("__hit", F.lit(True))
-    flagged = candidates.join(hashes, LINE_HASH, "left").persist()
-    new = flagged.filter(F.col("__hit").isNull()).drop("__hit")
-    matched = flagged.filter(F.col("__hit")).drop("__hit")
-    if matched.isEmpty():
-        return new, flagged
-    cond = [F.col(f"n.{LINE_HASH}") == F.col(f"s.{LINE_HASH}")] + [
-        F.col(f"n.{c}").eqNullSafe(F.col(f"s.{c}")) for c in RAW_BUSINESS_COLUMNS]
-    collided = matched.alias("n").join(seen.alias("s"), cond, "left_anti")
-    return new.unionByName(collided), flagged
 
 
 def _member_schema(table: str) -> T.StructType:
@@ -120,14 +82,7 @@ class StarMerger:
         pairs, read from their partitions alone."""
         rows = self._state("seen_lines", SEEN_SCHEMA, other_than)
         if months is not None:
-            if not months:
-                return rows.limit(0).drop(MERGE_COL)
-            keep = None
-            for year, month in months:
-                one = F.col("year").eqNullSafe(F.lit(year).cast("int")) & \
-                    F.col("month").eqNullSafe(F.lit(month).cast("string"))
-                keep = one if keep is None else keep | one
-            rows = rows.filter(keep)
+            rows = rows.filter(in_months(months))
         return rows.drop(MERGE_COL)
 
     def next_id(self, table: str, other_than: int) -> Column:
@@ -144,9 +99,8 @@ class StarMerger:
         files = fresh.select("source_file").distinct()
         candidates = business_lines(fresh).distinct().withColumn(LINE_HASH, line_hash()).persist()
         # Equal lines share their sale year and month, so only those months of the
-        # history are read: a short list, bounded by the calendar.
-        months = [(r.year, r.month) for r in candidates.select("year", "month").distinct().collect()]
-        seen = self.seen_lines(batch_id, months)
+        # history are read.
+        seen = self.seen_lines(batch_id, batch_months(candidates))
         new_lines, flagged = unseen_lines(candidates, seen)
         new_lines = new_lines.persist()
         try:

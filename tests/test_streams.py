@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from salescope.plans import streams as jobs
 from salescope.plans.cleaning import CLEAN_RAW_SALES_SQL
 from salescope.schemas import RAW_SCHEMA
+from salescope.operators.cleaning import business_lines
 from salescope.streaming import ingest
-from salescope.streaming.merge import StarMerger, line_hash, start_star_merge
+from salescope.streaming.lines import LineLog, line_hash
+from salescope.streaming.merge import StarMerger, start_star_merge
 from tests.compare import assert_same_rows, duckdb_over
 from tests.conftest import sf_dir
 
@@ -137,3 +139,28 @@ def test_star_merge_settles_hash_matches_exactly(spark, scratch_dir):
     assert counts["dim_customer"] == 3
     seen = merger.seen_lines(None, [(2018, "January")]).select("line_hash")
     assert "struct<line_hash:bigint>" in seen._jdf.queryExecution().executedPlan().toString()
+
+
+def test_line_log_keeps_first_arrivals_and_replays(spark, scratch_dir):
+    log = LineLog(spark, os.path.join(scratch_dir, "lines"))
+
+    def batch(rows):
+        return business_lines(spark.createDataFrame(rows, RAW_SCHEMA))
+
+    def first_seen(rows, batch_id):
+        new = log.first_seen(batch(rows), batch_id)
+        try:
+            got = sorted((r.distributor, r.customer_name) for r in new.lines.collect())
+            new.record()
+        finally:
+            new.release()
+        return got
+
+    # One line copied many times in its batch counts once; padding is trimmed first.
+    hot = [_made_up_line("Nord", "Apo")] * 500 + [_made_up_line(" Nord\t", "Apo")]
+    assert first_seen(hot, 0) == [("Nord", "Apo")]
+    later = [_made_up_line("Nord", "Apo", source="b.csv"), _made_up_line("Sud", None, source="b.csv")]
+    assert first_seen(later, 1) == [("Sud", None)]
+    # A replayed batch id sees only earlier batches, so it yields the same lines again.
+    assert first_seen(later, 1) == [("Sud", None)]
+    assert first_seen(later, 2) == []
