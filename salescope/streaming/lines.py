@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salescope.schemas import RAW_BUSINESS_COLUMNS, RAW_BUSINESS_SCHEMA
+from salescope.sources.paths import path_exists
 from salescope.streaming.sinks import BATCH_COL, read_batches, write_batch
 
 LINE_HASH = "line_hash"
@@ -52,25 +53,28 @@ def in_months(months: list[tuple]) -> Column:
     return keep
 
 
-def unseen_lines(candidates: DataFrame, seen: DataFrame) -> tuple[DataFrame, DataFrame]:
+def unseen_lines(candidates: DataFrame, seen: DataFrame | None) -> tuple[DataFrame, list[DataFrame]]:
     """Candidates equal to no seen line (null equal to null), and the persisted
-    intermediate the caller unpersists when done.
+    intermediates the caller unpersists when done.
 
-    Both inputs carry `line_hash`. Candidates whose hash no seen line has are new
-    without further reading; only this column of the history is scanned. The few
-    whose hash matches (re-sent lines, or collisions) are compared column by
-    column against the seen lines of the same hash.
+    Both inputs carry `line_hash`; `seen` is None when nothing was stored yet.
+    Candidates whose hash no seen line has are new without further reading;
+    only this column of the history is scanned. The few whose hash matches
+    (re-sent lines, or collisions) are compared column by column against the
+    seen lines of the same hash.
     """
+    if seen is None:
+        return candidates, []
     hashes = seen.select(LINE_HASH).distinct().withColumn("__hit", F.lit(True))
     flagged = candidates.join(hashes, LINE_HASH, "left").persist()
     new = flagged.filter(F.col("__hit").isNull()).drop("__hit")
     matched = flagged.filter(F.col("__hit")).drop("__hit")
     if matched.isEmpty():
-        return new, flagged
+        return new, [flagged]
     cond = [F.col(f"n.{LINE_HASH}") == F.col(f"s.{LINE_HASH}")] + [
         F.col(f"n.{c}").eqNullSafe(F.col(f"s.{c}")) for c in RAW_BUSINESS_COLUMNS]
     collided = matched.alias("n").join(seen.alias("s"), cond, "left_anti")
-    return new.unionByName(collided), flagged
+    return new.unionByName(collided), [flagged]
 
 
 class LineLog:
@@ -85,7 +89,10 @@ class LineLog:
         self.spark = spark
         self.path = path
 
-    def before(self, batch_id: int, months: list[tuple]) -> DataFrame:
+    def before(self, batch_id: int, months: list[tuple]) -> DataFrame | None:
+        """Stored lines of earlier batches in the given months; None before the first store."""
+        if not path_exists(self.spark, self.path):
+            return None
         rows = read_batches(self.spark, self.path, SEEN_SCHEMA)
         return rows.filter((F.col(BATCH_COL) < batch_id) & in_months(months)).drop(BATCH_COL)
 
@@ -93,8 +100,10 @@ class LineLog:
         """Lines of this batch (18 trimmed business columns) that no earlier batch held."""
         candidates = lines.distinct().withColumn(LINE_HASH, line_hash()).persist()
         months = batch_months(candidates)
-        new, flagged = unseen_lines(candidates, self.before(batch_id, months))
-        return NewLines(self, batch_id, new.persist(), [flagged, candidates])
+        new, held = unseen_lines(candidates, self.before(batch_id, months))
+        if new is candidates:
+            return NewLines(self, batch_id, candidates, [])
+        return NewLines(self, batch_id, new.persist(), [*held, candidates])
 
 
 class NewLines:

@@ -100,8 +100,9 @@ class StarMerger:
         candidates = business_lines(fresh).distinct().withColumn(LINE_HASH, line_hash()).persist()
         # Equal lines share their sale year and month, so only those months of the
         # history are read.
-        seen = self.seen_lines(batch_id, batch_months(candidates))
-        new_lines, flagged = unseen_lines(candidates, seen)
+        seen = (self.seen_lines(batch_id, batch_months(candidates))
+                if path_exists(spark, self.path("seen_lines")) else None)
+        new_lines, held = unseen_lines(candidates, seen)
         new_lines = new_lines.persist()
         try:
             clean = type_clean_rows(new_lines.filter(is_active())).persist()
@@ -127,9 +128,8 @@ class StarMerger:
             write_batch(files, self.path("merged_files"), batch_id, MERGE_COL)
             clean.unpersist()
         finally:
-            new_lines.unpersist()
-            flagged.unpersist()
-            candidates.unpersist()
+            for df in [new_lines, *held, candidates]:
+                df.unpersist()
 
     def _write_marks(self, batch_id: int) -> None:
         """Record the highest id this batch wrote in each table (only its own partitions are read)."""
