@@ -24,6 +24,7 @@ from salescope.operators.cleaning import (business_lines, is_active, is_inactive
                                           trim_strings, type_clean_rows)
 from salescope.schemas import CLEAN_SCHEMA, RAW_BUSINESS_COLUMNS, RAW_BUSINESS_SCHEMA, RAW_SCHEMA
 from salescope.sources.paths import stream_source_path
+from salescope.sources.tables import spread_scan
 from salescope.streaming.lines import LineLog
 from salescope.streaming.sinks import latest_by_key, read_batches, write_batch
 
@@ -78,7 +79,7 @@ def start_clean_ingest(spark: SparkSession, source: str, out_dir: str,
     log = LineLog(spark, posixpath.join(out_dir, "_lines"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        new = log.first_seen(business_lines(batch), batch_id)
+        new = log.first_seen(business_lines(spread_scan(batch)), batch_id)
         try:
             write_batch(type_clean_rows(new.lines.filter(is_active())), clean_path, batch_id)
             write_batch(new.lines.filter(is_inactive()).select(*RAW_BUSINESS_COLUMNS),
@@ -114,7 +115,7 @@ def start_monthly_sales(spark: SparkSession, source: str, out_dir: str,
     log = LineLog(spark, posixpath.join(out_dir, "_lines"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        new = log.first_seen(business_lines(batch), batch_id)
+        new = log.first_seen(business_lines(spread_scan(batch)), batch_id)
         try:
             clean = type_clean_rows(new.lines.filter(is_active()))
             deltas = clean.groupBy("year", "month_num").agg(

@@ -32,6 +32,7 @@ from salescope.operators.cleaning import business_lines, is_active, type_clean_r
 from salescope.operators.star import DIMENSION_SPECS
 from salescope.schemas import CLEAN_SCHEMA, DIMENSIONS, STAR_SCHEMAS
 from salescope.sources.paths import path_exists
+from salescope.sources.tables import spread_scan
 from salescope.streaming.ingest import raw_stream
 from salescope.streaming.lines import LINE_HASH, SEEN_SCHEMA, batch_months, in_months, line_hash, unseen_lines
 from salescope.streaming.sinks import read_batches, write_batch
@@ -95,7 +96,7 @@ class StarMerger:
         """Upsert one batch of landed rows; `batch_id` must be the same when the batch is redone."""
         spark = self.spark
         done_files = self.committed(batch_id).select("source_file")
-        fresh = batch.join(done_files, "source_file", "left_anti")
+        fresh = spread_scan(batch).join(done_files, "source_file", "left_anti")
         files = fresh.select("source_file").distinct()
         candidates = business_lines(fresh).distinct().withColumn(LINE_HASH, line_hash()).persist()
         # Equal lines share their sale year and month, so only those months of the
