@@ -2,7 +2,7 @@
 
 A line is new when no earlier batch held an equal line (null equal to null).
 Earlier lines are kept as a table in shared storage, partitioned by sale
-(year, month) and batch, so a batch reads only its own months, and within them
+period (year and month) and batch, so a batch reads only its own months, and within them
 first only a stored 64-bit hash of each line. Whole lines are read only to
 settle hash matches exactly. Each batch deduplicates its own lines with a plain
 aggregation first, which combines copies map-side: a line copied millions of
@@ -20,7 +20,11 @@ from salescope.sources.paths import path_exists
 from salescope.streaming.sinks import BATCH_COL, read_batches, write_batch
 
 LINE_HASH = "line_hash"
-SEEN_SCHEMA = T.StructType(list(RAW_BUSINESS_SCHEMA.fields) + [T.StructField(LINE_HASH, T.LongType())])
+# Partition key of stored lines: the sale (year, month) as text that keeps null
+# and the empty string apart (Spark stores an empty partition value as null).
+PERIOD = "sale_period"
+SEEN_SCHEMA = T.StructType(list(RAW_BUSINESS_SCHEMA.fields) + [
+    T.StructField(LINE_HASH, T.LongType()), T.StructField(PERIOD, T.StringType())])
 
 
 def line_hash() -> Column:
@@ -39,25 +43,34 @@ def line_hash() -> Column:
     return F.xxhash64(*parts)
 
 
-def batch_months(lines: DataFrame) -> list[tuple]:
-    """Distinct (year, month) pairs of a batch's lines: a short list, bounded by the calendar."""
-    return [(r.year, r.month) for r in lines.select("year", "month").distinct().collect()]
+def sale_period() -> Column:
+    """`<year>_m<month>`, with `~` for a null year or month: one value per
+    (year, month) pair, never empty, so it survives as a partition value."""
+    year = F.coalesce(F.col("year").cast("string"), F.lit("~"))
+    month = F.coalesce(F.concat(F.lit("m"), F.col("month")), F.lit("~"))
+    return F.concat(year, F.lit("_"), month)
 
 
-def in_months(months: list[tuple]) -> Column:
-    """Rows of the given (year, month) pairs; usable as a partition filter."""
-    keep = F.lit(False)
-    for year, month in months:
-        keep = keep | (F.col("year").eqNullSafe(F.lit(year).cast("int"))
-                       & F.col("month").eqNullSafe(F.lit(month).cast("string")))
-    return keep
+def with_line_keys(lines: DataFrame) -> DataFrame:
+    """Lines with their hash and sale period, the keys the line log stores them by."""
+    return lines.withColumns({LINE_HASH: line_hash(), PERIOD: sale_period()})
+
+
+def batch_periods(lines: DataFrame) -> list[str]:
+    """Distinct sale periods of a batch's keyed lines: a short list, bounded by the calendar."""
+    return [r[0] for r in lines.select(PERIOD).distinct().collect()]
+
+
+def in_periods(periods: list[str]) -> Column:
+    """Rows of the given sale periods; a partition filter on stored lines."""
+    return F.col(PERIOD).isin(periods) if periods else F.lit(False)
 
 
 def unseen_lines(candidates: DataFrame, seen: DataFrame | None) -> tuple[DataFrame, list[DataFrame]]:
     """Candidates equal to no seen line (null equal to null), and the persisted
     intermediates the caller unpersists when done.
 
-    Both inputs carry `line_hash`; `seen` is None when nothing was stored yet.
+    Both inputs carry the line keys; `seen` is None when nothing was stored yet.
     Candidates whose hash no seen line has are new without further reading;
     only this column of the history is scanned. The few whose hash matches
     (re-sent lines, or collisions) are compared column by column against the
@@ -89,25 +102,24 @@ class LineLog:
         self.spark = spark
         self.path = path
 
-    def before(self, batch_id: int, months: list[tuple]) -> DataFrame | None:
-        """Stored lines of earlier batches in the given months; None before the first store."""
+    def before(self, batch_id: int, periods: list[str]) -> DataFrame | None:
+        """Stored lines of earlier batches in the given sale periods; None before the first store."""
         if not path_exists(self.spark, self.path):
             return None
         rows = read_batches(self.spark, self.path, SEEN_SCHEMA)
-        return rows.filter((F.col(BATCH_COL) < batch_id) & in_months(months)).drop(BATCH_COL)
+        return rows.filter((F.col(BATCH_COL) < batch_id) & in_periods(periods)).drop(BATCH_COL)
 
     def first_seen(self, lines: DataFrame, batch_id: int) -> "NewLines":
         """Lines of this batch (18 trimmed business columns) that no earlier batch held."""
-        candidates = lines.distinct().withColumn(LINE_HASH, line_hash()).persist()
-        months = batch_months(candidates)
-        new, held = unseen_lines(candidates, self.before(batch_id, months))
+        candidates = with_line_keys(lines.distinct()).persist()
+        new, held = unseen_lines(candidates, self.before(batch_id, batch_periods(candidates)))
         if new is candidates:
             return NewLines(self, batch_id, candidates, [])
         return NewLines(self, batch_id, new.persist(), [*held, candidates])
 
 
 class NewLines:
-    """A batch's new lines (with `line_hash`), persisted until `release`."""
+    """A batch's new lines (with their line keys), persisted until `release`."""
 
     def __init__(self, log: LineLog, batch_id: int, lines: DataFrame, held: list[DataFrame]):
         self.log = log
@@ -117,7 +129,7 @@ class NewLines:
 
     def record(self) -> None:
         """Store the new lines as this batch's part of the log."""
-        write_batch(self.lines, self.log.path, self.batch_id, outer_partitions=("year", "month"))
+        write_batch(self.lines, self.log.path, self.batch_id, outer_partitions=(PERIOD,))
 
     def release(self) -> None:
         for df in [self.lines, *self.held]:

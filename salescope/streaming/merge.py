@@ -34,7 +34,7 @@ from salescope.schemas import CLEAN_SCHEMA, DIMENSIONS, STAR_SCHEMAS
 from salescope.sources.paths import path_exists
 from salescope.sources.tables import spread_scan
 from salescope.streaming.ingest import raw_stream
-from salescope.streaming.lines import LINE_HASH, SEEN_SCHEMA, batch_months, in_months, line_hash, unseen_lines
+from salescope.streaming.lines import PERIOD, SEEN_SCHEMA, batch_periods, in_periods, unseen_lines, with_line_keys
 from salescope.streaming.sinks import read_batches, write_batch
 
 MERGE_COL = "merge_batch"
@@ -78,12 +78,12 @@ class StarMerger:
         return self._state("fact_sales", STAR_SCHEMAS["fact_sales"], other_than).drop(MERGE_COL)
 
     def seen_lines(self, other_than: int | None = None,
-                   months: list[tuple] | None = None) -> DataFrame:
-        """Lines merged before; with `months`, only those of the given (year, month)
-        pairs, read from their partitions alone."""
+                   periods: list[str] | None = None) -> DataFrame:
+        """Lines merged before; with `periods`, only those of the given sale
+        periods (see `salescope.streaming.lines`), read from their partitions alone."""
         rows = self._state("seen_lines", SEEN_SCHEMA, other_than)
-        if months is not None:
-            rows = rows.filter(in_months(months))
+        if periods is not None:
+            rows = rows.filter(in_periods(periods))
         return rows.drop(MERGE_COL)
 
     def next_id(self, table: str, other_than: int) -> Column:
@@ -98,10 +98,10 @@ class StarMerger:
         done_files = self.committed(batch_id).select("source_file")
         fresh = spread_scan(batch).join(done_files, "source_file", "left_anti")
         files = fresh.select("source_file").distinct()
-        candidates = business_lines(fresh).distinct().withColumn(LINE_HASH, line_hash()).persist()
+        candidates = with_line_keys(business_lines(fresh).distinct()).persist()
         # Equal lines share their sale year and month, so only those months of the
         # history are read.
-        seen = (self.seen_lines(batch_id, batch_months(candidates))
+        seen = (self.seen_lines(batch_id, batch_periods(candidates))
                 if path_exists(spark, self.path("seen_lines")) else None)
         new_lines, held = unseen_lines(candidates, seen)
         new_lines = new_lines.persist()
@@ -125,7 +125,7 @@ class StarMerger:
                         self.path("fact_sales"), batch_id, MERGE_COL)
             self._write_marks(batch_id)
             write_batch(new_lines, self.path("seen_lines"), batch_id, MERGE_COL,
-                        outer_partitions=("year", "month"))
+                        outer_partitions=(PERIOD,))
             write_batch(files, self.path("merged_files"), batch_id, MERGE_COL)
             clean.unpersist()
         finally:

@@ -137,7 +137,7 @@ def test_star_merge_settles_hash_matches_exactly(spark, scratch_dir):
     assert counts["fact_sales"] == 4
     assert counts["dim_distributor"] == 4
     assert counts["dim_customer"] == 3
-    seen = merger.seen_lines(None, [(2018, "January")]).select("line_hash")
+    seen = merger.seen_lines(None, ["2018_mJanuary"]).select("line_hash")
     assert "struct<line_hash:bigint>" in seen._jdf.queryExecution().executedPlan().toString()
 
 
@@ -164,3 +164,27 @@ def test_line_log_keeps_first_arrivals_and_replays(spark, scratch_dir):
     # A replayed batch id sees only earlier batches, so it yields the same lines again.
     assert first_seen(later, 1) == [("Sud", None)]
     assert first_seen(later, 2) == []
+
+
+def test_line_log_keeps_empty_and_null_months_apart(spark, scratch_dir):
+    log = LineLog(spark, os.path.join(scratch_dir, "lines"))
+
+    def month_of(line, month):
+        return line[:13] + (month,) + line[14:]
+
+    # Made-up quarantined lines (zero quantity): one sold in a blank month, one in no month.
+    blank = month_of(_made_up_line("Ost", "Apo")[:10] + (0.0,) + _made_up_line("Ost", "Apo")[11:], " ")
+    missing = month_of(blank, None)
+
+    def first_seen(rows, batch_id):
+        new = log.first_seen(business_lines(spark.createDataFrame(rows, RAW_SCHEMA)), batch_id)
+        try:
+            got = sorted((r.month is None, r.month) for r in new.lines.collect())
+            new.record()
+        finally:
+            new.release()
+        return got
+
+    assert first_seen([blank], 0) == [(False, "")]
+    assert first_seen([blank, missing], 1) == [(True, None)]
+    assert first_seen([blank, missing], 2) == []
