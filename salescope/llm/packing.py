@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salescope.llm.common import stored
+from salescope.llm.common import in_parts, stored
 from salescope.llm.tokens import id_checksums, id_lists, tokenizer_definition, word_tokenizer
 
 CAPACITY = 2048
@@ -155,10 +155,10 @@ def _pieces(definition: str, end_id: int, capacity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = word_tokenizer(definition).encode, np.array([end_id], "<u4").tobytes()
         part, numbers = TaskContext.get().partitionId(), defaultdict(int)
-        for batch in batches:
+        for batch in in_parts(batches):
             rows, pieces = [], []
-            for i, text in enumerate(batch.column(1).to_pylist()):
-                data = encode(text or "") + end
+            for i, ids in enumerate(encode([t or "" for t in batch.column(1).to_pylist()])):
+                data = ids + end
                 total = len(data) // 4
                 # Pieces are full but for the first, which has what is left over.
                 cuts = [0, *range(total % capacity or capacity, total + 1, capacity)]

@@ -8,6 +8,7 @@ stands among other white space, which such a tokenizer may keep together, are en
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from collections.abc import Iterable
@@ -17,10 +18,11 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-#: Words remembered in one Python worker; beyond it the memory starts afresh.
-MEMORY_WORDS = 700_000
+#: A Python worker remembers so many words; beyond it, only those that are met again stay.
+MEMORY_WORDS = 300_000
 _BETWEEN_SPACES = re.compile(r" \s(?<=\s \s)")
 _IDS = np.dtype("<u4")
+os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core already
 
 
 class WordTokenizer:
@@ -33,37 +35,52 @@ class WordTokenizer:
         self.mark_id, mark = max(added.items())
         self.mark, self.added = mark.content, [t.content for t in added.values()]
         self.words: dict[str, bytes] = {}  # as encoded after a space
+        self.older: dict[str, bytes] = {}
         self.firsts: dict[str, bytes] = {}  # as encoded at the start of a text
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, _IDS).tobytes()
 
-    def _learn(self, words: list[str]) -> None:
-        """Remember words as they are encoded after a space."""
-        for k in range(0, len(words), 1000):
-            some = words[k:k + 1000]
-            ids = np.array(self.tokenizer.encode(" " + f"{self.mark} ".join(some), add_special_tokens=False).ids, _IDS)
+    def _learn(self, words: set[str], split: list[list[str] | None]) -> None:
+        """Remember words as they are encoded after a space, and all that `split` needs."""
+        if len(self.words) > MEMORY_WORDS:
+            self.words, self.older = {}, self.words
+            self.firsts.clear()
+            words = {w for own in split if own for w in own[1:]}
+        for w in words & self.older.keys():
+            self.words[w] = self.older[w]
+        # Letters never share a token with the stop or comma after them.
+        stopped = {w for w in words if w[-1:] in (".", ",") and w[:-1].isalpha()}
+        new = [w for w in (words - stopped) | {w[:-1] for w in stopped} if w not in self.words]
+        some = [new[k:k + 128] for k in range(0, len(new), 128)]
+        joined = [" " + f"{self.mark} ".join(s) for s in some]
+        for group, found in zip(some, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
+            ids = np.array(found.ids, _IDS)
             cuts = np.flatnonzero(ids == self.mark_id)
             starts, ends = np.r_[0, cuts + 1] * 4, np.r_[cuts, len(ids)] * 4
             data = ids.tobytes()
-            self.words.update((w, data[s:e]) for w, s, e in zip(some, starts.tolist(), ends.tolist()))
-
-    def encode(self, text: str) -> bytes:
-        if text[-2:].isspace() or _BETWEEN_SPACES.search(text) or any(a in text for a in self.added):
-            return self._whole(text)
-        first, *words = text.split(" ")
-        known = self.words
-        try:
-            rest = [known[w] for w in words]
-        except KeyError:
-            if len(known) > MEMORY_WORDS:
-                known.clear()
-                self.firsts.clear()
-            self._learn(list({w for w in words if w not in known}))
-            rest = [known[w] for w in words]
-        if (start := self.firsts.get(first)) is None:
-            start = self.firsts[first] = self._whole(first)
-        return start + b"".join(rest)
+            self.words.update((w, data[s:e]) for w, s, e in zip(group, starts.tolist(), ends.tolist()))
+        stops = {stop: self._whole(stop) for stop in (".", ",")}
+        self.words.update((w, self.words[w[:-1]] + stops[w[-1]]) for w in stopped)
+
+    def _separable(self, text: str) -> bool:
+        return not (text[-2:].isspace() or _BETWEEN_SPACES.search(text) or any(a in text for a in self.added))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each whole text. Words new to all of them are encoded together."""
+        split = [t.split(" ") if self._separable(t) else None for t in texts]
+        unseen = {w for words in split if words for w in words[1:] if w not in self.words}
+        if unseen:
+            self._learn(unseen, split)
+        known, found = self.words, []
+        for text, words in zip(texts, split):
+            if words is None:
+                found.append(self._whole(text))
+                continue
+            if (start := self.firsts.get(words[0])) is None:
+                start = self.firsts[words[0]] = self._whole(words[0])
+            found.append(start + b"".join([known[w] for w in words[1:]]))
+        return found
 
 
 @lru_cache(maxsize=2)
