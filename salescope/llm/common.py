@@ -26,14 +26,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return posixpath.join(ensure_checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Write `df` once to shared storage and read it back.
 
     Later steps then neither repeat the work nor depend on any executor that did it, and
     the planner knows the table's true size.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -202,7 +202,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 0, capaci
     kind = source.schema["id"].dataType.simpleString()
     columns = f"id {kind}, piece int, start long, length long"
     pieces = stored(source.mapInArrow(_pieces(tokenizer_definition(tokenizer_file), end_id, capacity),
-                                      f"{columns}, part int, number long, tokens array<int>"), "pieces")
+                                      f"{columns}, part int, number long, tokens array<int>"),
+                    "pieces", **{"parquet.enable.dictionary#tokens.list.element": "false"})
     by_part = pieces.groupBy("length", "part").agg(F.count(F.lit(1)).alias("n"))
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before = stored(by_part.select("length", "part", "n", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")),

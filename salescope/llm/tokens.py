@@ -19,7 +19,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 #: A Python worker remembers so many words; beyond it, only those that are met again stay.
-MEMORY_WORDS = 300_000
+MEMORY_WORDS = 250_000
 _BETWEEN_SPACES = re.compile(r" \s(?<=\s \s)")
 _IDS = np.dtype("<u4")
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core already
@@ -41,12 +41,12 @@ class WordTokenizer:
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, _IDS).tobytes()
 
-    def _learn(self, words: set[str], split: list[list[str] | None]) -> None:
-        """Remember words as they are encoded after a space, and all that `split` needs."""
+    def _learn(self, words: set[str], needed: set[str]) -> None:
+        """Remember new words as they are encoded after a space, and keep all that are needed."""
         if len(self.words) > MEMORY_WORDS:
             self.words, self.older = {}, self.words
             self.firsts.clear()
-            words = {w for own in split if own for w in own[1:]}
+            words = needed
         for w in words & self.older.keys():
             self.words[w] = self.older[w]
         # Letters never share a token with the stop or comma after them.
@@ -69,17 +69,20 @@ class WordTokenizer:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each whole text. Words new to all of them are encoded together."""
         split = [t.split(" ") if self._separable(t) else None for t in texts]
-        unseen = {w for words in split if words for w in words[1:] if w not in self.words}
-        if unseen:
-            self._learn(unseen, split)
-        known, found = self.words, []
-        for text, words in zip(texts, split):
-            if words is None:
+        firsts = [words.pop(0) if words else None for words in split]
+        words_here = set()
+        for words in split:
+            words_here.update(words or ())
+        if unseen := words_here.difference(self.words):
+            self._learn(unseen, words_here)
+        known, found = self.words.__getitem__, []
+        for text, first, words in zip(texts, firsts, split):
+            if first is None:
                 found.append(self._whole(text))
                 continue
-            if (start := self.firsts.get(words[0])) is None:
-                start = self.firsts[words[0]] = self._whole(words[0])
-            found.append(start + b"".join([known[w] for w in words[1:]]))
+            if (start := self.firsts.get(first)) is None:
+                start = self.firsts[first] = self._whole(first)
+            found.append(start + b"".join(map(known, words)))
         return found
 
 
