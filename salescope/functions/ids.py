@@ -46,20 +46,14 @@ def with_dense_id(df: DataFrame, id_col: str, start: Column | int = 1,
     return out.drop(_PID, _POS, "__off")
 
 
-# Largest input ranked inside one sorted task; larger inputs rank in parallel.
-SMALL_RANK_ROWS = 1_000_000
-
-
 def rank_desc(df: DataFrame, value: str, out: str, partition_by: Sequence[str] = (),
-              descending: bool = True, small_rows: int = SMALL_RANK_ROWS) -> DataFrame:
+              descending: bool = True) -> DataFrame:
     """SQL RANK(): 1 + the rows of the same group with a strictly better value.
 
     Ties share a rank and the next rank is skipped; a null value gets a null
-    rank. Groups given by `partition_by` compare null equal to null. The input
-    is checkpointed and counted: up to `small_rows` rows it is ranked in one
-    sorted window (a bounded task); beyond, rows are range-partitioned on
-    (group, value), so equal keys share a partition and a large group spreads
-    over many tasks, and per-partition offsets make the local ranks global.
+    rank. Groups given by `partition_by` compare null equal to null. Rows are
+    range-partitioned on (group, value), so equal keys share a partition and a large
+    group spreads over many tasks, and per-partition offsets make the local ranks global.
     """
     keys = list(partition_by)
     spark = df.sparkSession
@@ -69,10 +63,6 @@ def rank_desc(df: DataFrame, value: str, out: str, partition_by: Sequence[str] =
         return F.when(F.col(value).isNotNull(), r.cast("int"))
 
     frozen = checkpoint(df)
-    if frozen.count() <= small_rows:
-        w = Window.partitionBy(*keys).orderBy(val) if keys else Window.orderBy(val)
-        return frozen.withColumn(out, rank_if_valued(F.rank().over(w)))
-
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(k).asc_nulls_first() for k in keys] + [val]
     ranged = checkpoint(frozen.repartitionByRange(n, *order).withColumn(_PID, F.spark_partition_id()))

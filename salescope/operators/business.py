@@ -9,7 +9,7 @@ the planner broadcasts a dimension only when its measured size allows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope.functions.ids import rank_desc
@@ -22,11 +22,20 @@ def _whole(c):
     return F.round(c, 0).cast("double")
 
 
+def _by_keys(fact: DataFrame, *keys: str) -> DataFrame:
+    """Sales (s) and rows (n) per foreign keys: what dimensions are joined to, in place of every sale."""
+    return fact.groupBy(*keys).agg(F.sum("sales").alias("s"), F.count(F.lit(1)).alias("n"))
+
+
+def _total() -> Column:
+    """The sum of `_by_keys` sums, as the decimal that summing the sales themselves gives."""
+    return F.sum("s").cast("decimal(22,2)").alias("s")
+
+
 def country_overview(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Sales count, rounded total and rounded mean deal size per customer country."""
-    rows = fact.select("customer_id", "sales").join(
-        dim_customer.select("customer_id", "country"), "customer_id")
-    agg = rows.groupBy("country").agg(F.count(F.lit(1)).alias("n"), F.sum("sales").alias("s"))
+    rows = _by_keys(fact, "customer_id").join(dim_customer.select("customer_id", "country"), "customer_id")
+    agg = rows.groupBy("country").agg(F.sum("n").alias("n"), _total())
     return agg.select(
         "country", F.col("n").cast("long").alias("num_transactions"),
         _whole(F.col("s")).alias("total_sales"),
@@ -63,12 +72,11 @@ def team_performance(fact: DataFrame, dim_sales_rep: DataFrame) -> DataFrame:
 def rep_efficiency_totals(fact: DataFrame, dim_sales_rep: DataFrame,
                           dim_customer: DataFrame) -> DataFrame:
     """Per rep name: distinct customer cities and the exact (decimal) sales total."""
-    rows = (fact.select("rep_id", "customer_id", "sales")
+    rows = (_by_keys(fact, "rep_id", "customer_id")
             .join(dim_sales_rep.select("rep_id", "sales_rep"), "rep_id")
             .join(dim_customer.select("customer_id", "city"), "customer_id"))
     return rows.groupBy("sales_rep").agg(
-        F.countDistinct("city").cast("long").alias("cities_covered"),
-        F.sum("sales").alias("s"))
+        F.countDistinct("city").cast("long").alias("cities_covered"), _total())
 
 
 def rep_efficiency(fact: DataFrame, dim_sales_rep: DataFrame, dim_customer: DataFrame) -> DataFrame:
@@ -103,10 +111,10 @@ def top_products_per_country(fact: DataFrame, dim_customer: DataFrame, dim_produ
     The row_number filter becomes a partial top-n before the shuffle, so a
     large country sends at most n rows per map task.
     """
-    rows = (fact.select("customer_id", "product_id", "sales")
+    rows = (_by_keys(fact, "customer_id", "product_id")
             .join(dim_customer.select("customer_id", "country"), "customer_id")
             .join(dim_product.select("product_id", "product_name"), "product_id"))
-    pairs = rows.groupBy("country", "product_name").agg(F.sum("sales").alias("s"))
+    pairs = rows.groupBy("country", "product_name").agg(_total())
     w = Window.partitionBy("country").orderBy(F.desc("s"), F.asc_nulls_last("product_name"))
     top = pairs.withColumn("rn", F.row_number().over(w)).filter(F.col("rn") <= n)
     return top.select("country", "product_name", _whole(F.col("s")).alias("total_sales")) \
@@ -127,10 +135,9 @@ def product_class_share(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
 
 def channel_segmentation(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Sales count and rounded total per (channel, sub_channel)."""
-    rows = fact.select("customer_id", "sales").join(
+    rows = _by_keys(fact, "customer_id").join(
         dim_customer.select("customer_id", "channel", "sub_channel"), "customer_id")
-    agg = rows.groupBy("channel", "sub_channel").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("sales").alias("s"))
+    agg = rows.groupBy("channel", "sub_channel").agg(F.sum("n").alias("n"), _total())
     return agg.select(
         "channel", "sub_channel", F.col("n").cast("long").alias("num_transactions"),
         _whole(F.col("s")).alias("total_sales"),
@@ -179,14 +186,18 @@ APPROX_RSD = 0.02
 
 
 def approx_rep_reach(fact: DataFrame, dim_sales_rep: DataFrame, dim_customer: DataFrame,
-                     rsd: float = APPROX_RSD) -> DataFrame:
-    """Estimated distinct customers and cities per rep name."""
-    rows = (fact.select("rep_id", "customer_id")
+                     log2_buckets: int = 14) -> DataFrame:
+    """Estimated distinct customers and cities per rep name.
+
+    With 2**14 buckets the standard error is below 1%, so thousands of reps all stay
+    within 5%.
+    """
+    rows = (fact.select("rep_id", "customer_id").distinct()
             .join(dim_sales_rep.select("rep_id", "sales_rep"), "rep_id")
             .join(dim_customer.select("customer_id", "city"), "customer_id"))
     return rows.groupBy("sales_rep").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers"),
-        F.approx_count_distinct("city", rsd).cast("double").alias("approx_cities"),
+        *[F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, log2_buckets)), F.lit(0)).cast("double").alias(name)
+          for column, name in (("customer_id", "approx_customers"), ("city", "approx_cities"))],
     ).orderBy(F.asc_nulls_last("sales_rep"))
 
 

@@ -84,7 +84,8 @@ def _spread(members: DataFrame, name: str, value: Column, dimension: str) -> Dat
         F.lit(dimension).alias("dimension"),
         F.col("top.m").alias("top_member"), F.col("top.v").cast("double").alias("top_value"),
         F.col("bottom.m").alias("bottom_member"), F.col("bottom.v").cast("double").alias("bottom_value"),
-        F.try_divide((F.col("top.v") - F.col("bottom.v")) * 100, F.col("bottom.v")).cast("double")
+        F.try_divide((F.col("top.v").cast("double") - F.col("bottom.v").cast("double")) * 100,
+                     F.col("bottom.v").cast("double"))
         .alias("gap_pct"))
 
 

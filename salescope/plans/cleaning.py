@@ -1,38 +1,47 @@
 """The first batch job: clean the landed extract, quarantine inactive lines, audit.
 
 `clean_raw_sales` writes the clean table (partitioned by year), the quarantine
-and the audit row under an output folder, replacing earlier copies, and
-returns the clean table read back. Jobs that only need clean rows use
+and the audit row under an output folder, and returns the clean table read back. Jobs that only need clean rows use
 `clean_sales_of`, the same rules as one lazy plan.
 """
 
 from __future__ import annotations
 
+import hashlib
+import inspect
 import logging
 import posixpath
+import time
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from salescope import __version__
+from salescope import schemas
+from salescope.functions import money, text
 from salescope.functions.text import MONTH_NAMES, UNICODE_WHITESPACE
 from salescope.operators import cleaning, quality
-from salescope.schemas import CLEAN_COLUMNS, RAW_BUSINESS_COLUMNS
-from salescope.session import output_path
+from salescope.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_BUSINESS_COLUMNS, RAW_BUSINESS_SCHEMA
+from salescope.session import checkpoint, output_path
 from salescope.sources.files import write_parquet
-from salescope.sources.paths import delete_own, fingerprint, path_exists, rename
-from salescope.sources.tables import read_raw_sales, spread_scan, table_path
+from salescope.sources.paths import create_mark, entry_names, fingerprint
+from salescope.sources.tables import read_raw_sales, read_table, table_path
 
 log = logging.getLogger(__name__)
 
 
+def _rules_digest() -> str:
+    """Digest of the code that decides what cleaning returns."""
+    code = "".join(inspect.getsource(m) for m in (cleaning, text, money, schemas))
+    return hashlib.sha1(code.encode()).hexdigest()[:12]
+
+
 def default_clean_dir(spark: SparkSession, tables_dir: str) -> str:
     """Output folder of the cleaning job for this raw table, keyed by its files'
-    fingerprint and the library version (so changed rules never reuse old output)."""
+    fingerprint and by the cleaning rules, so changed rules never reuse old output."""
     key = fingerprint(spark, table_path(tables_dir, "rx_sales_raw"))
-    return output_path(spark, "cleaning", f"{key}-v{__version__}")
+    return output_path(spark, "cleaning", f"{key}-{_rules_digest()}")
 
 
 def clean_sales_of(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,60 +51,51 @@ def clean_sales_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     and runs the job first when there is none; all jobs on clean sales thus
     share one deduplication pass and read a year-partitioned table.
     """
-    return _cleaned(spark, tables_dir, "clean_sales").select(*CLEAN_COLUMNS)
+    recorded = _recorded(spark, tables_dir, "clean_sales", CLEAN_SCHEMA)
+    clean = clean_raw_sales(spark, tables_dir) if recorded is None else recorded
+    return clean.select(*CLEAN_COLUMNS)
 
 
 def quarantine_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quarantine the cleaning job wrote for the folder's raw extract (run first
     when there is none): deduplicated inactive lines in the 18 business columns."""
-    return _cleaned(spark, tables_dir, "quarantine").select(*RAW_BUSINESS_COLUMNS)
-
-
-def _cleaned(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    target = default_clean_dir(spark, tables_dir)
-    if not path_exists(spark, posixpath.join(target, "_COMPLETE")):
-        staging = f"{target}-staging-{uuid.uuid4().hex[:12]}"
-        clean_raw_sales(spark, tables_dir, staging)
-        if not rename(spark, staging, target):
-            delete_own(spark, staging)
-    return spark.read.parquet(posixpath.join(target, table))
+    clean_sales_of(spark, tables_dir)
+    return _recorded(spark, tables_dir, "quarantine", RAW_BUSINESS_SCHEMA)
 
 
 def clean_raw_sales(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean the raw extract, write clean, quarantine and audit tables, return the clean table."""
+    """Clean the raw extract, write clean, quarantine and audit tables, return the clean table.
+
+    Every run writes a folder of its own under `out_dir` and marks it as finished at the
+    end. Readers take the newest finished run, so a table in use is never overwritten and a
+    run that fails leaves the last good one in place.
+    """
     out_dir = out_dir or default_clean_dir(spark, tables_dir)
-    raw = spread_scan(read_raw_sales(spark, tables_dir))
+    run = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    run_dir = posixpath.join(out_dir, "runs", run)
     # Deduplicated lines with their copy counts feed all three outputs: one shuffle.
-    lines = (cleaning.business_lines(raw).groupBy(*RAW_BUSINESS_COLUMNS)
-             .agg(F.count(F.lit(1)).alias("__copies"))
-             .persist(StorageLevel.MEMORY_AND_DISK))
-    try:
-        deduped = lines.drop("__copies")
-        clean = cleaning.type_clean_rows(cleaning.keep_active(deduped))
-        clean_path = posixpath.join(out_dir, "clean_sales")
-        write_parquet(clean, clean_path, partition_by=["year"])
-        write_parquet(cleaning.quarantine_inactive(deduped), posixpath.join(out_dir, "quarantine"))
-        audit = _audit_of_lines(lines)
-        write_parquet(audit.coalesce(1), posixpath.join(out_dir, "cleaning_audit"))
-        counts = spark.read.parquet(posixpath.join(out_dir, "cleaning_audit")).first()
-        log.info("cleaning audit: %s", counts.asDict() if counts else None)
-        spark.createDataFrame([(1,)], "done int").write.mode("overwrite") \
-            .parquet(posixpath.join(out_dir, "_COMPLETE"))
-    finally:
-        lines.unpersist()
-    return spark.read.parquet(clean_path).select(*CLEAN_COLUMNS)
-
-
-def _audit_of_lines(lines: DataFrame) -> DataFrame:
-    return cleaning.audit_of_counted_lines(lines)
-
-
-def _recorded(spark: SparkSession, tables_dir: str, table: str) -> DataFrame | None:
-    """A table the cleaning job already wrote for exactly these raw files, if any."""
+    lines = checkpoint(cleaning.business_lines(read_raw_sales(spark, tables_dir))
+                       .groupBy(*RAW_BUSINESS_COLUMNS).agg(F.count(F.lit(1)).alias("__copies")))
+    deduped = lines.drop("__copies")
+    clean = cleaning.type_clean_rows(cleaning.keep_active(deduped))
+    write_parquet(clean, posixpath.join(run_dir, "clean_sales"), partition_by=["year"])
+    write_parquet(cleaning.quarantine_inactive(deduped), posixpath.join(run_dir, "quarantine"))
+    audit = cleaning.audit_of_counted_lines(lines)
+    write_parquet(audit.coalesce(1), posixpath.join(run_dir, "cleaning_audit"))
+    create_mark(spark, posixpath.join(out_dir, "finished", run))
+    counts = spark.read.parquet(posixpath.join(run_dir, "cleaning_audit")).first()
+    log.info("cleaning audit: %s", counts.asDict() if counts else None)
+    return spark.read.schema(CLEAN_SCHEMA).parquet(posixpath.join(run_dir, "clean_sales")).select(*CLEAN_COLUMNS)
+
+
+def _recorded(spark: SparkSession, tables_dir: str, table: str, schema: StructType | None = None) -> DataFrame | None:
+    """A table of the newest finished cleaning run for exactly these raw files, if any."""
     target = default_clean_dir(spark, tables_dir)
-    if path_exists(spark, posixpath.join(target, "_COMPLETE")):
-        return spark.read.parquet(posixpath.join(target, table))
-    return None
+    finished = entry_names(spark, posixpath.join(target, "finished"))
+    if not finished:
+        return None
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(posixpath.join(target, "runs", finished[-1], table))
 
 
 def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,21 +106,21 @@ def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     recorded = _recorded(spark, tables_dir, "cleaning_audit")
     if recorded is not None:
         return recorded
-    return cleaning.cleaning_audit(spread_scan(read_raw_sales(spark, tables_dir)))
+    return cleaning.cleaning_audit(read_raw_sales(spark, tables_dir))
 
 
 def quarantine_inactive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deduplicated inactive lines: the recorded quarantine, else computed from the raw table."""
-    recorded = _recorded(spark, tables_dir, "quarantine")
+    recorded = _recorded(spark, tables_dir, "quarantine", RAW_BUSINESS_SCHEMA)
     if recorded is not None:
         return recorded.select(*RAW_BUSINESS_COLUMNS)
-    raw = spread_scan(read_raw_sales(spark, tables_dir))
+    raw = read_raw_sales(spark, tables_dir)
     return cleaning.quarantine_inactive(cleaning.drop_exact_duplicates(cleaning.business_lines(raw)))
 
 
 def raw_table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of the raw extract and, per stored column, its position, type and present values."""
-    return quality.table_profile(read_raw_sales(spark, tables_dir))
+    return quality.table_profile(read_table(spark, tables_dir, "rx_sales_raw"))
 
 
 def clean_null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,7 +130,7 @@ def clean_null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def raw_duplicate_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Surplus copies in the raw extract by whole row, by business columns, and after trimming."""
-    return quality.duplicate_profile(spread_scan(read_raw_sales(spark, tables_dir)))
+    return quality.duplicate_profile(read_raw_sales(spark, tables_dir))
 
 
 def nonpositive_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -44,16 +44,13 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()[:16]
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    """Atomic rename on the same file system; False when `dst` already exists."""
-    fs, s = _fs_path(spark, src)
-    _, d = _fs_path(spark, dst)
-    if fs.exists(d):
-        return False
-    return bool(fs.rename(s, d))
+def entry_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder, sorted; none if it does not exist."""
+    fs, p = _fs_path(spark, path)
+    return sorted(st.getPath().getName() for st in fs.listStatus(p)) if fs.exists(p) else []
 
 
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this process created in the same run (never an input path)."""
+def create_mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file, which appears at once or not at all."""
     fs, p = _fs_path(spark, path)
-    fs.delete(p, True)
+    fs.create(p, False).close()

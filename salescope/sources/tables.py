@@ -33,18 +33,6 @@ def read_raw_sales(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMA).parquet(table_path(folder, "rx_sales_raw"))
 
 
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Round-robin a scan split into fewer tasks than the cluster has cores.
-
-    A large table already arrives in many splits and is returned unchanged; a
-    table stored as one unsplittable file would otherwise run its per-row work
-    in a single task.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def read_forecast_log(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(FORECAST_LOG_SCHEMA).parquet(table_path(folder, "forecast_log"))
 

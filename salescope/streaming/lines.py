@@ -129,7 +129,7 @@ class NewLines:
 
     def record(self) -> None:
         """Store the new lines as this batch's part of the log."""
-        write_batch(self.lines, self.log.path, self.batch_id, outer_partitions=(PERIOD,))
+        write_batch(self.lines, self.log.path, self.batch_id, inner_partitions=(PERIOD,))
 
     def release(self) -> None:
         for df in [self.lines, *self.held]:

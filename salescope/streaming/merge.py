@@ -7,7 +7,8 @@ adds one fact row. All tables are stored as `merge_batch=N` partitions, and
 the list of merged landing files is written last as the batch's commit mark.
 State is always read from committed batches other than the current one, so a
 batch replayed after a failure recomputes and replaces exactly its own
-partitions, and a file merged before is skipped by name.
+partitions. A landing file may arrive in parts and in several batches: only the
+comparison with lines merged before decides what is new.
 
 Per-batch work follows the batch, not the history: seen lines are kept by sale
 month and only the batch's months are read, and new ids start from small
@@ -32,7 +33,6 @@ from salescope.operators.cleaning import business_lines, is_active, type_clean_r
 from salescope.operators.star import DIMENSION_SPECS
 from salescope.schemas import CLEAN_SCHEMA, DIMENSIONS, STAR_SCHEMAS
 from salescope.sources.paths import path_exists
-from salescope.sources.tables import spread_scan
 from salescope.streaming.ingest import raw_stream
 from salescope.streaming.lines import PERIOD, SEEN_SCHEMA, batch_periods, in_periods, unseen_lines, with_line_keys
 from salescope.streaming.sinks import read_batches, write_batch
@@ -95,10 +95,8 @@ class StarMerger:
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Upsert one batch of landed rows; `batch_id` must be the same when the batch is redone."""
         spark = self.spark
-        done_files = self.committed(batch_id).select("source_file")
-        fresh = spread_scan(batch).join(done_files, "source_file", "left_anti")
-        files = fresh.select("source_file").distinct()
-        candidates = with_line_keys(business_lines(fresh).distinct()).persist()
+        files = batch.select("source_file").distinct()
+        candidates = with_line_keys(business_lines(batch).distinct()).persist()
         # Equal lines share their sale year and month, so only those months of the
         # history are read.
         seen = (self.seen_lines(batch_id, batch_periods(candidates))
@@ -125,7 +123,7 @@ class StarMerger:
                         self.path("fact_sales"), batch_id, MERGE_COL)
             self._write_marks(batch_id)
             write_batch(new_lines, self.path("seen_lines"), batch_id, MERGE_COL,
-                        outer_partitions=(PERIOD,))
+                        inner_partitions=(PERIOD,))
             write_batch(files, self.path("merged_files"), batch_id, MERGE_COL)
             clean.unpersist()
         finally:

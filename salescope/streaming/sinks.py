@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,18 +15,16 @@ BATCH_COL = "batch_id"
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, batch_col: str = BATCH_COL,
-                outer_partitions: Sequence[str] = ()) -> None:
-    """Replace the `batch_col=batch_id` partitions of the table at `path` with `df`.
+                inner_partitions: Sequence[str] = ()) -> None:
+    """Replace the whole `batch_col=batch_id` folder of the table at `path` with `df`.
 
-    `outer_partitions` adds partition columns above the batch (for example the
-    sale month), so readers can prune by them; a replayed batch rewrites the
-    same partitions.
+    A replayed batch leaves nothing of its first try, even if it now has no rows.
+    `inner_partitions` adds partition columns inside the batch (for example the
+    sale month), so readers can prune by them.
     """
-    out = df.withColumn(batch_col, F.lit(batch_id).cast("long"))
-    if outer_partitions:
-        out = out.sortWithinPartitions(*outer_partitions)
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*outer_partitions, batch_col).parquet(path))
+    out = df.sortWithinPartitions(*inner_partitions) if inner_partitions else df
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(*inner_partitions).parquet(posixpath.join(path, f"{batch_col}={batch_id}")))
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType,

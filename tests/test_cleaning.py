@@ -1,3 +1,5 @@
+import os
+
 import pandas as pd
 import pytest
 
@@ -64,9 +66,10 @@ def test_clean_job_writes_tables(spark, scratch_dir):
     first = jobs.clean_raw_sales(spark, root, out_dir=scratch_dir).count()
     out = jobs.clean_raw_sales(spark, root, out_dir=scratch_dir)
     assert first == out.count() == jobs.clean_sales_of(spark, root).count()
-    q = spark.read.parquet(f"{scratch_dir}/quarantine")
+    run = sorted(os.listdir(f"{scratch_dir}/runs"))[-1]
+    q = spark.read.parquet(f"{scratch_dir}/runs/{run}/quarantine")
     assert q.count() == jobs.quarantine_inactive(spark, root).count()
-    audit = spark.read.parquet(f"{scratch_dir}/cleaning_audit").first()
+    audit = spark.read.parquet(f"{scratch_dir}/runs/{run}/cleaning_audit").first()
     assert audit.clean_rows == out.count()
 
 
@@ -84,3 +87,23 @@ def test_arrival_lag_profile_matches_sql(spark, folder):
     assert_same_rows(out, duckdb_over(root), jobs.ARRIVAL_LAG_PROFILE_SQL)
     total = sum(r.lines for r in out.collect())
     assert total == spark.read.parquet(f"{root}/rx_sales_raw.parquet").count()
+
+
+def test_a_held_table_survives_another_run_and_a_failed_one(spark, scratch_dir, monkeypatch):
+    root = sf_dir("sf0.01")
+    held = jobs.clean_raw_sales(spark, root)
+    n = held.count()
+    jobs.clean_raw_sales(spark, root)
+    assert held.count() == n
+    monkeypatch.setattr(jobs, "create_mark", lambda *_: (_ for _ in ()).throw(OSError("stopped")))
+    with pytest.raises(OSError):
+        jobs.clean_raw_sales(spark, root)
+    assert jobs.clean_sales_of(spark, root).count() == n
+
+
+def test_an_extract_without_active_rows_gives_an_empty_clean_table(spark, scratch_dir):
+    raw = spark.read.parquet(f"{sf_dir('sf0.01')}/rx_sales_raw.parquet").where("quantity < 0")
+    raw.write.parquet(f"{scratch_dir}/rx_sales_raw.parquet")
+    assert jobs.clean_sales_of(spark, scratch_dir).count() == 0
+    assert jobs.dataset_summary(spark, scratch_dir).count() == 1
+    assert jobs.quarantine_of(spark, scratch_dir).count() > 0

@@ -17,12 +17,11 @@ def _made_up_rows(n=5000, seed=3):
     return rows
 
 
-@pytest.mark.parametrize("small_rows", [0, 1_000_000], ids=["parallel", "one_task"])
-def test_rank_matches_sql_rank(spark, small_rows):
+def test_rank_matches_sql_rank(spark):
     rows = _made_up_rows()
     df = spark.createDataFrame(rows, "id long, g string, v double").repartition(7)
-    overall = rank_desc(df, "v", "overall", small_rows=small_rows)
-    got = rank_desc(overall, "v", "in_group", partition_by=["g"], small_rows=small_rows).toPandas()
+    overall = rank_desc(df, "v", "overall")
+    got = rank_desc(overall, "v", "in_group", partition_by=["g"]).toPandas()
     pdf = pd.DataFrame(rows, columns=["id", "g", "v"])
     pdf["overall"] = pdf["v"].rank(method="min", ascending=False)
     pdf["in_group"] = pdf.groupby(pdf["g"].fillna("<null>"))["v"].rank(method="min", ascending=False)
@@ -33,10 +32,9 @@ def test_rank_matches_sql_rank(spark, small_rows):
         assert ((a.isna() & b.isna()) | (a == b)).all(), col
 
 
-@pytest.mark.parametrize("small_rows", [0, 100])
-def test_rank_ascending(spark, small_rows):
+def test_rank_ascending(spark):
     df = spark.createDataFrame([(1, 3.0), (2, 1.0), (3, 1.0), (4, None), (5, 2.0)], "id long, v double")
-    got = {r.id: r.r for r in rank_desc(df, "v", "r", descending=False, small_rows=small_rows).collect()}
+    got = {r.id: r.r for r in rank_desc(df, "v", "r", descending=False).collect()}
     assert got == {2: 1, 3: 1, 5: 3, 1: 4, 4: None}
 
 

@@ -188,3 +188,28 @@ def test_line_log_keeps_empty_and_null_months_apart(spark, scratch_dir):
     assert first_seen([blank], 0) == [(False, "")]
     assert first_seen([blank, missing], 1) == [(True, None)]
     assert first_seen([blank, missing], 2) == []
+
+
+def test_a_landing_file_split_over_two_batches_is_merged_whole(spark, scratch_dir):
+    merger = StarMerger(spark, os.path.join(scratch_dir, "star"))
+    merger.merge_batch(spark.createDataFrame([_made_up_line("Nord", "Apo")], RAW_SCHEMA), 1)
+    merger.merge_batch(spark.createDataFrame([_made_up_line("Sud", "Apo")], RAW_SCHEMA), 2)
+    assert merger.fact().count() == 2
+
+
+def test_a_redone_batch_that_has_nothing_new_leaves_no_rows_behind(spark, scratch_dir, monkeypatch):
+    merger = StarMerger(spark, os.path.join(scratch_dir, "star"))
+    lines = spark.createDataFrame([_made_up_line("Nord", "Apo")], RAW_SCHEMA)
+
+    def stop(*_):
+        raise OSError("stopped")
+
+    # The first try of batch 1 writes its members and facts but stops before its commit mark.
+    with monkeypatch.context() as m:
+        m.setattr(StarMerger, "_write_marks", stop)
+        with pytest.raises(OSError):
+            merger.merge_batch(lines, 1)
+    merger.merge_batch(lines, 2)  # another feed commits the same line meanwhile
+    merger.merge_batch(lines, 1)
+    counts = {r.tbl: r.row_count for r in merger.row_counts().collect()}
+    assert counts["fact_sales"] == counts["dim_distributor"] == counts["dim_customer"] == 1
