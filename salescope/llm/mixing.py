@@ -29,8 +29,6 @@ SHARD_WORDS = 4_000_000
 #: Documents of a block: the square root of a source's number, within these bounds.
 BLOCK_DOCUMENTS = (64, 4096)
 
-_ALL = Window.partitionBy()
-
 
 def _hash(seed: int, *columns: str | Column) -> Column:
     return F.xxhash64(F.lit(seed), *[F.col(c) if isinstance(c, str) else c for c in columns])
@@ -50,7 +48,7 @@ def source_targets(sources: DataFrame, weights: Sequence[float] = WEIGHTS,
     is shared by the others. In order of the level at which they reach their limit, the
     first source that stays below it fixes the level for all that follow.
     """
-    order = Window.orderBy((F.col("key") == "").asc(), "key")
+    order, every = Window.orderBy((F.col("key") == "").asc(), "key"), Window.partitionBy()
     turn = (F.row_number().over(order) - 1) % len(weights)
     weighted = sources.withColumn("weight", F.array(*[F.lit(float(w)) for w in weights])[turn])
     limit = F.col("source_size") * max_repeats
@@ -58,9 +56,9 @@ def source_targets(sources: DataFrame, weights: Sequence[float] = WEIGHTS,
     before = F.coalesce(F.sum(limit).over(by_limit.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     following = F.sum("weight").over(by_limit.rowsBetween(0, Window.unboundedFollowing))
     levels = weighted.withColumns({
-        "level": (F.sum("source_size").over(_ALL) - before) / following, "place": F.row_number().over(by_limit)})
+        "level": (F.sum("source_size").over(every) - before) / following, "place": F.row_number().over(by_limit)})
     open_levels = F.when(F.col("level") <= limit / F.col("weight"), F.struct("place", "level"))
-    level = F.min(open_levels).over(_ALL)["level"]
+    level = F.min(open_levels).over(every)["level"]
     return levels.withColumn("shared", level).withColumn(
         "target", F.least(limit.cast("double"), F.col("shared") * F.col("weight"))).drop(
         "level", "place", "shared", "weight")
