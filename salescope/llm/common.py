@@ -56,7 +56,11 @@ def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Record
 
 
 def in_parts(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
-    """The same rows in smaller batches, so that what a step makes of one stays small."""
+    """The same rows in smaller batches, so that what a step makes of one stays small.
+
+    A Python worker outlives its task, so at the end it gives back what Arrow still holds.
+    """
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+    pa.default_memory_pool().release_unused()

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from salescope.llm.common import numbered, stored, text_bytes
+from salescope.llm.common import in_parts, numbered, stored, text_bytes
 
 BLOCK_BYTES = 8192
 
@@ -56,7 +56,7 @@ def _emit(batch: int, symbols: dict[bytes, int], texts: list[tuple], id_field: p
 def _cut(block_bytes: int, id_field: pa.Field):
     """Texts into slots of their batch's distinct blocks; an empty text has one empty block."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for first, batch in numbered(batches):
+        for first, batch in numbered(in_parts(batches, 2000)):
             symbols: dict[bytes, int] = {}
             texts = []
             for i, text in enumerate(text_bytes(batch.column(1))):

@@ -14,7 +14,7 @@ from salescope.llm.exact import exact_duplicates
 from salescope.llm.language import held_out, identify_languages, learn_languages
 from salescope.llm.licenses import find_licenses
 from salescope.llm.mixing import mixture
-from salescope.llm.packing import pack_documents, piece_digests
+from salescope.llm.packing import pack_documents
 from salescope.llm.private_data import KINDS, find_private_data, written
 from salescope.llm.quality import judge_texts
 from salescope.llm.simhash import near_duplicates
@@ -61,7 +61,8 @@ def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into as few sequences of 2,048 tokens as possible."""
-    return piece_digests(pack_documents(documents(spark, tables_dir), tokenizer_path("byte_bpe_50k.json"))).select(
+    return pack_documents(
+        documents(spark, tables_dir), tokenizer_path("byte_bpe_50k.json"), with_tokens=False).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 

@@ -174,28 +174,31 @@ def _pieces(definition: str, end_id: int, capacity: int):
     return run
 
 
-def _place(runs: list[Run]):
+def _place(runs: list[Run], with_tokens: bool):
     """Look up each piece's sequence and offset by its length and its number among equals."""
     table = np.array(sorted(runs), np.int64).reshape(-1, 5)
     span = 1 + (int((table[:, 1] + table[:, 2]).max()) if len(table) else 0)
     firsts = table[:, 0] * span + table[:, 1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             length, number = (batch.column(c).to_numpy() for c in ("length", "number"))
             own = table[np.searchsorted(firsts, length * span + number, side="right") - 1]
-            yield (batch.append_column("sequence_id", pa.array(own[:, 3] + number - own[:, 1]))
+            sums = pa.array(id_checksums(batch.column("tokens")), pa.int64())
+            yield ((batch if with_tokens else batch.drop_columns(["tokens"])).append_column("ids_crc32", sums)
+                   .append_column("sequence_id", pa.array(own[:, 3] + number - own[:, 1]))
                    .append_column("offset", pa.array(own[:, 4])))
     return run
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 0, capacity: int = CAPACITY,
-                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per piece: id_col, piece, start, length, tokens, sequence_id, offset.
+                   id_col: str = "doc_id", text_col: str = "text", with_tokens: bool = True) -> DataFrame:
+    """One row per piece: id_col, piece, start, length, tokens, ids_crc32, sequence_id, offset.
 
     Every whole text is encoded and ends with `end_id`. Documents above `capacity` tokens are
     cut into full pieces, of which only the first may be shorter. Pieces lie in their
-    sequence without gaps. A null text counts as empty and still has its end token. No rows
+    sequence without gaps. ids_crc32 is the CRC-32 of a piece's ids as stored; without
+    `with_tokens` the ids themselves are left out. A null text counts as empty and still has its end token. No rows
     give no rows.
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -213,17 +216,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 0, capaci
     numbered = pieces.join(before.drop("n"), ["length", "part"]).select(
         "id", "piece", "start", "length", (F.col("number") + F.col("before")).alias("number"), "tokens")
     return numbered.mapInArrow(
-        _place(plan_packing(counts, capacity)),
-        f"{columns}, number long, tokens array<int>, sequence_id long, offset long"
+        _place(plan_packing(counts, capacity), with_tokens),
+        f"{columns}, number long, {'tokens array<int>, ' if with_tokens else ''}ids_crc32 long, "
+        "sequence_id long, offset long"
     ).drop("number").withColumnRenamed("id", id_col)
-
-
-def piece_digests(pieces: DataFrame) -> DataFrame:
-    """The pieces with `ids_crc32`, the CRC-32 of their ids, in place of the ids."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums = pa.array(id_checksums(batch.column("tokens")), pa.int64())
-            yield batch.drop_columns(["tokens"]).append_column("ids_crc32", sums)
-
-    kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema if f.name != "tokens"]
-    return pieces.mapInArrow(run, ", ".join([*kept, "ids_crc32 long"]))

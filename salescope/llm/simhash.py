@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from salescope.llm.common import stored, text_bytes
+from salescope.llm.common import in_parts, stored, text_bytes
 from salescope.llm.components import connected_components
 
 HASH_SEED = 42
@@ -50,7 +50,7 @@ def fingerprint(text: bytes | None, shingle_words: int = 3) -> int:
 
 def _fingerprints(shingle_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             prints = np.array([fingerprint(t, shingle_words) for t in text_bytes(batch.column(1))], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], ["id", "print"])
     return run

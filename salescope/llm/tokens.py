@@ -19,7 +19,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 #: A Python worker remembers so many words; beyond it, only those that are met again stay.
-MEMORY_WORDS = 250_000
+MEMORY_WORDS = 120_000
 _BETWEEN_SPACES = re.compile(r" \s(?<=\s \s)")
 _IDS = np.dtype("<u4")
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core already
