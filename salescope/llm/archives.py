@@ -1,8 +1,10 @@
 """Web archives: WARC files written by Spark, and the index of what they hold.
 
-Spark's text writer makes the archives, so they can lie in any store that Spark reaches: a
-row is a record, and the line separator is the blank lines that end one. Pages with equal
-content are stored once and otherwise as revisits.
+Archives are gzip files in which every record is compressed on its own, so that it can be
+read by its offset and length alone. Spark's text writer makes them, so they can lie in any
+store that Spark reaches: a row is a compressed record, and the line separator is the blank
+lines that end one, compressed as well. Pages with equal content are stored once and
+otherwise as revisits.
 
 The index lists captures by address and time over all archives. Every archive, read back,
 gives a run of captures sorted on its own. Ranges of the key are then dealt to tasks, and each
@@ -11,7 +13,9 @@ merges its part of all runs with a loser tree, so that the parts follow each oth
 
 from __future__ import annotations
 
+import gzip
 import hashlib
+import zlib
 from collections.abc import Callable, Iterator
 from urllib.parse import urlsplit
 
@@ -19,14 +23,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.llm.common import stored
+from salescope.llm.common import in_parts, stored, text_bytes
 
 #: Smaller payloads are always stored in full.
 MIN_REVISIT_BYTES = 1000
 #: Bounds an archive's size, since a task reads one as a whole.
 RECORDS_PER_FILE = 4000
 
-_END = "\r\n\r\n"
+_END = b"\r\n\r\n"
+_PACKED_END = gzip.compress(_END, mtime=0)
+_LEVEL = 3
+#: Compressed bytes handed to the decompressor at once.
+_READ_BYTES = 16384
 _INDEX = pa.schema([
     ("url_key", pa.string()), ("captured_at", pa.string()), ("record", pa.string()),
     ("record_type", pa.string()), ("refers_to", pa.string()), ("payload_bytes", pa.int64()),
@@ -49,6 +57,12 @@ def find_revisits(pages: DataFrame, id_col: str, payload_col: str) -> DataFrame:
     return digests.join(largest, "digest").where("id != refers_to").select("id", "refers_to").distinct()
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in in_parts(batches):
+        records = [gzip.compress(record, _LEVEL, mtime=0) for record in text_bytes(batch.column(0))]
+        yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], ["value"])
+
+
 def write_archives(pages: DataFrame, path: str, captured_at: str, id_col: str = "page_id",
                    url_col: str = "url", payload_col: str = "html") -> None:
     """Write one WARC record for each row of `pages` to a new folder at `path`.
@@ -78,8 +92,10 @@ def write_archives(pages: DataFrame, path: str, captured_at: str, id_col: str =
             "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"))).otherwise(""),
         F.lit("Content-Type: application/http; msgtype=response\r\n"),
         line("Content-Length", F.octet_length("block").cast("string")), F.lit("\r\n"), F.col("block"))
-    (marked.withColumn("block", block).select(record.alias("value"))
-     .write.option("lineSep", _END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
+    packed = marked.withColumn("block", block).select(record.alias("value")).mapInArrow(_packed, "value binary")
+    # Latin-1 has a character for every byte, so the separator is written as it is.
+    (packed.select(F.col("value").cast("string")).write.option("maxRecordsPerFile", RECORDS_PER_FILE)
+     .option("encoding", "ISO-8859-1").option("lineSep", _PACKED_END.decode("latin-1")).text(path))
 
 
 def url_key(url: str | None) -> str:
@@ -97,26 +113,38 @@ def _fields(head: bytes) -> dict[str, str]:
     return {name.lower(): value.strip() for name, _, value in lines}
 
 
+def _unpack(data: memoryview, at: int) -> tuple[bytes, int]:
+    """What the compressed member at a place holds, and where the next one begins."""
+    unpack, parts = zlib.decompressobj(wbits=31), []
+    while not unpack.eof:
+        if at >= len(data):
+            raise ValueError("the archive ends within a record")
+        some = data[at:at + _READ_BYTES]
+        parts.append(unpack.decompress(some))
+        at += len(some)
+    return b"".join(parts), at - len(unpack.unused_data)
+
+
 def read_records(data: bytes, file: str) -> Iterator[tuple]:
     """The captures of one archive, in its order; a payload that fails its digest is an error."""
-    end, at = _END.encode(), 0
+    at, view = 0, memoryview(data)
     while at < len(data):
-        head_end = data.index(end, at)
-        fields = _fields(data[at:head_end])
-        start = head_end + 4
-        stop = start + int(fields["content-length"])
-        http_end = data.index(end, start, stop)
-        size = int(_fields(data[start:http_end])["content-length"])
+        record, record_end = _unpack(view, at)
+        head_end = record.index(_END)
+        fields = _fields(record[:head_end])
+        http_end = record.index(_END, head_end + 4)
+        size = int(_fields(record[head_end + 4:http_end])["content-length"])
         digest = fields["warc-payload-digest"].removeprefix("sha1:")
         if fields["warc-type"] == "response":
-            payload = data[http_end + 4:stop]
+            payload = record[http_end + 4:]
             if len(payload) != size or hashlib.sha1(payload).hexdigest() != digest:
                 raise ValueError(f"damaged record at {at} of {file}")
         name = [fields.get(k, "").removeprefix("<urn:page:").removesuffix(">") or None
                 for k in ("warc-record-id", "warc-refers-to")]
+        after = record_end + len(_PACKED_END)
         yield (url_key(fields.get("warc-target-uri")), fields["warc-date"], name[0], fields["warc-type"], name[1],
-               size, digest, file, at, stop + 4 - at)
-        at = stop + 4
+               size, digest, file, at, after - at)
+        at = after
 
 
 def _order(row: tuple) -> tuple:
