@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope.llm.common import in_parts, stored
-from salescope.llm.tokens import id_checksums, id_lists, tokenizer_definition, word_tokenizer
+from salescope.llm.tokens import id_checksums, tokenizer_definition, word_tokenizer
 
 CAPACITY = 2048
 GROUPS = 256
@@ -153,24 +153,22 @@ def plan_packing(counts: dict[int, int], capacity: int = CAPACITY, groups: int =
 def _pieces(definition: str, end_id: int, capacity: int):
     """Tokenize and cut; number the pieces of each length within the task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = word_tokenizer(definition).encode, np.array([end_id], "<u4").tobytes()
+        encode = word_tokenizer(definition).encode
         part, numbers = TaskContext.get().partitionId(), defaultdict(int)
         for batch in in_parts(batches):
-            rows, pieces = [], []
-            for i, ids in enumerate(encode([t or "" for t in batch.column(1).to_pylist()])):
-                data = ids + end
-                total = len(data) // 4
+            ids, rows = encode([t or "" for t in batch.column(1).to_pylist()], end_id), []
+            for i, total in enumerate(np.diff(ids.offsets.to_numpy()).tolist()):
                 # Pieces are full but for the first, which has what is left over.
                 cuts = [0, *range(total % capacity or capacity, total + 1, capacity)]
                 for k, (s, e) in enumerate(zip(cuts[:-1], cuts[1:])):
                     rows.append((i, k, s, e - s, numbers[e - s]))
                     numbers[e - s] += 1
-                    pieces.append(data[4 * s:4 * e])
             index, piece, start, length, number = np.array(rows, np.int64).reshape(-1, 5).T
+            pieces = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(length)], pa.int32()), ids.values)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(index)), pa.array(piece.astype(np.int32)), pa.array(start),
                  pa.array(length), pa.array(np.full(len(rows), part), pa.int32()), pa.array(number),
-                 id_lists(pieces)], ["id", "piece", "start", "length", "part", "number", "tokens"])
+                 pieces], ["id", "piece", "start", "length", "part", "number", "tokens"])
     return run
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope.llm.common import in_parts
-from salescope.llm.tokens import id_checksums, id_lists, tokenizer_definition, word_tokenizer
+from salescope.llm.tokens import id_checksums, tokenizer_definition, word_tokenizer
 
 #: Version 2 pages encode integers as deltas where a dictionary does not pay.
 FILE_OPTIONS = {
@@ -34,10 +34,10 @@ FILE_OPTIONS = {
 
 def _encode(definition: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = word_tokenizer(definition).encode, np.array([end_id], "<u4").tobytes()
+        encode = word_tokenizer(definition).encode
         part, start = TaskContext.get().partitionId(), 0
         for batch in in_parts(batches):
-            ids = id_lists(ids + end for ids in encode([t or "" for t in batch.column(1).to_pylist()]))
+            ids = encode([t or "" for t in batch.column(1).to_pylist()], end_id)
             lengths = np.diff(ids.offsets.to_numpy()).astype(np.int64)
             ends = start + np.cumsum(lengths)
             yield pa.RecordBatch.from_arrays(

@@ -11,79 +11,81 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections.abc import Iterable
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: A Python worker remembers so many words; beyond it, only those that are met again stay.
-MEMORY_WORDS = 120_000
+#: A Python worker remembers about twice as many words: those it met last.
+MEMORY_WORDS = 250_000
+#: Parts words from each other when many are encoded at once; texts that hold it are encoded whole.
+_PART = "\x01"
 _BETWEEN_SPACES = re.compile(r" \s(?<=\s \s)")
 _IDS = np.dtype("<u4")
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core already
 
 
 class WordTokenizer:
-    """Encodes texts as little-endian 32-bit ids, word by word."""
+    """Encodes texts as lists of ids, each distinct word once."""
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        added = self.tokenizer.get_added_tokens_decoder()
-        #: A special token between words keeps their ids apart when many are encoded at once.
-        self.mark_id, mark = max(added.items())
-        self.mark, self.added = mark.content, [t.content for t in added.values()]
+        self.apart = [_PART, *(t.content for t in self.tokenizer.get_added_tokens_decoder().values())]
+        self.part_ids = self.tokenizer.encode(f" {_PART}", add_special_tokens=False).ids
         self.words: dict[str, bytes] = {}  # as encoded after a space
         self.older: dict[str, bytes] = {}
-        self.firsts: dict[str, bytes] = {}  # as encoded at the start of a text
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, _IDS).tobytes()
 
-    def _learn(self, words: set[str], needed: set[str]) -> None:
-        """Remember new words as they are encoded after a space, and keep all that are needed."""
+    def _learn(self, words: list[str]) -> Iterator[bytes]:
+        """Ids of each word as it is encoded after a space."""
+        joined = [" " + f" {_PART} ".join(words[k:k + 128]) + f" {_PART}" for k in range(0, len(words), 128)]
+        for found in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False):
+            ids = np.array(found.ids, _IDS)
+            cuts = np.flatnonzero(ids == self.part_ids[-1]) + 1
+            data, starts = ids.tobytes(), np.r_[0, cuts[:-1]] * 4
+            ends = (cuts - len(self.part_ids)) * 4
+            yield from (data[s:e] for s, e in zip(starts.tolist(), ends.tolist()))
+
+    def _ids_after_space(self, words: list[str]) -> list[bytes]:
+        older = self.older.get
+        found = [older(w) if ids is None else ids for w, ids in zip(words, map(self.words.get, words))]
+        new = [i for i, ids in enumerate(found) if ids is None]
+        # A word with the sign that parts words comes from a text that is encoded whole.
+        for i, ids in zip(new, self._learn([words[i] for i in new])):
+            found[i] = ids
         if len(self.words) > MEMORY_WORDS:
             self.words, self.older = {}, self.words
-            self.firsts.clear()
-            words = needed
-        for w in words & self.older.keys():
-            self.words[w] = self.older[w]
-        # Letters never share a token with the stop or comma after them.
-        stopped = {w for w in words if w[-1:] in (".", ",") and w[:-1].isalpha()}
-        new = [w for w in (words - stopped) | {w[:-1] for w in stopped} if w not in self.words]
-        some = [new[k:k + 128] for k in range(0, len(new), 128)]
-        joined = [" " + f"{self.mark} ".join(s) for s in some]
-        for group, found in zip(some, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
-            ids = np.array(found.ids, _IDS)
-            cuts = np.flatnonzero(ids == self.mark_id)
-            starts, ends = np.r_[0, cuts + 1] * 4, np.r_[cuts, len(ids)] * 4
-            data = ids.tobytes()
-            self.words.update((w, data[s:e]) for w, s, e in zip(group, starts.tolist(), ends.tolist()))
-        stops = {stop: self._whole(stop) for stop in (".", ",")}
-        self.words.update((w, self.words[w[:-1]] + stops[w[-1]]) for w in stopped)
+        self.words.update(zip(words, found))
+        return found
 
     def _separable(self, text: str) -> bool:
-        return not (text[-2:].isspace() or _BETWEEN_SPACES.search(text) or any(a in text for a in self.added))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each whole text. Words new to all of them are encoded together."""
-        split = [t.split(" ") if self._separable(t) else None for t in texts]
-        firsts = [words.pop(0) if words else None for words in split]
-        words_here = set()
-        for words in split:
-            words_here.update(words or ())
-        if unseen := words_here.difference(self.words):
-            self._learn(unseen, words_here)
-        known, found = self.words.__getitem__, []
-        for text, first, words in zip(texts, firsts, split):
-            if first is None:
-                found.append(self._whole(text))
-                continue
-            if (start := self.firsts.get(first)) is None:
-                start = self.firsts[first] = self._whole(first)
-            found.append(start + b"".join(map(known, words)))
-        return found
+        return not (text[-2:].isspace() or _BETWEEN_SPACES.search(text) or any(a in text for a in self.apart))
+
+    def encode(self, texts: list[str], end_id: int) -> pa.ListArray:
+        """Ids of each whole text, then `end_id`."""
+        separable = [self._separable(t) for t in texts]
+        split = pc.split_pattern(pa.array([t if s else "" for t, s in zip(texts, separable)], pa.large_string()), " ")
+        starts = split.offsets.to_numpy()
+        coded = split.flatten().dictionary_encode()
+        words, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy().copy()
+        # What no space precedes is encoded as it stands: first words and inseparable texts.
+        opening = [self._whole(t.partition(" ")[0] if s else t) for t, s in zip(texts, separable)]
+        codes[starts[:-1]] = len(words) + np.arange(len(texts))
+        known = [*self._ids_after_space(words), *opening, np.array([end_id], _IDS).tobytes()]
+        codes = np.insert(codes, starts[1:], len(known) - 1)
+
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        taken = sizes[codes]
+        ends = np.cumsum(taken)
+        places = np.repeat((np.cumsum(sizes) - sizes)[codes] - (ends - taken), taken) + np.arange(taken.sum())
+        values = np.frombuffer(b"".join(known), _IDS)[places].view(np.int32)
+        text_ends = ends[starts[1:] + np.arange(len(texts))]
+        return pa.ListArray.from_arrays(pa.array(np.r_[0, text_ends], pa.int32()), pa.array(values))
 
 
 @lru_cache(maxsize=2)
@@ -98,14 +100,6 @@ def tokenizer_definition(path: str) -> str:
         return file.read()
 
 
-def id_lists(encoded: Iterable[bytes]) -> pa.ListArray:
-    """Encoded texts as a column of lists of 32-bit integers."""
-    encoded = list(encoded)
-    ends = np.cumsum([0, *map(len, encoded)]) // 4
-    values = np.frombuffer(b"".join(encoded), _IDS).view(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
-
-
 def id_checksums(lists: pa.ListArray) -> list[int]:
     """CRC-32 of each list's ids as little-endian unsigned 32-bit integers."""
     values = lists.values.to_numpy(zero_copy_only=False).astype(_IDS, copy=False)

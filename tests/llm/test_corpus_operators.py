@@ -1,5 +1,6 @@
 """The corpus operators on small made-up texts, against plain Python versions of what they compute."""
 
+import gzip
 import hashlib
 import os
 import random
@@ -20,6 +21,7 @@ from salescope.llm.private_data import find_private_data, written
 from salescope.llm.quality import judge_texts
 from salescope.llm.simhash import drop_near_duplicates, fingerprint, near_duplicates
 from salescope.llm.token_files import token_digests, write_token_files
+from salescope.llm.tokens import WordTokenizer, tokenizer_definition
 
 SCHEMA = "doc_id long, text string, lang string, source string, id string, row int, key string"
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -132,6 +134,18 @@ def test_shards_share_every_block_fairly(spark):
     assert all(95 < c["a"] <= 125 for c in by_shard.values())
 
 
+@needs_tokenizers
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_tokens_of_odd_spacing(name):
+    rng = random.Random(3)
+    signs = [*"    \n\taBé.,'\x00\x01\x1e\x85\xa0\u3000中😀Σİ", "e\u0301", "'s", "23", "<|endoftext|>", "foo"]
+    texts = ["".join(rng.choices(signs, k=rng.randint(0, 25))) for _ in range(3000)]
+    path = os.path.join(TOKENIZERS, name)
+    words, plain = WordTokenizer(tokenizer_definition(path)), Tokenizer.from_file(path)
+    found = [ids for k in range(0, 3000, 500) for ids in words.encode(texts[k:k + 500], 7).to_pylist()]
+    assert found == [[*plain.encode(t, add_special_tokens=False).ids, 7] for t in texts]
+
+
 @needs_tokenizers
 def test_token_files(spark, docs, none, scratch_dir):
     path = os.path.join(TOKENIZERS, "word_bpe_49k.json")
@@ -223,7 +237,10 @@ def test_archives_round_trip(spark, scratch_dir):
     assert {r.record: r.refers_to for r in found if r.record_type == "revisit"} == {"1": "6", "2": "6"}
     # Every record can be read by its place alone.
     data = {name: open(f"{scratch_dir}/w/{name}", "rb").read() for name in {r.file for r in found}}
-    assert all(data[r.file][r.offset:].startswith(b"WARC/1.1\r\n") for r in found)
+    for r in found:
+        record = gzip.decompress(data[r.file][r.offset:r.offset + r.length])
+        assert record.startswith(b"WARC/1.1\r\n") and record.endswith(b"\r\n\r\n")
+        assert record.count(f"<urn:page:{r.record}>\r\n".encode()) == 1
 
 
 def test_merge_of_any_number_of_runs():
