@@ -28,6 +28,11 @@ _IDS = np.dtype("<u4")
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core already
 
 
+def _slices(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
+    data = ids.tobytes()
+    return (data[s:e] for s, e in zip((starts * 4).tolist(), (ends * 4).tolist()))
+
+
 class WordTokenizer:
     """Encodes texts as lists of ids, each distinct word once."""
 
@@ -35,21 +40,38 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.apart = [_PART, *(t.content for t in self.tokenizer.get_added_tokens_decoder().values())]
         self.part_ids = self.tokenizer.encode(f" {_PART}", add_special_tokens=False).ids
+        #: Tokens that begin with a space, which byte-level tokenizers write so; others drop it.
+        self.spaced = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.spaced[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith("Ġ")]] = True
+        self.keeps_spaces = self.spaced[self.part_ids[0]]
         self.words: dict[str, bytes] = {}  # as encoded after a space
         self.older: dict[str, bytes] = {}
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, _IDS).tobytes()
 
+    def _encode_joined(self, groups: list[list[str]], between: str) -> Iterator[np.ndarray]:
+        joined = ["".join(f" {w}{between}" for w in words) for words in groups]
+        return (np.array(e.ids, _IDS) for e in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False))
+
+    def _parted(self, words: list[str]) -> Iterator[bytes]:
+        """Ids of each word of a group, told apart by a sign between them."""
+        for ids in self._encode_joined([words], f" {_PART}"):
+            ends = np.flatnonzero(ids == self.part_ids[-1]) + 1
+            yield from _slices(ids, np.r_[0, ends[:-1]], ends - len(self.part_ids))
+
     def _learn(self, words: list[str]) -> Iterator[bytes]:
         """Ids of each word as it is encoded after a space."""
-        joined = [" " + f" {_PART} ".join(words[k:k + 128]) + f" {_PART}" for k in range(0, len(words), 128)]
-        for found in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False):
-            ids = np.array(found.ids, _IDS)
-            cuts = np.flatnonzero(ids == self.part_ids[-1]) + 1
-            data, starts = ids.tobytes(), np.r_[0, cuts[:-1]] * 4
-            ends = (cuts - len(self.part_ids)) * 4
-            yield from (data[s:e] for s, e in zip(starts.tolist(), ends.tolist()))
+        groups = [words[k:k + 128] for k in range(0, len(words), 128)]
+        if not self.keeps_spaces:
+            for group in groups:
+                yield from self._parted(group)
+            return
+        for group, ids in zip(groups, self._encode_joined(groups, "")):
+            starts = np.flatnonzero(self.spaced[ids])
+            # Fewer starts than words: a space shares a token with white space of the word before.
+            yield from (_slices(ids, starts, np.r_[starts[1:], len(ids)]) if len(starts) == len(group)
+                        else self._parted(group))
 
     def _ids_after_space(self, words: list[str]) -> list[bytes]:
         older = self.older.get
@@ -72,7 +94,7 @@ class WordTokenizer:
         split = pc.split_pattern(pa.array([t if s else "" for t, s in zip(texts, separable)], pa.large_string()), " ")
         starts = split.offsets.to_numpy()
         coded = split.flatten().dictionary_encode()
-        words, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy().copy()
+        words, codes = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy().copy()
         # What no space precedes is encoded as it stands: first words and inseparable texts.
         opening = [self._whole(t.partition(" ")[0] if s else t) for t, s in zip(texts, separable)]
         codes[starts[:-1]] = len(words) + np.arange(len(texts))
