@@ -3,8 +3,9 @@
 Addresses, numbers and the like that match a fixed format are certain finds and serve as
 seeds. The words before a seed are a lexical pattern. Patterns and the values they introduce
 form a graph, on which two scores are computed in turn: a pattern is as reliable as the
-share of its values that are known to be of one kind, and a value is as likely of that kind
-as the patterns that introduce it are reliable. Reliable patterns then mark values that no
+values known to be of its kind outweigh those that cannot be, and a value is as likely of
+that kind as the patterns that introduce it are reliable. Values that may or may not be of
+the kind do not count, however many there are. Reliable patterns then mark values that no
 fixed format matches, such as a phone number without its country code.
 
 All of it is Spark SQL functions. Texts are read once; what follows works on the finds.
@@ -29,8 +30,11 @@ PATTERNS = {
 #: A word with four or more digits or an at sign: what an identifier of unknown format looks like.
 OTHER = r"(?<![^\x20\x09-\x0D])(?=[^\x20\x09-\x0D@]*+@|(?:[^\x20\x09-\x0D0-9]*+[0-9]){4})[^\x20\x09-\x0D]++"
 
+#: A date written in digits, which has as many of them as a short phone number.
+DATE = (r"^(?:(?:19|20)[0-9]{2}([./-])[01]?[0-9]\1[0-3]?[0-9]|[0-3]?[0-9]([./-])[0-3]?[0-9]\2(?:19|20)[0-9]{2})[,.;]?$")
+
 ROUNDS = 3
-#: A reliable pattern: this share of its values is of one kind, among them so many seeds.
+#: A reliable pattern: this share of its values that speak for or against a kind is of that kind, with so many seeds.
 MIN_SHARE, MIN_SEEDS = 0.9, 3
 #: Characters before a value that may hold the two words of its pattern.
 CONTEXT_CHARS = 60
@@ -87,26 +91,35 @@ def fixed_format_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 def _fits(kind: Column, value: Column) -> Column:
     """Whether a value of unknown format could be of a kind at all."""
     digits = F.length(F.regexp_replace(value, "[^0-9]", ""))
-    plain = value.rlike(r"^[0-9().+/-]+[,.;]?$")
+    plain = value.rlike(r"^[0-9().+/-]+[,.;]?$") & ~value.rlike(DATE)
     return (F.when(kind == "email", value.contains("@"))
             .when(kind == "phone", plain & digits.between(7, 15))
             .when(kind == "card", plain & digits.between(12, 19))
             .otherwise(F.lit(False)))
 
 
+def _speaks_against(kind: str) -> Column:
+    """Whether a value found as `kinds` is known to be of another kind or cannot be of this one."""
+    unknown = F.size(F.array_remove("kinds", "other")) == 0
+    return ~F.array_contains("kinds", kind) & ~(unknown & _fits(F.lit(kind), F.col("value")))
+
+
 def reliable_patterns(finds: DataFrame) -> DataFrame:
     """(context, kind) of patterns that introduce one kind of data almost only.
 
     `finds` has context, value and kind, which is `other` where it is unknown.
     """
     edges = stored(finds.where("context != ''").distinct(), "pattern-edges")
-    totals = edges.groupBy("context").agg(F.countDistinct("value").alias("values"))
+    against = edges.groupBy("context", "value").agg(F.collect_set("kind").alias("kinds")).groupBy("context").agg(
+        F.create_map(*[x for k in KINDS for x in (F.lit(k), F.count_if(_speaks_against(k)))]).alias("against"))
+    against = stored(against, "pattern-counts")
     seeds = edges.where("kind != 'other'").select("value", "kind", F.lit(1.0).alias("score")).distinct()
     known = seeds
     for left in range(ROUNDS, 0, -1):
         scored = edges.select("context", "value").distinct().join(known, "value").groupBy("context", "kind").agg(
             F.sum("score").alias("score"), F.count(F.when(F.col("score") == 1.0, 1)).alias("seeds"))
-        patterns = scored.join(totals, "context").withColumn("share", F.least(F.col("score") / F.col("values"), F.lit(0.999)))
+        share = F.col("score") / (F.col("score") + F.col("against")[F.col("kind")])
+        patterns = scored.join(against, "context").withColumn("share", F.least(share, F.lit(0.999)))
         patterns = stored(patterns.where((F.col("share") >= MIN_SHARE) & (F.col("seeds") >= MIN_SEEDS)), "patterns")
         if left > 1:
             likely = edges.where("kind = 'other'").select("context", "value").join(patterns, "context").where(

@@ -224,6 +224,19 @@ def test_private_data(spark, none):
     assert find_private_data(none).count() == 0
 
 
+def test_private_data_of_unknown_format_outnumbers_seeds(spark):
+    # All numbers are made up for the test.
+    known = [f"please call +1 (555) 010-{1000 + i} now" for i in range(4)]
+    new = [f"please call 555-010-{2000 + i} now" for i in range(30)]
+    # Most numbers after these words cannot be phone numbers, so the one that could is left alone.
+    mixed = [*[f"he wrote +1 (555) 010-{3000 + i}" for i in range(4)], *[f"he wrote {4000 + i}" for i in range(9)],
+             "he wrote 555-010-5000", "please call 2020-01-31"]
+    frame = spark.createDataFrame(list(enumerate(known + new + mixed)), "doc_id long, text string")
+    found = {r[0]: r[1] for r in find_private_data(frame).select("doc_id", written("spans")).collect()}
+    assert {found[4 + i] for i in range(30)} == {"phone:12:24"}
+    assert {found[38 + i] for i in range(11)} == {""}
+
+
 def test_archives_round_trip(spark, scratch_dir):
     same = "<p>ü</p>\r\n\r\nWARC/1.1\r\n" * 100
     pages = [(1, "http://b.example/x y", same), (2, "http://a.example/", same), (3, None, None), (4, "http://a.example/", "small"),
