@@ -36,6 +36,8 @@ DATE = (r"^(?:(?:19|20)[0-9]{2}([./-])[01]?[0-9]\1[0-3]?[0-9]|[0-3]?[0-9]([./-])
 ROUNDS = 3
 #: A reliable pattern: this share of its values that speak for or against a kind is of that kind, with so many seeds.
 MIN_SHARE, MIN_SEEDS = 0.9, 3
+#: Before the last round, patterns with this share pass their scores on, so that one stray value stops none.
+PASSING_SHARE = 0.5
 #: Characters before a value that may hold the two words of its pattern.
 CONTEXT_CHARS = 60
 
@@ -120,7 +122,8 @@ def reliable_patterns(finds: DataFrame) -> DataFrame:
             F.sum("score").alias("score"), F.count(F.when(F.col("score") == 1.0, 1)).alias("seeds"))
         share = F.col("score") / (F.col("score") + F.col("against")[F.col("kind")])
         patterns = scored.join(against, "context").withColumn("share", F.least(share, F.lit(0.999)))
-        patterns = stored(patterns.where((F.col("share") >= MIN_SHARE) & (F.col("seeds") >= MIN_SEEDS)), "patterns")
+        least = PASSING_SHARE if left > 1 else MIN_SHARE
+        patterns = stored(patterns.where((F.col("share") >= least) & (F.col("seeds") >= MIN_SEEDS)), "patterns")
         if left > 1:
             likely = edges.where("kind = 'other'").select("context", "value").join(patterns, "context").where(
                 _fits(F.col("kind"), F.col("value"))).groupBy("value", "kind").agg(
