@@ -27,19 +27,29 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: A word with four or more digits or an at sign: what an identifier of unknown format looks like.
-OTHER = r"(?<![^\x20\x09-\x0D])(?=[^\x20\x09-\x0D@]*+@|(?:[^\x20\x09-\x0D0-9]*+[0-9]){4})[^\x20\x09-\x0D]++"
+#: Digits joined by marks and brackets within a word.
+_GROUP = r"\(?[0-9]++(?:[()./-]++[0-9]++)*+\)?+(?![^\x20\x09-\x0D,.;:!?)])"
+#: What an identifier of unknown format looks like: such groups joined by spaces, or else a word with four
+#: or more digits or an at sign. A first group of ten digits is whole, and one of seven if a short number follows.
+OTHER = (r"(?<![^\x20\x09-\x0D])(?:"
+         r"(?=(?:[\x20()./-]*+[0-9]){7})(?!(?:[()./-]*+[0-9]){10})"
+         r"(?!(?:[()./-]*+[0-9]){7}[0-9()./-]*+\x20[0-9]{1,2}(?![0-9()./-]))" + _GROUP + r"(?:\x20(?:[/-]\x20)?+" + _GROUP + r")++"
+         r"|(?=[^\x20\x09-\x0D@]*+@|(?:[^\x20\x09-\x0D0-9]*+[0-9]){4})[^\x20\x09-\x0D]++)")
 
 #: A date written in digits, which has as many of them as a short phone number.
-DATE = (r"^(?:(?:19|20)[0-9]{2}([./-])[01]?[0-9]\1[0-3]?[0-9]|[0-3]?[0-9]([./-])[0-3]?[0-9]\2(?:19|20)[0-9]{2})[,.;]?$")
+DATE = (r"^(?:(?:19|20)[0-9]{2}([\x20./-])[01]?[0-9]\1[0-3]?[0-9]"
+        r"|[0-3]?[0-9]([\x20./-])[0-3]?[0-9]\2(?:19|20)[0-9]{2})[,.;]?$")
 
 ROUNDS = 3
 #: A reliable pattern: this share of its values that speak for or against a kind is of that kind, with so many seeds.
 MIN_SHARE, MIN_SEEDS = 0.9, 3
 #: Before the last round, patterns with this share pass their scores on, so that one stray value stops none.
 PASSING_SHARE = 0.5
-#: Characters before a value that may hold the two words of its pattern.
+#: Characters before a value that may hold the words of its pattern.
 CONTEXT_CHARS = 60
+#: The two words before a value, or the only one between it and the start of its line.
+CONTEXT = (r"((?:[^\x20\x09-\x0D]++[\x20\x09]++|(?<=[\x0A-\x0D][\x20\x09]{0,40}))[^\x20\x09-\x0D]++)"
+           r"[\x20\x09]*$")
 
 _SPAN = "struct<start:long,end:long,kind:string,value:string,context:string>"
 
@@ -65,8 +75,8 @@ def _spans(text: Column, kind: str, pattern: str, possible: Column) -> Column:
     def step(state: Column, x: Column) -> Column:
         start = state["at"] + F.length(x["gap"])
         end = start + F.coalesce(F.length(x["value"]), F.lit(0))
-        before = F.lower(F.regexp_extract(F.right(x["gap"], F.lit(CONTEXT_CHARS)),
-                                          r"([^\x20\x09-\x0D]++[\x20\x09]++[^\x20\x09-\x0D]++)[\x20\x09]*$", 1))
+        line = F.when(state["at"] == 0, F.concat(F.lit("\n"), x["gap"])).otherwise(x["gap"])
+        before = F.lower(F.regexp_extract(F.right(line, F.lit(CONTEXT_CHARS)), CONTEXT, 1))
         span = F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"),
                         x["value"].alias("value"), before.alias("context"))
         kept = F.when(F.coalesce(_valid(kind, x["value"]) & x["value"].isNotNull(), F.lit(False)),
@@ -93,7 +103,7 @@ def fixed_format_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 def _fits(kind: Column, value: Column) -> Column:
     """Whether a value of unknown format could be of a kind at all."""
     digits = F.length(F.regexp_replace(value, "[^0-9]", ""))
-    plain = value.rlike(r"^[0-9().+/-]+[,.;]?$") & ~value.rlike(DATE)
+    plain = value.rlike(r"^[\x200-9().+/-]+[,.;]?$") & ~value.rlike(DATE)
     return (F.when(kind == "email", value.contains("@"))
             .when(kind == "phone", plain & digits.between(7, 15))
             .when(kind == "card", plain & digits.between(12, 19))

@@ -237,6 +237,17 @@ def test_private_data_of_unknown_format_outnumbers_seeds(spark):
     assert {found[38 + i] for i in range(11)} == {""}
 
 
+def test_private_data_in_groups_and_at_line_starts(spark):
+    # All numbers are made up for the test.
+    known = [f"{before} +1 (555) 010-{1000 + i} now" for i in range(12) for before in ("please call", "Tel:")]
+    new = ["please call (555) 010-7777", "please call 0171 555 0192, or write", "Tel: 555-010-7777", "Office\n  Tel: 0171/555 0192",
+           "please call 555-0107 24 hours a day", "please call 31 01 2020", "see Tel: 555-010-7777"]
+    frame = spark.createDataFrame(list(enumerate(new + known)), "doc_id long, text string")
+    found = {r[0]: r[1] for r in find_private_data(frame).select("doc_id", written("spans")).collect()}
+    assert [found[i] for i in range(len(new))] == [
+        "phone:12:26", "phone:12:25", "phone:5:17", "phone:14:27", "phone:12:20", "", ""]
+
+
 def test_archives_round_trip(spark, scratch_dir):
     same = "<p>ü</p>\r\n\r\nWARC/1.1\r\n" * 100
     pages = [(1, "http://b.example/x y", same), (2, "http://a.example/", same), (3, None, None), (4, "http://a.example/", "small"),
