@@ -199,10 +199,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """The rows of `docs` whose id names their class: one text of each class stays.
+    """One row of `docs` for each class: that with the smallest id, then text hash.
 
-    Rows that repeat a kept id are reduced to one.
+    Texts that share an id, or have none, are told apart by their hash.
     """
-    found = near_duplicates(docs, id_col, text_col, shingle_words, max_bits)
-    kept = found.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("__id"))
-    return docs.join(kept, docs[id_col].eqNullSafe(kept["__id"]), "left_semi").dropDuplicates([id_col])
+    sha = F.sha2(F.coalesce(F.col(text_col), F.lit("")).cast("binary"), 256)
+    marked = docs.withColumn("__row", F.struct(
+        F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), sha.alias("sha")))
+    found = near_duplicates(marked, "__row", text_col, shingle_words, max_bits)
+    kept = found.where(F.col("__row") == F.col("component_id")).select("__row")
+    return marked.join(kept, "__row", "left_semi").dropDuplicates(["__row"]).drop("__row")

@@ -76,6 +76,16 @@ def test_near_duplicates(docs, none):
     assert near_duplicates(none).count() == 0
 
 
+def test_near_duplicates_that_share_an_id(spark):
+    def text(topic):
+        return " ".join(f"{topic}{i}" for i in range(300))
+
+    rows = [(None, text("a")), (None, text("b")), (1, text("c")), (2, text("d")), (2, text("c")), (2, text("d")), (3, None),
+            (None, text("d"))]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.text) for r in kept} == {*rows[:4], rows[6]} and len(kept) == 5
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long"))
