@@ -1,40 +1,35 @@
 """Find license notices and texts inside documents.
 
-Templates and documents are compared by their shingles of five words. Overlapping windows
-of a document, as long as a template, get MinHash values; a window and a template that share
-one in any band are candidates. The share of the template's shingles that the window holds
-is then computed exactly.
+Templates and documents are compared by their shingles of five words. Each shingle of a
+document is looked up among those of all templates. Overlapping windows of the document, as
+long as a template, then hold an exact share of that template's shingles.
 
-A window is reduced to shingles that some template has before it is hashed. A full copy then
-has the template's own hashes, and even a window that shares only 40 % of its shingles with
-a template meets it in at least one of 24 bands with a probability above 0.99999.
+Licenses and their versions differ in few words. A template therefore names the phrases that
+tell it from others, such as its title with the version, and is found only with all of them.
 """
 
 from __future__ import annotations
 
+import json
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescope.llm.common import stored
 
-SHINGLE, MIN_CONTAINMENT, BANDS = 5, 0.8, 24
+SHINGLE, MIN_CONTAINMENT = 5, 0.8
+#: Full texts and notices with their phrases, and the openings and names that make short grants.
+LIBRARY = Path(__file__).with_name("licenses.json")
+
 
-#: License name and wording: short notices, and the opening of the full texts.
-TEMPLATES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-            "documentation files (the \"Software\"), to deal in the Software without restriction"),
-    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-            "the following conditions are met"),
-    ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
-    ("GPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-            "Public License as published by the Free Software Foundation"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-]
+def license_templates() -> list[tuple[str, str, list[str]]]:
+    """License, wording and the phrases it must have; a short grant must be there as a whole."""
+    library = json.loads(LIBRARY.read_text(encoding="utf-8"))
+    grants = [(name, f"{opening} {form}") for name, forms in library["names"].items()
+              for form in forms for opening in library["openings"]]
+    return [*[(t["license"], t["text"], t["phrases"]) for t in library["texts"]],
+            *[(name, grant, [grant]) for name, grant in grants]]
 
 
 def _shingles(text: Column) -> Column:
@@ -45,46 +40,37 @@ def _shingles(text: Column) -> Column:
         lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(SHINGLE)]))))[0]
 
 
-def _seeded(seed: int):
-    return lambda h: F.xxhash64(h, F.lit(seed))
-
-
-def _bands(shingles: str) -> Column:
-    """The smallest value of each band's hash over a set of shingles."""
-    return F.array(*[F.struct(F.lit(b).alias("band"), F.array_min(
-        F.transform(shingles, _seeded(b))).alias("least")) for b in range(BANDS)])
-
-
 def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
+                  templates: list[tuple[str, str, list[str]]] | None = None) -> DataFrame:
     """One row per document and license found: id_col, license, containment, first_word.
 
     containment is the best share of a template's shingles, at least MIN_CONTAINMENT, and
     first_word where in the text that window's first shared shingle is. Null texts and texts
-    under five words have none. Rows that repeat an id give the same finds once.
+    under five words have none. Rows that repeat an id give the same finds once. `templates`
+    is as `license_templates` gives it, which is the default.
     """
-    spark = docs.sparkSession
-    wording = spark.createDataFrame([(i, *t) for i, t in enumerate(templates)], "template int, license string, text string")
-    wording = stored(wording.select("template", "license", F.array_distinct(_shingles(F.col("text"))).alias("wanted")),
-                     "license-templates")
-    known = wording.collect()  # as many rows as TEMPLATES
-    every = F.array(*[F.lit(h) for h in sorted({h for t in known for h in t["wanted"]})])
-    lengths = F.array(*[F.lit(n) for n in sorted({len(t["wanted"]) for t in known})])
-
-    hashed = docs.select(F.col(id_col), _shingles(F.col(text_col)).alias("all")).where("all is not null")
-    some = hashed.where(F.arrays_overlap("all", every))
-    shared = some.select(id_col, F.posexplode("all").alias("at", "shingle")).where(F.array_contains(every, F.col("shingle")))
+    rows = [(i, *t) for i, t in enumerate(templates or license_templates())]
+    wording = docs.sparkSession.createDataFrame(
+        rows, "template int, license string, text string, phrases array<string>").select(
+        "template", "license", _shingles(F.col("text")).alias("all"),
+        F.array_distinct(F.flatten(F.transform("phrases", _shingles))).alias("telling")).where("all is not null")
+    wording = wording.select("template", "license", F.size("all").alias("step"), F.array_distinct("all").alias("wanted"), "telling")
+    each = wording.withColumn("shingle", F.explode("wanted")).select("shingle", F.struct(
+        "template", "license", "step", F.size("wanted").alias("wanted"), F.size("telling").alias("telling"),
+        F.array_contains("telling", F.col("shingle")).alias("tells")).alias("t"))
+    known = stored(each.groupBy("shingle").agg(F.collect_list("t").alias("templates")), "license-shingles")
+
+    hashed = docs.select(F.col(id_col), F.posexplode(_shingles(F.col(text_col))).alias("at", "shingle"))
+    shared = hashed.join(F.broadcast(known), "shingle").select(
+        id_col, "at", "shingle", F.explode("templates").alias("t")).select(id_col, "at", "shingle", "t.*")
     # Windows of twice a template's length, each beginning in the middle of the last one.
-    windows = shared.select(id_col, "at", "shingle", F.explode(lengths).alias("step")).select(
-        id_col, "at", "shingle", "step", F.explode(F.array(F.floor(F.col("at") / F.col("step")),
-                                                         F.floor(F.col("at") / F.col("step")) - 1)).alias("window"))
-    windows = windows.groupBy(id_col, "step", "window").agg(
-        F.collect_set("shingle").alias("shingles"), F.min("at").alias("first_word"))
-    banded = windows.select("*", F.explode(_bands("shingles")).alias("b")).select("*", "b.*").drop("b")
-    keys = wording.select("*", F.size("wanted").alias("step"), F.explode(_bands("wanted")).alias("b")).select("*", "b.*").drop("b")
-    met = banded.join(keys, ["step", "band", "least"])
-    share = F.size(F.array_intersect("shingles", "wanted")) / F.size("wanted")
-    found = met.withColumn("containment", share).where(F.col("containment") >= MIN_CONTAINMENT)
+    place = F.floor(F.col("at") / F.col("step"))
+    windows = shared.withColumn("window", F.explode(F.array(place, place - 1))).groupBy(
+        id_col, "template", "license", "wanted", "telling", "window").agg(
+        F.size(F.collect_set("shingle")).alias("held"), F.min("at").alias("first_word"),
+        F.size(F.collect_set(F.when(F.col("tells"), F.col("shingle")))).alias("told"))
+    found = windows.withColumn("containment", F.col("held") / F.col("wanted")).where(
+        (F.col("containment") >= MIN_CONTAINMENT) & (F.col("told") == F.col("telling")))
     best = F.max(F.struct("containment", (-F.col("first_word")).alias("at")))
     return found.groupBy(id_col, "license").agg(best.alias("best")).select(
         id_col, "license", F.col("best.containment").alias("containment"), (-F.col("best.at")).alias("first_word"))

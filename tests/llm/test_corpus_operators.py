@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import json
 import os
 import random
 import zlib
@@ -14,7 +15,7 @@ from salescope.llm.archives import capture_index, merge_runs, write_archives
 from salescope.llm.components import connected_components
 from salescope.llm.exact import drop_exact_duplicates, exact_duplicates
 from salescope.llm.language import identify_languages, keep_identified, learn_languages
-from salescope.llm.licenses import find_licenses
+from salescope.llm.licenses import LIBRARY, find_licenses
 from salescope.llm.mixing import deal_to_shards, mix_documents, mixture
 from salescope.llm.packing import pack_documents, plan_packing
 from salescope.llm.private_data import find_private_data, written
@@ -292,3 +293,18 @@ def test_licenses(spark, none):
     assert sorted((r.doc_id, r.license) for r in found) == [(0, "Apache-2.0"), (1, "MIT"), (5, "Apache-2.0"), (5, "MIT")]
     assert {r.first_word for r in found if r.doc_id == 0} == {500}
     assert find_licenses(none).count() == 0
+
+
+def test_license_versions_and_texts(spark):
+    texts = {t["license"]: t["text"] for t in reversed(json.loads(LIBRARY.read_text(encoding="utf-8"))["texts"])}
+    wanted = {
+        "Licensed under the MIT License": {"MIT"}, "Licensed under CC BY-SA 4.0": {"CC-BY-SA-4.0"},
+        "licensed under the GNU General Public License, version 2": {"GPL", "GPL-2.0"},
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation; either version 2.1 of the License": {"LGPL", "LGPL-2.1"},
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.": {"ISC"},
+        texts["MPL-1.1"]: {"MPL-1.1"}, texts["CC0-1.0"]: {"CC0-1.0"}, texts["Artistic-1.0"]: {"Artistic-1.0"},
+        texts["LGPL-3.0"]: {"LGPL-3.0"}, texts["GFDL-1.3"]: {"GFDL-1.3"}, texts["GPL-2.0"]: {"GPL", "GPL-2.0"}}
+    found = find_licenses(spark.createDataFrame(list(enumerate(wanted)), "doc_id long, text string")).collect()
+    assert [{r.license for r in found if r.doc_id == i} for i in range(len(wanted))] == list(wanted.values())
