@@ -6,6 +6,7 @@ import posixpath
 import uuid
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -64,3 +65,33 @@ def in_parts(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
     pa.default_memory_pool().release_unused()
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Rows sorted by their first `keys` columns, as tables that end where a group does.
+
+    With each table come the positions at which its groups start, and its length at the end.
+    The keys are numbers without nulls.
+    """
+    def starts(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+        columns = [rows.column(k).to_numpy() for k in range(keys)]
+        return np.flatnonzero(np.r_[True, np.any([np.diff(c) != 0 for c in columns], axis=0)])
+
+    def first(rows: pa.RecordBatch) -> list:
+        return [rows.column(k)[0] for k in range(keys)]
+
+    held: list[pa.RecordBatch] = []  # rows of the group that may go on in the next batch
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        last = int(starts(pa.table(batch.columns[:keys], names=batch.schema.names[:keys]))[-1])
+        if held and not last and first(held[0]) == first(batch):
+            held.append(batch)
+            continue
+        done = pa.Table.from_batches([*held, batch.slice(0, last)])
+        if done.num_rows:
+            yield done, np.r_[starts(done), done.num_rows]
+        held = [batch.slice(last)]
+    if held:
+        done = pa.Table.from_batches(held)
+        yield done, np.r_[starts(done), done.num_rows]

@@ -13,12 +13,15 @@ from salescope.llm.common import documents, scratch_path
 from salescope.llm.exact import exact_duplicates
 from salescope.llm.language import held_out, identify_languages, learn_languages
 from salescope.llm.licenses import find_licenses
+from salescope.llm.minhash import similar_texts
 from salescope.llm.mixing import mixture
 from salescope.llm.packing import pack_documents
+from salescope.llm.phrases import phrases
 from salescope.llm.private_data import KINDS, find_private_data, written
 from salescope.llm.quality import judge_texts
 from salescope.llm.simhash import near_duplicates
 from salescope.llm.token_files import token_digests, write_token_files
+from salescope.llm.whitening import whiten
 from salescope.sources.tables import read_table
 
 
@@ -97,3 +100,22 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find which documents carry which license notice or text."""
     return find_licenses(documents(spark, tables_dir))
+
+
+def corpus_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank each language's phrases of two and three words by how fixed they are."""
+    return phrases(documents(spark, tables_dir))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whiten all embeddings along their four strongest components.
+
+    A deviation beyond 64 bits, which takes millions of distinct vectors, is null.
+    """
+    return whiten(read_table(spark, tables_dir, "embeddings")).withColumn(
+        "deviation", F.col("deviation").try_cast("long"))
+
+
+def similar_text_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents that share at least 85 % of their three-word shingles."""
+    return similar_texts(documents(spark, tables_dir))
