@@ -172,16 +172,21 @@ def _similar_pairs(percent: int) -> Callable:
     return run
 
 
-def similar_links(sketches: DataFrame, percent: int) -> DataFrame:
-    """(a, b): edges between rows of `sketches` that connect all sets as similar as `percent` %."""
-    keyed = sketches.select("row", "signature").mapInArrow(_keys, "key long, row long")
-    met = _spread(keyed, "key", F.lit(1), PART_SIGNATURES).join(sketches.select("row", "signature"), "row")
+def similar_links(sets: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """(a, b): edges between rows of `sets` that connect all sets as similar as `percent` %.
+
+    `sets` has a row, signature and n_shingles for each distinct set; `sketches` holds the
+    shingles of these rows, and may hold others.
+    """
+    keyed = sets.select("row", "signature").mapInArrow(_keys, "key long, row long")
+    met = _spread(keyed, "key", F.lit(1), PART_SIGNATURES).join(sets.select("row", "signature"), "row")
     close = (met.select("key", "low", "high", "row", "signature").repartition("key", "low", "high")
              .sortWithinPartitions("key", "low", "high").mapInArrow(_close_pairs, "a long, b long"))
     groups = connected_components(close).withColumnRenamed("node", "row").join(
-        sketches.select("row", "n_shingles"), "row")
-    together = _spread(groups, "root", F.col("n_shingles"), PART_SHINGLES).join(
-        sketches.select("row", "signature", "shingles"), "row")
+        sets.select("row", "n_shingles", "signature"), "row")
+    # Stored, so that the planner knows how few rows these are and leaves the other sets where they are.
+    grouped = stored(_spread(groups, "root", F.col("n_shingles"), PART_SHINGLES).drop("n_shingles"), "similar-groups")
+    together = grouped.join(sketches.select("row", "shingles"), "row")
     return (together.select("root", "low", "high", "row", "signature", "shingles").repartition("root", "low", "high")
             .sortWithinPartitions("root", "low", "high").mapInArrow(_similar_pairs(percent), "a long, b long"))
 
@@ -199,10 +204,10 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = source.schema["id"].dataType.simpleString()
     sketches = stored(source.mapInArrow(_sketches(shingle_words), _SKETCH.format(kind)), "shingle-sets")
-    sets = stored(sketches.where("n_shingles > 0").groupBy("name").agg(
+    sets = stored(sketches.where("n_shingles > 0").groupBy("name", "signature", "n_shingles").agg(
         F.min("row").alias("row"), F.min("id").alias("least")), "distinct-sets")
-    links = similar_links(sketches.join(sets.select("row"), "row", "left_semi"), percent)
-    rooted = sets.join(connected_components(links).withColumnRenamed("node", "row"), "row", "left").withColumn(
+    links = similar_links(sets, sketches, percent)
+    rooted = sets.select("name", "row", "least").join(connected_components(links).withColumnRenamed("node", "row"), "row", "left").withColumn(
         "root", F.coalesce("root", "row"))
     classes = rooted.groupBy("root").agg(F.min("least").alias("class_id"))
     named = stored(rooted.join(classes, "root").select("name", "class_id"), "similar-classes")

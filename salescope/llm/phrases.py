@@ -37,6 +37,17 @@ _UNIT = "unit long, tokens binary, words array<struct<lang: string, word: string
 _FILTER = "part int, quotients binary, lengths binary, remainders binary, counts binary"
 
 
+def _packed(numbers: np.ndarray, kind: type = np.uint32) -> bytes:
+    """Whole numbers by place value, so that compression takes their leading zeros away."""
+    wide = np.dtype(kind).itemsize
+    return np.ascontiguousarray(numbers.astype(kind).view(np.uint8).reshape(-1, wide).T).tobytes()
+
+
+def _unpacked(packed: bytes, kind: type = np.uint32) -> np.ndarray:
+    wide = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(wide, -1).T).view(kind).ravel()
+
+
 class _Slots(dict):
     """Numbers for (language, word), given in the order of first sight from 1."""
 
@@ -72,7 +83,7 @@ def _units(unit_words: int, slice_bytes: int) -> Callable:
                 [pa.array([t[0] for t in taken], pa.string()), pa.array([t[1] for t in taken], pa.binary()).cast(pa.string()),
                  pa.array(counts, pa.int64())], ["lang", "word", "n"])
             return pa.RecordBatch.from_arrays(
-                [pa.array([unit]), pa.array([tokens.tobytes()], pa.binary()),
+                [pa.array([unit]), pa.array([_packed(tokens)], pa.binary()),
                  pa.ListArray.from_arrays(pa.array([0, len(taken)], pa.int32()), words)], ["unit", "tokens", "words"])
 
         taken: list[tuple[str, bytes]] = []
@@ -128,13 +139,12 @@ def _summed(quotients: np.ndarray, remainders: np.ndarray, counts: np.ndarray) -
 
 def _filters(bits: int, parts: int) -> Callable:
     """Each unit's filter of its two- and three-word sequences, cut into ranges of quotients."""
-    wide = np.uint32 if 2 * bits <= 32 else np.uint64
     shift = np.uint64(bits)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_parts(batches, 1):
             numbers = batch.column("numbers")[0].values
-            slots = np.frombuffer(batch.column("tokens")[0].as_py(), np.int32)
+            slots = _unpacked(batch.column("tokens")[0].as_py())
             ids = np.zeros(int(slots.max()) + 1, np.uint64)
             ids[numbers.field("slot").to_numpy()] = numbers.field("id").to_numpy()
             ids = np.r_[ids[slots], np.zeros(2, np.uint64)]
@@ -151,8 +161,8 @@ def _filters(bits: int, parts: int) -> Callable:
             for s, e in zip(np.r_[0, cuts], np.r_[cuts, len(part)]):
                 if s < e:
                     held, lengths = np.unique(quotients[s:e], return_counts=True)
-                    rows.append((int(part[s]), held.astype(np.uint32).tobytes(), lengths.astype(np.uint32).tobytes(),
-                                 remainders[s:e].astype(wide).tobytes(), counts[s:e].astype(np.uint32).tobytes()))
+                    rows.append((int(part[s]), _packed(np.diff(held, prepend=np.uint64(0))), _packed(lengths),
+                                 _packed(remainders[s:e], np.uint64), _packed(counts[s:e])))
             if rows:
                 columns = list(zip(*rows))
                 yield pa.RecordBatch.from_arrays(
@@ -163,15 +173,16 @@ def _filters(bits: int, parts: int) -> Callable:
 
 def _merge(bits: int, min_count: int) -> Callable:
     """The frequent sequences of one range of quotients, from the filters of all units."""
-    wide = np.uint32 if 2 * bits <= 32 else np.uint64
     mask, shift = np.uint64((1 << bits) - 1), np.uint64(bits)
 
     def run(filters: pa.Table) -> pa.Table:
-        def whole(name: str, kind: type) -> np.ndarray:
-            return np.frombuffer(b"".join(filters.column(name).to_pylist()), kind)
-        quotients = np.repeat(whole("quotients", np.uint32), whole("lengths", np.uint32)).astype(np.uint64)
+        def each(name: str, kind: type = np.uint32) -> list[np.ndarray]:
+            return [_unpacked(packed, kind) for packed in filters.column(name).to_pylist()]
+        quotients = [np.repeat(np.cumsum(steps, dtype=np.uint64), lengths)
+                     for steps, lengths in zip(each("quotients"), each("lengths"))]
         quotients, remainders, counts = _summed(
-            quotients, whole("remainders", wide).astype(np.uint64), whole("counts", np.uint32).astype(np.int64))
+            np.concatenate(quotients), np.concatenate(each("remainders", np.uint64)),
+            np.concatenate(each("counts")).astype(np.int64))
         often = counts >= min_count
         first, rest = restored(quotients[often], remainders[often], bits)
         ids = [first, rest >> shift, rest & mask]
@@ -210,7 +221,7 @@ def phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", min
     empty texts have no words; without frequent phrases the result is empty.
     """
     source = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
-    units = stored(source.mapInArrow(_units(UNIT_WORDS, SLICE_BYTES), _UNIT), "phrase-units")
+    units = stored(source.mapInArrow(_units(UNIT_WORDS, SLICE_BYTES), _UNIT), "phrase-units", compression="zstd")
     counts = stored(units.select(F.explode("words").alias("w")).groupBy("w.lang", "w.word").agg(
         F.sum("w.n").alias("f")), "word-counts")
     totals = counts.groupBy("lang").agg(F.sum("f").alias("n"))
