@@ -9,7 +9,7 @@ All signatures that close are found by an index. Cut into chunks, a signature th
 from another in few places has a chunk with at most one difference, or else the differences
 would add up to more. So signatures meet on what is left of each chunk when one place is
 taken out, for every place. What met forms groups, and within these the full sets of
-shingles decide.
+shingles decide; only the texts of such groups are read again for that.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ CHUNKS = np.array_split(np.arange(SIZE), (MAX_DIFFERENT + 2) // 2)
 #: Signatures, and shingles, that one task compares at once; larger groups are compared in pairs of parts.
 PART_SIGNATURES = 20_000
 PART_SHINGLES = 4_000_000
-_SKETCH = "row long, id {}, n_shingles long, name binary, signature binary, shingles binary"
+_SKETCH = "row long, id {}, text_hash long, n_shingles long, name binary, signature binary"
 _ODD = np.random.default_rng(11).integers(0, 1 << 64, (SIZE, 2), np.uint64) | np.uint64(1)
 
 
@@ -57,16 +57,15 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
 def _sketches(shingle_words: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first, batch in numbered(in_parts(batches)):
-            sets = [shingle_set(t, shingle_words) for t in text_bytes(batch.column(1))]
+            sets = [shingle_set(t, shingle_words) for t in text_bytes(batch.column(2))]
             full = [s for s in sets if len(s)]
             signed = iter(signatures(full) if full else ())
             yield pa.RecordBatch.from_arrays([
-                pa.array(range(first, first + len(sets)), pa.int64()), batch.column(0),
+                pa.array(range(first, first + len(sets)), pa.int64()), batch.column(0), batch.column(1),
                 pa.array(map(len, sets), pa.int64()),
                 pa.array([blake2b(s, digest_size=16).digest() for s in sets], pa.binary()),
-                pa.array([next(signed).tobytes() if len(s) else None for s in sets], pa.binary()),
-                pa.array([s.tobytes() for s in sets], pa.binary())],
-                ["row", "id", "n_shingles", "name", "signature", "shingles"])
+                pa.array([next(signed).tobytes() if len(s) else None for s in sets], pa.binary())],
+                ["row", "id", "text_hash", "n_shingles", "name", "signature"])
     return run
 
 
@@ -161,34 +160,36 @@ def _close_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _edges(rows, pairs)
 
 
-def _similar_pairs(percent: int) -> Callable:
+def _similar_pairs(shingle_words: int, percent: int) -> Callable:
     """Links by full sets of shingles among rows that share (root, low, high)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_groups(in_parts(batches), 3):
             rows, signed = table.column("row").to_numpy(), _bytes(table.column("signature"), SIZE)
-            sets = [np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()]
+            sets = [shingle_set(t, shingle_words) for t in text_bytes(table.column("text"))]
             yield _edges(rows, [(s + a, s + b) for s, e in zip(bounds, bounds[1:])
                                 for a, b in _reached(e - s, _similar(signed[s:e], sets[s:e], percent))])
     return run
 
 
-def similar_links(sets: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+def similar_links(sets: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """(a, b): edges between rows of `sets` that connect all sets as similar as `percent` %.
 
-    `sets` has a row, signature and n_shingles for each distinct set; `sketches` holds the
-    shingles of these rows, and may hold others.
+    `sets` has a row, signature and n_shingles for each distinct set, with the id and
+    text_hash by which `texts` holds a text of these shingles.
     """
     keyed = sets.select("row", "signature").mapInArrow(_keys, "key long, row long")
     met = _spread(keyed, "key", F.lit(1), PART_SIGNATURES).join(sets.select("row", "signature"), "row")
     close = (met.select("key", "low", "high", "row", "signature").repartition("key", "low", "high")
              .sortWithinPartitions("key", "low", "high").mapInArrow(_close_pairs, "a long, b long"))
-    groups = connected_components(close).withColumnRenamed("node", "row").join(
-        sets.select("row", "n_shingles", "signature"), "row")
-    # Stored, so that the planner knows how few rows these are and leaves the other sets where they are.
-    grouped = stored(_spread(groups, "root", F.col("n_shingles"), PART_SHINGLES).drop("n_shingles"), "similar-groups")
-    together = grouped.join(sketches.select("row", "shingles"), "row")
-    return (together.select("root", "low", "high", "row", "signature", "shingles").repartition("root", "low", "high")
-            .sortWithinPartitions("root", "low", "high").mapInArrow(_similar_pairs(percent), "a long, b long"))
+    groups = connected_components(close).withColumnRenamed("node", "row").join(sets, "row")
+    # Stored, so that the planner knows how few these are when it brings their texts.
+    grouped = stored(_spread(groups, "root", F.col("n_shingles"), PART_SHINGLES).select(
+        "root", "low", "high", "row", "signature", F.col("id").alias("__id"), F.col("text_hash").alias("__hash")),
+        "similar-groups")
+    same = texts["id"].eqNullSafe(grouped["__id"]) & (texts["text_hash"] == grouped["__hash"])
+    return (texts.join(grouped, same).select("root", "low", "high", "row", "signature", "text")
+            .repartition("root", "low", "high").sortWithinPartitions("root", "low", "high")
+            .mapInArrow(_similar_pairs(shingle_words, percent), "a long, b long"))
 
 
 def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3,
@@ -201,12 +202,13 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     A null text or one without words has no shingles and links with nothing. Null ids take
     part, but a class is named by one only if it has no other. No rows give no rows.
     """
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    source = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
     kind = source.schema["id"].dataType.simpleString()
     sketches = stored(source.mapInArrow(_sketches(shingle_words), _SKETCH.format(kind)), "shingle-sets")
     sets = stored(sketches.where("n_shingles > 0").groupBy("name", "signature", "n_shingles").agg(
-        F.min("row").alias("row"), F.min("id").alias("least")), "distinct-sets")
-    links = similar_links(sets, sketches, percent)
+        F.min(F.struct("row", "id", "text_hash")).alias("one"), F.min("id").alias("least")).select(
+        "name", "signature", "n_shingles", "one.*", "least"), "distinct-sets")
+    links = similar_links(sets, source, shingle_words, percent)
     rooted = sets.select("name", "row", "least").join(connected_components(links).withColumnRenamed("node", "row"), "row", "left").withColumn(
         "root", F.coalesce("root", "row"))
     classes = rooted.groupBy("root").agg(F.min("least").alias("class_id"))
