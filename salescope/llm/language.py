@@ -87,7 +87,7 @@ def _compressors(dictionaries: tuple[tuple[str, bytes], ...]) -> list[tuple[str,
 def identify(text: str | None, dictionaries: tuple[tuple[str, bytes], ...]) -> tuple[str, float]:
     """Language of a whole text and the margin, 0 to 1, by which it beats the next best."""
     plain = letters(text)
-    if not plain or not dictionaries:
+    if not any(map(str.isalpha, plain)) or not dictionaries:  # signs such as ½ are no letters
         return UNKNOWN, 0.0
     blocks = [_RUN_IN + plain[k:k + BLOCK_CHARS].encode() + b" " for k in range(0, len(plain), BLOCK_CHARS)]
     sizes = sorted((sum(len(c.compress(b)) for b in blocks), lang) for lang, c in _compressors(dictionaries))
