@@ -32,7 +32,7 @@ _GROUP = r"\(?[0-9]++(?:[()./-]++[0-9]++)*+\)?+(?![^\x20\x09-\x0D,.;:!?)])"
 #: What an identifier of unknown format looks like: such groups joined by spaces, or else a word with four
 #: or more digits or an at sign. A first group of ten digits is whole, and one of seven if a short number follows.
 OTHER = (r"(?<![^\x20\x09-\x0D])(?:"
-         r"(?=(?:[\x20()./-]*+[0-9]){7})(?!(?:[()./-]*+[0-9]){10})"
+         r"(?=\(?[0-9])(?=(?:[\x20()./-]*+[0-9]){7})(?!(?:[()./-]*+[0-9]){10})"
          r"(?!(?:[()./-]*+[0-9]){7}[0-9()./-]*+\x20[0-9]{1,2}(?![0-9()./-]))" + _GROUP + r"(?:\x20(?:[/-]\x20)?+" + _GROUP + r")++"
          r"|(?=[^\x20\x09-\x0D@]*+@|(?:[^\x20\x09-\x0D0-9]*+[0-9]){4})[^\x20\x09-\x0D]++)")
 
