@@ -69,12 +69,15 @@ def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.drop_columns(["tokens"]).append_column("ids_crc32", sums)
 
 
-def read_token_index(files: DataFrame) -> DataFrame:
-    """(id, start, n_tokens, part) without touching token pages; start counts over all files."""
+def with_starts(documents: DataFrame, files: DataFrame) -> DataFrame:
+    """`documents` with `start`, counted over all files, for their part and place.
+
+    Only the files' metadata is read for it, no token pages.
+    """
     sizes = files.groupBy("part").agg(F.sum("n_tokens").alias("n"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
     offsets = sizes.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    return files.join(offsets, "part").withColumn("start", F.col("before") + F.col("place")).drop("before", "place")
+    return documents.join(offsets, "part").withColumn("start", F.col("before") + F.col("place")).drop("before", "place")
 
 
 def token_digests(files: DataFrame, id_col: str = "doc_id") -> DataFrame:
@@ -82,4 +85,4 @@ def token_digests(files: DataFrame, id_col: str = "doc_id") -> DataFrame:
     kind = files.schema["id"].dataType.simpleString()
     summed = files.select("id", "part", "place", "n_tokens", "tokens").mapInArrow(
         _checksums, f"id {kind}, part int, place long, n_tokens long, ids_crc32 long")
-    return read_token_index(summed).select(F.col("id").alias(id_col), "start", "n_tokens", "ids_crc32")
+    return with_starts(summed, files).select(F.col("id").alias(id_col), "start", "n_tokens", "ids_crc32")

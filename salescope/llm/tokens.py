@@ -23,6 +23,8 @@ from tokenizers import Tokenizer
 MEMORY_WORDS = 250_000
 #: Parts words from each other when many are encoded at once; texts that hold it are encoded whole.
 _PART = "\x01"
+#: Signs that end words and, after letters, are tokens of their own where spaces are dropped.
+_ENDINGS = ".,;:!?"
 _BETWEEN_SPACES = re.compile(r" \s(?<=\s \s)")
 _IDS = np.dtype("<u4")
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core already
@@ -73,12 +75,25 @@ class WordTokenizer:
             yield from (_slices(ids, starts, np.r_[starts[1:], len(ids)]) if len(starts) == len(group)
                         else self._parted(group))
 
+    def _new_ids(self, words: list[str]) -> Iterator[bytes]:
+        """Ids of words not met before. Where spaces are dropped, letters and the signs after them are looked up apart."""
+        if self.keeps_spaces:
+            return self._learn(words)
+        stems = [w.rstrip(_ENDINGS) for w in words]
+        apart = [s != w and s.lower().isalpha() for s, w in zip(stems, words)]
+        ended = [(s, w[len(s):]) for s, w, a in zip(stems, words, apart) if a]
+        pieces = list({p: None for pair in ended for p in pair})
+        known = dict(zip(pieces, self._ids_after_space(pieces))) if pieces else {}
+        joined = (known[stem] + known[ending] for stem, ending in ended)
+        learned = self._learn([w for w, a in zip(words, apart) if not a])
+        return (next(joined if a else learned) for a in apart)
+
     def _ids_after_space(self, words: list[str]) -> list[bytes]:
         older = self.older.get
         found = [older(w) if ids is None else ids for w, ids in zip(words, map(self.words.get, words))]
         new = [i for i, ids in enumerate(found) if ids is None]
         # A word with the sign that parts words comes from a text that is encoded whole.
-        for i, ids in zip(new, self._learn([words[i] for i in new])):
+        for i, ids in zip(new, self._new_ids([words[i] for i in new])):
             found[i] = ids
         if len(self.words) > MEMORY_WORDS:
             self.words, self.older = {}, self.words
@@ -90,6 +105,8 @@ class WordTokenizer:
 
     def encode(self, texts: list[str], end_id: int) -> pa.ListArray:
         """Ids of each whole text, then `end_id`."""
+        if not self.keeps_spaces:  # all white space is alike then
+            texts = [t.replace("\n", " ") for t in texts]
         separable = [self._separable(t) for t in texts]
         split = pc.split_pattern(pa.array([t if s else "" for t, s in zip(texts, separable)], pa.large_string()), " ")
         starts = split.offsets.to_numpy()
