@@ -17,7 +17,7 @@ from salescope.session import build_session
 from salescope.sources.files import write_csv, write_parquet
 
 JOB_MODULES = [warehouse, cleaning, reports, star, forecasting, streams, exports]
-_SKIP = {"clean_sales_of", "default_clean_dir", "raw_lines_sql", "forecast_features_cte", "save_star"}
+_SKIP = {"clean_sales_of", "build_star", "default_clean_dir", "raw_lines_sql", "save_star"}
 
 
 def jobs() -> dict:

@@ -20,18 +20,16 @@ _PID = "__pid"
 _POS = "__pos"
 
 
-def with_dense_id(df: DataFrame, id_col: str, start: Column | int = 1,
-                  stored: bool = False) -> DataFrame:
+def with_dense_id(df: DataFrame, id_col: str, start: Column | int = 1) -> DataFrame:
     """Add `id_col` holding start, start+1, ..., start+N-1, each used once, in no set order.
 
     `start` may be a literal or a scalar-subquery column (for appending to an
-    existing table). Positions are taken per input partition, so they must be
-    the same each time the input is read: a plain scan of stored files
-    (`stored=True`) already is; anything else is checkpointed first.
+    existing table). Positions are taken per input partition, so rows are checkpointed
+    first; `with_file_row_number` numbers stored files without that.
     """
     positioned = df.select("*", F.spark_partition_id().alias(_PID),
                            F.monotonically_increasing_id().alias(_POS))
-    frozen = positioned if stored else checkpoint(positioned)
+    frozen = checkpoint(positioned)
     # monotonically_increasing_id = partition index << 33 | position in partition
     local = F.col(_POS) - F.shiftleft(F.col(_PID).cast("long"), 33)
     counts = frozen.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))
@@ -46,6 +44,22 @@ def with_dense_id(df: DataFrame, id_col: str, start: Column | int = 1,
     return out.drop(_PID, _POS, "__off")
 
 
+def with_file_row_number(scan: DataFrame, id_col: str, start: Column | int = 1) -> DataFrame:
+    """Add `id_col` holding start, start+1, ... to a plain scan of stored Parquet files.
+
+    Rows are numbered by file and position in it, which stay the same however a scan is
+    split into tasks, so a scan that is repeated after losing executors numbers alike.
+    """
+    at = scan.select("*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias(_POS))
+    files = at.groupBy("__file").agg(F.count(F.lit(1)).alias("__n"))
+    # One row per file: their number bounds this window's input and the table sent to all tasks.
+    before = F.sum("__n").over(Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = files.select("__file", F.coalesce(before, F.lit(0)).alias("__off"))
+    first = F.lit(start) if isinstance(start, int) else start
+    return at.join(F.broadcast(offsets), "__file").withColumn(
+        id_col, (first + F.col("__off") + F.col(_POS)).cast("long")).drop("__file", _POS, "__off")
+
+
 def rank_desc(df: DataFrame, value: str, out: str, partition_by: Sequence[str] = (),
               descending: bool = True) -> DataFrame:
     """SQL RANK(): 1 + the rows of the same group with a strictly better value.

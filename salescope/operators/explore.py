@@ -74,6 +74,20 @@ def rep_coverage(clean: DataFrame) -> DataFrame:
         F.col("__spc").cast("double").alias("sales_per_city"))
 
 
+def territory_exclusivity(clean: DataFrame) -> DataFrame:
+    """Per (city, country): distinct reps, exact sales, and the leading rep with its share of them.
+
+    Sums per rep come first, so a large city is never in one task. Rows without a rep count
+    for the city but cannot lead it; of equal reps the smaller name leads.
+    """
+    per_rep = clean.groupBy("city", "country", "sales_rep").agg(F.sum("sales").alias("s"))
+    named = F.when(F.col("sales_rep").isNotNull(), F.struct((-F.col("s")).alias("k"), "sales_rep", "s"))
+    cities = per_rep.groupBy("city", "country").agg(
+        F.count("sales_rep").alias("reps"), F.sum("s").cast("double").alias("total_sales"), F.min(named).alias("lead"))
+    return cities.select("city", "country", "reps", "total_sales", F.col("lead.sales_rep").alias("lead_rep"),
+                         F.try_divide(F.col("lead.s").cast("double"), F.col("total_sales")).alias("lead_share"))
+
+
 def _spread(members: DataFrame, name: str, value: Column, dimension: str) -> DataFrame:
     m = members.select(F.col(name).alias("m"), value.alias("v")).filter(
         F.col("m").isNotNull() & F.col("v").isNotNull())

@@ -11,21 +11,20 @@ import hashlib
 import inspect
 import logging
 import posixpath
-import time
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from salescope import schemas
 from salescope.functions import money, text
 from salescope.functions.text import MONTH_NAMES, UNICODE_WHITESPACE
-from salescope.operators import cleaning, quality
+from salescope.operators import cleaning, quality, spelling
 from salescope.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_BUSINESS_COLUMNS, RAW_BUSINESS_SCHEMA
 from salescope.session import checkpoint, output_path
 from salescope.sources.files import write_parquet
-from salescope.sources.paths import create_mark, entry_names, fingerprint
+from salescope.sources.landed import read_landed_csv
+from salescope.sources.paths import current_run, fingerprint, finish_run, new_run
 from salescope.sources.tables import read_raw_sales, read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -64,17 +63,31 @@ def quarantine_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_raw_sales(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean the raw extract, write clean, quarantine and audit tables, return the clean table.
+    """Clean the raw extract, write clean, quarantine and audit tables, return the clean table."""
+    return clean_extract(read_raw_sales(spark, tables_dir), out_dir or default_clean_dir(spark, tables_dir))
+
+
+def clean_landed_csv(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> DataFrame:
+    """Clean an extract that landed as CSV files with readable headers, as `clean_raw_sales` does.
+
+    Columns are found by name in each file, whatever their order and the headers' case and
+    padding; a file without one of them stops the job.
+    """
+    out_dir = out_dir or output_path(spark, "cleaning", f"{fingerprint(spark, csv_path)}-{_rules_digest()}")
+    return clean_extract(read_landed_csv(spark, csv_path, RAW_BUSINESS_SCHEMA), out_dir)
+
+
+def clean_extract(raw: DataFrame, out_dir: str) -> DataFrame:
+    """Clean the lines of an extract, write clean, quarantine and audit tables, return the clean table.
 
     Every run writes a folder of its own under `out_dir` and marks it as finished at the
     end. Readers take the newest finished run, so a table in use is never overwritten and a
     run that fails leaves the last good one in place.
     """
-    out_dir = out_dir or default_clean_dir(spark, tables_dir)
-    run = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    run_dir = posixpath.join(out_dir, "runs", run)
+    spark = raw.sparkSession
+    run_dir = new_run(out_dir)
     # Deduplicated lines with their copy counts feed all three outputs: one shuffle.
-    lines = checkpoint(cleaning.business_lines(read_raw_sales(spark, tables_dir))
+    lines = checkpoint(cleaning.business_lines(raw)
                        .groupBy(*RAW_BUSINESS_COLUMNS).agg(F.count(F.lit(1)).alias("__copies")))
     deduped = lines.drop("__copies")
     clean = cleaning.type_clean_rows(cleaning.keep_active(deduped))
@@ -82,7 +95,7 @@ def clean_raw_sales(spark: SparkSession, tables_dir: str, out_dir: str | None =
     write_parquet(cleaning.quarantine_inactive(deduped), posixpath.join(run_dir, "quarantine"))
     audit = cleaning.audit_of_counted_lines(lines)
     write_parquet(audit.coalesce(1), posixpath.join(run_dir, "cleaning_audit"))
-    create_mark(spark, posixpath.join(out_dir, "finished", run))
+    finish_run(spark, run_dir)
     counts = spark.read.parquet(posixpath.join(run_dir, "cleaning_audit")).first()
     log.info("cleaning audit: %s", counts.asDict() if counts else None)
     return spark.read.schema(CLEAN_SCHEMA).parquet(posixpath.join(run_dir, "clean_sales")).select(*CLEAN_COLUMNS)
@@ -90,12 +103,11 @@ def clean_raw_sales(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 def _recorded(spark: SparkSession, tables_dir: str, table: str, schema: StructType | None = None) -> DataFrame | None:
     """A table of the newest finished cleaning run for exactly these raw files, if any."""
-    target = default_clean_dir(spark, tables_dir)
-    finished = entry_names(spark, posixpath.join(target, "finished"))
-    if not finished:
+    run_dir = current_run(spark, default_clean_dir(spark, tables_dir))
+    if run_dir is None:
         return None
     reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(posixpath.join(target, "runs", finished[-1], table))
+    return reader.parquet(posixpath.join(run_dir, table))
 
 
 def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,6 +135,12 @@ def raw_table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.table_profile(read_table(spark, tables_dir, "rx_sales_raw"))
 
 
+def spelling_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Map variant spellings in the text columns of the clean sales to the preferred ones."""
+    names = [f.name for f in CLEAN_SCHEMA if isinstance(f.dataType, StringType)]
+    return spelling.spelling_map(clean_sales_of(spark, tables_dir), names)
+
+
 def clean_null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean columns that still hold nulls, with their null counts."""
     return quality.null_counts(clean_sales_of(spark, tables_dir))
@@ -305,3 +323,21 @@ WITH lines AS (
 SELECT lag_months, CAST(COUNT(*) AS BIGINT) AS lines, CAST(COUNT(DISTINCT source_file) AS BIGINT) AS files
 FROM lagged GROUP BY lag_months
 """
+
+SPELLING_MAP_SQL = f"""
+WITH {CLEAN_SALES_CTE},
+v AS (
+    SELECT column_name, value, COUNT(*) AS clean_rows
+    FROM (UNPIVOT (SELECT distributor, customer_name, city, country, channel, sub_channel, product_name,
+                          product_class, month, sales_rep, manager, sales_team FROM clean_sales)
+          ON COLUMNS(*) INTO NAME column_name VALUE value)
+    GROUP BY ALL
+),
+p AS (
+    SELECT *, first_value(value) OVER (
+        PARTITION BY column_name, regexp_replace(lower(nfc_normalize(value)), '\\s+', ' ', 'g')
+        ORDER BY clean_rows DESC, value) AS preferred
+    FROM v
+)
+SELECT column_name, value, preferred, CAST(clean_rows AS BIGINT) AS clean_rows FROM p WHERE value <> preferred
+"""

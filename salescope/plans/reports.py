@@ -16,6 +16,7 @@ from salescope.operators import explore
 from salescope.plans.cleaning import CLEAN_SALES_CTE, clean_sales_of
 from salescope.session import output_path
 from salescope.sources.files import write_parquet
+from salescope.sources.paths import finish_run, new_run
 from salescope.sources.tables import read_forecast_log
 
 
@@ -64,11 +65,22 @@ def performance_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
     return explore.performance_spread(clean_sales_of(spark, tables_dir))
 
 
+def territory_exclusivity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city: how many reps sell there, and which one holds how much of its sales."""
+    return explore.territory_exclusivity(clean_sales_of(spark, tables_dir))
+
+
 def flat_reporting_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the flat dashboard table (replacing the last one) and return it."""
-    path = posixpath.join(out_dir or output_path(spark, "dashboards"), "flat_reporting_table")
+    """Write the flat dashboard table and return it.
+
+    Without `out_dir`, the run gets a folder of its own and becomes the current one.
+    """
+    run_dir = out_dir or new_run(output_path(spark, "dashboards"))
+    path = posixpath.join(run_dir, "flat_reporting_table")
     flat = dash.flat_reporting_table(clean_sales_of(spark, tables_dir))
     write_parquet(flat, path)
+    if not out_dir:
+        finish_run(spark, run_dir)
     return spark.read.parquet(path)
 
 
@@ -273,3 +285,12 @@ FROM forecast_log GROUP BY date
 FORECAST_ERROR_BY_REP_SQL = """
 SELECT sales_rep, AVG(abs_error_rf) AS mean_abs_error_rf FROM forecast_log GROUP BY sales_rep
 """
+
+TERRITORY_EXCLUSIVITY_SQL = f"""
+WITH {CLEAN_SALES_CTE},
+r AS (SELECT city, country, sales_rep, SUM(sales) AS s FROM clean_sales GROUP BY ALL)
+SELECT city, country, CAST(COUNT(sales_rep) AS BIGINT) AS reps, CAST(SUM(s) AS DOUBLE) AS total_sales,
+       arg_min(sales_rep, (-s, sales_rep)) FILTER (WHERE sales_rep IS NOT NULL) AS lead_rep,
+       CAST(MAX(s) FILTER (WHERE sales_rep IS NOT NULL) AS DOUBLE) / CAST(SUM(s) AS DOUBLE) AS lead_share
+FROM r GROUP BY city, country
+"""

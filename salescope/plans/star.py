@@ -8,41 +8,51 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.operators import quality
+from salescope.operators import loading, quality
 from salescope.operators import star as ops
+from salescope.operators.cleaning import business_lines, drop_exact_duplicates, keep_active, rename_columns
 from salescope.plans.cleaning import CLEAN_SALES_CTE, clean_sales_of
 from salescope.schemas import DIMENSIONS, STAR_SCHEMAS, STAR_TABLES
-from salescope.session import output_path
+from salescope.session import checkpoint, fresh_path, output_path
 from salescope.sources.files import write_parquet
-from salescope.sources.tables import STORED_STAR_NAMES, read_star
+from salescope.sources.paths import finish_run, new_run
+from salescope.sources.tables import STORED_STAR_NAMES, read_raw_sales, read_star
 
 
 def build_star_schema(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build five dimensions and the fact from the clean sales, save all six, report row counts.
+    """Build five dimensions and the fact from the clean sales, save all six, report row counts."""
+    return ops.table_row_counts(build_star(spark, tables_dir, out_dir))
+
+
+def build_star(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> dict[str, DataFrame]:
+    """The six tables of the star, built from the clean sales and saved under `out_dir`.
 
     The clean table is the cleaning job's output for exactly these raw files
     (the job runs first when there is none), so the star never cleans twice.
-    The fact resolves its keys against the same checkpointed members the
-    dimensions were written from.
+    Without `out_dir`, the run gets a folder of its own and becomes the current one.
     """
-    out_dir = out_dir or output_path(spark, "star")
+    run_dir = out_dir or new_run(output_path(spark, "star"))
     clean = clean_sales_of(spark, tables_dir)
-    members = {}
-    for table in DIMENSIONS:
-        spec = ops.DIMENSION_SPECS[table]
-        m = ops.dimension_members(clean, spec)
-        write_parquet(ops.dimension_table(m, spec), posixpath.join(out_dir, table))
-        members[table] = m
+    members = _members(clean)
+    for table, rows in members.items():
+        write_parquet(ops.dimension_table(rows, ops.DIMENSION_SPECS[table]), posixpath.join(run_dir, table))
     fact = ops.fact_rows(clean, members, clean_is_stored=True)
-    write_parquet(fact, posixpath.join(out_dir, "fact_sales"))
-    saved = {t: spark.read.parquet(posixpath.join(out_dir, t)) for t in STAR_TABLES}
-    counts = ops.table_row_counts(saved)
+    write_parquet(fact, posixpath.join(run_dir, "fact_sales"))
+    if not out_dir:
+        finish_run(spark, run_dir)
+    saved = {t: spark.read.parquet(posixpath.join(run_dir, t)) for t in STAR_TABLES}
     ops.reconcile_fact(clean.count(), saved["fact_sales"].count())
-    return counts
+    return saved
 
 
 def _members(clean: DataFrame) -> dict[str, DataFrame]:
-    return {t: ops.dimension_members(clean, ops.DIMENSION_SPECS[t]) for t in DIMENSIONS}
+    """Numbered members of every dimension, stored so that the planner knows how few they are."""
+    spark, found = clean.sparkSession, {}
+    for table in DIMENSIONS:
+        path = fresh_path(spark, "members", table)
+        ops.dimension_members(clean, ops.DIMENSION_SPECS[table]).write.parquet(path)
+        found[table] = spark.read.parquet(path)
+    return found
 
 
 def dim_distributor_build(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,6 +113,27 @@ def star_type_bound_violations(spark: SparkSession, tables_dir: str) -> DataFram
     return quality.type_bound_violations(read_star(spark, tables_dir, DIMENSIONS))
 
 
+def extract_vs_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reconcile the warehouse fact with the clean extract per distributor and sale month."""
+    star = read_star(spark, tables_dir, ["fact_sales", "dim_distributor", "dim_date"])
+    return ops.extract_vs_warehouse(clean_sales_of(spark, tables_dir), star)
+
+
+def warehouse_load_check(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Split active sales lines by whether a strict load would take them; count refusals per column.
+
+    Writes `accepted` and `refused` under `out_dir`, the latter with the columns that refuse
+    each row. Numbers are judged as they landed, before any cast.
+    """
+    out_dir = out_dir or fresh_path(spark, "warehouse-load")
+    lines = drop_exact_duplicates(business_lines(read_raw_sales(spark, tables_dir)))
+    lines = checkpoint(rename_columns(keep_active(lines)))
+    marked = loading.with_refusals(lines)
+    write_parquet(marked.where(F.size("refused_by") == 0).drop("refused_by"), posixpath.join(out_dir, "accepted"))
+    write_parquet(marked.where(F.size("refused_by") > 0), posixpath.join(out_dir, "refused"))
+    return loading.load_check(lines)
+
+
 def save_star(star: dict[str, DataFrame], database: str = "sales",
               location: str | None = None) -> dict[str, str]:
     """Full refresh of the six tables as named catalog tables in `database`.
@@ -205,3 +236,18 @@ DIMENSION_MEMBERS_SQL = {
         SELECT DISTINCT date AS full_date, month AS month_name, month_num,
                CAST((month_num - 1) // 3 + 1 AS INTEGER) AS quarter, year FROM clean_sales""",
 }
+
+EXTRACT_VS_WAREHOUSE_SQL = f"""
+WITH {CLEAN_SALES_CTE},
+e AS (SELECT distributor, date, COUNT(*) AS n, SUM(sales) AS s FROM clean_sales GROUP BY ALL),
+w AS (
+    SELECT d.distributor_name AS distributor, t.full_date AS date, COUNT(*) AS n, SUM(f.sales) AS s
+    FROM fact_rx_sale f LEFT JOIN dim_distributor d USING (distributor_id) LEFT JOIN dim_date t USING (date_id)
+    GROUP BY ALL
+)
+SELECT coalesce(e.distributor, w.distributor) AS distributor, coalesce(e.date, w.date) AS date,
+       CAST(coalesce(e.n, 0) AS BIGINT) AS extract_rows, CAST(coalesce(w.n, 0) AS BIGINT) AS warehouse_rows,
+       coalesce(e.s, 0) AS extract_sales, coalesce(w.s, 0) AS warehouse_sales,
+       coalesce(e.s, 0) - coalesce(w.s, 0) AS sales_gap
+FROM e FULL OUTER JOIN w ON e.distributor IS NOT DISTINCT FROM w.distributor AND e.date IS NOT DISTINCT FROM w.date
+"""

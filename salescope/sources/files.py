@@ -8,7 +8,8 @@ unquoted field and the empty string as `""`. Padding is kept on write.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 CSV_OPTIONS = {
     "header": "true",
@@ -61,15 +62,13 @@ def read_raw_csv(spark: SparkSession, path: str, null_tokens: tuple[str, ...] =
     """Header CSV with inferred types, as an extract first lands (inference reads the data twice)."""
     df = spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "true").csv(path)
     if null_tokens:
-        from pyspark.sql import functions as F
         df = df.select(*[F.when(F.col(c).cast("string").isin(list(null_tokens)), None)
                          .otherwise(F.col(c)).alias(c) for c in df.columns])
     return df
 
 
-def read_dated_csv(spark: SparkSession, path: str, schema: StructType,
-                   dates: tuple[str, ...] = ("date",)) -> DataFrame:
-    """Typed CSV read whose named text columns hold yyyy-MM-dd dates."""
-    from pyspark.sql import functions as F
-    df = read_csv(spark, path, schema)
-    return df.withColumns({c: F.to_date(F.col(c), "yyyy-MM-dd") for c in dates if c in df.columns})
+def read_dated_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Typed CSV read that takes dates as text first, so that anything but yyyy-MM-dd stops the job."""
+    dates = [f.name for f in schema if isinstance(f.dataType, DateType)]
+    as_text = StructType([StructField(f.name, StringType()) if f.name in dates else f for f in schema])
+    return read_csv(spark, path, as_text).withColumns({c: F.to_date(c, "yyyy-MM-dd") for c in dates})

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import posixpath
+import time
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -30,20 +34,38 @@ def stream_source_path(spark: SparkSession, path: str) -> str:
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """Short digest of every file's name, size and modification time under `path`.
+    """Short digest of every file's name, size and modification time under `path`, which may be a pattern.
 
     Metadata only: it changes whenever the table's files change, without reading them.
     """
     import hashlib
     fs, p = _fs_path(spark, path)
     entries = []
-    it = fs.listFiles(p, True)
-    while it.hasNext():
-        st = it.next()
-        entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    for found in fs.globStatus(p) or []:
+        it = fs.listFiles(found.getPath(), True)
+        while it.hasNext():
+            st = it.next()
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
     return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()[:16]
 
 
+def new_run(out_dir: str) -> str:
+    """A folder for one run's tables under `out_dir`, so that tables in use are never overwritten."""
+    return posixpath.join(out_dir, "runs", f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+
+
+def finish_run(spark: SparkSession, run_dir: str) -> None:
+    """Mark a run's tables as complete; from now on they are the current ones."""
+    out_dir, name = posixpath.split(run_dir)
+    create_mark(spark, posixpath.join(posixpath.dirname(out_dir), "finished", name))
+
+
+def current_run(spark: SparkSession, out_dir: str) -> str | None:
+    """The folder of the newest finished run under `out_dir`."""
+    finished = entry_names(spark, posixpath.join(out_dir, "finished"))
+    return posixpath.join(out_dir, "runs", finished[-1]) if finished else None
+
+
 def entry_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the files and folders in a folder, sorted; none if it does not exist."""
     fs, p = _fs_path(spark, path)

@@ -95,7 +95,7 @@ def test_a_held_table_survives_another_run_and_a_failed_one(spark, scratch_dir,
     n = held.count()
     jobs.clean_raw_sales(spark, root)
     assert held.count() == n
-    monkeypatch.setattr(jobs, "create_mark", lambda *_: (_ for _ in ()).throw(OSError("stopped")))
+    monkeypatch.setattr(jobs, "finish_run", lambda *_: (_ for _ in ()).throw(OSError("stopped")))
     with pytest.raises(OSError):
         jobs.clean_raw_sales(spark, root)
     assert jobs.clean_sales_of(spark, root).count() == n

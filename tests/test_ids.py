@@ -3,7 +3,7 @@ import random
 import pandas as pd
 import pytest
 
-from salescope.functions.ids import rank_desc, with_dense_id
+from salescope.functions.ids import rank_desc, with_dense_id, with_file_row_number
 
 
 def _made_up_rows(n=5000, seed=3):
@@ -45,14 +45,19 @@ def test_dense_ids_cover_one_to_n(spark):
     assert out["id"].is_unique
 
 
-def test_dense_ids_on_stored_scan(spark, scratch_dir):
-    spark.range(0, 3000, numPartitions=4).write.parquet(scratch_dir + "/t")
-    df = spark.read.parquet(scratch_dir + "/t")
-    out = with_dense_id(df, "k", stored=True)
-    first = dict(out.select("id", "k").collect())
-    again = dict(out.select("id", "k").collect())
-    assert first == again
+def test_row_numbers_do_not_depend_on_how_files_are_split(spark, scratch_dir):
+    path = scratch_dir + "/t"
+    spark.range(0, 3000, numPartitions=4).write.option("parquet.block.size", 1024).parquet(path)
+    first = dict(with_file_row_number(spark.read.parquet(path), "k").select("id", "k").collect())
     assert sorted(first.values()) == list(range(1, 3001))
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        split = spark.read.parquet(path)
+        assert split.rdd.getNumPartitions() > 4
+        assert dict(with_file_row_number(split, "k").select("id", "k").collect()) == first
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
 
 
 def test_dense_ids_of_empty_input(spark):
