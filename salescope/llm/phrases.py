@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salescope.functions.ids import with_dense_id
+from salescope.functions.ids import with_file_row_number
 from salescope.llm.common import in_parts, stored, text_bytes
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"
@@ -225,7 +225,8 @@ def phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", min
     counts = stored(units.select(F.explode("words").alias("w")).groupBy("w.lang", "w.word").agg(
         F.sum("w.n").alias("f")), "word-counts")
     totals = counts.groupBy("lang").agg(F.sum("f").alias("n"))
-    words = stored(with_dense_id(counts.where(F.col("f") >= min_count), "id", stored=True), "frequent-words")
+    words = stored(counts.where(F.col("f") >= min_count), "frequent-words")
+    words = stored(with_file_row_number(words, "id"), "numbered-words")
     found = stored(frequent_sequences(units, words, min_count), "frequent-sequences")
 
     pairs, triples = found.where("w3 = 0").drop("w3"), found.where("w3 > 0")
