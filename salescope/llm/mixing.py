@@ -2,7 +2,8 @@
 
 Each source gets a target number of words. Its documents are dealt into blocks; the mix
 takes all of a source's blocks as often as the target allows and then, in a random order,
-as many more as fit, the last of them in part. That fixes how many blocks each source gives.
+as many more as fit, the last of them in part. Where long documents do not fit what is left
+of a target, others fill it, again if need be. That fixes how many blocks each source gives.
 
 A splitting tree then deals the blocks to output shards. A node holds the number of blocks
 of each source; half of them, drawn without replacement, go left and the rest right. These
@@ -15,7 +16,7 @@ All randomness is hashing with a seed: a run again gives the same mix.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ MAX_REPEATS = 3
 SHARD_WORDS = 4_000_000
 #: Documents of a block: the square root of a source's number, within these bounds.
 BLOCK_DOCUMENTS = (64, 4096)
+#: A source that lacks no more than this share of its target is full.
+FULL = 0.001
 
 
 def _hash(seed: int, *columns: str | Column) -> Column:
@@ -142,6 +145,35 @@ def _fitting(units: DataFrame, seed: int) -> DataFrame:
             .select("key", F.explode(filled).alias("unit")))
 
 
+def _fill(copies: DataFrame, max_repeats: int, seed: int) -> Iterator[DataFrame]:
+    """Further documents (key, block, unit, round) for sources that lack more than FULL allows.
+
+    `copies` has key, target, block, unit, words and how often a document is taken so far. Each
+    pass takes documents that fit what a source lacks, those taken least often first, block by
+    block in random order. It ends when every source is full or has nothing left that fits.
+    """
+    first = -1
+    while True:
+        lacking = copies.groupBy("key", "target").agg(
+            (F.col("target") - F.sum(F.col("words") * F.col("copies"))).alias("lack")).where(F.col("lack") > FULL * F.col("target"))
+        spare = copies.join(lacking.drop("target"), "key").where(
+            (F.col("copies") < max_repeats) & (F.col("words") > 0) & (F.col("words") <= F.col("lack")))
+        blocks = spare.groupBy("key", "lack", "copies", "block").agg(F.sum("words").alias("sum"))
+        random = Window.partitionBy("key").orderBy("copies", _hash(seed, F.lit(first), "block"), "block")
+        before = F.sum("sum").over(random.rowsBetween(Window.unboundedPreceding, 0)) - F.col("sum")
+        open_blocks = blocks.withColumn("room", F.col("lack") - before).where("room > 0").select("key", "copies", "block", "room")
+        taken = _fitting(spare.join(open_blocks, ["key", "copies", "block"]), seed)
+        more = stored(copies.join(taken, ["key", "unit"]).select(
+            "key", "block", "unit", (first - F.col("copies")).cast("int").alias("round")), "mix-fill")
+        if more.isEmpty():
+            return
+        yield more
+        first -= max_repeats + 1
+        again = more.select("key", "unit", F.lit(1).alias("again"))
+        copies = stored(copies.join(again, ["key", "unit"], "left").withColumn(
+            "copies", F.col("copies") + F.coalesce("again", F.lit(0))).drop("again"), "mix-copies-so-far")
+
+
 def mixture(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
             weights: Sequence[float] = WEIGHTS, max_repeats: int = MAX_REPEATS,
             shard_words: int = SHARD_WORDS, seed: int = 7) -> DataFrame:
@@ -175,7 +207,20 @@ def mixture(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sou
         F.array().cast("array<int>"))
     last = F.when((F.col("room") > 0) & (F.col("words") > 0), F.array(F.lit(0))).otherwise(F.array().cast("array<int>"))
     drawn = blocks.select("key", "block", "room", "words", F.explode(F.concat(whole, last)).alias("round"))
-    drawn = drawn.withColumn("partial", (F.col("round") == 0) & (F.col("words") > F.col("room")))
+    drawn = stored(drawn.withColumn("partial", (F.col("round") == 0) & (F.col("words") > F.col("room"))), "mix-rounds")
+
+    # What the last round takes of the block that the target cuts, then what fills the rest.
+    candidates = units.join(drawn.where("partial").select("key", "block", "room"), ["key", "block"])
+    fitting = stored(_fitting(candidates, seed).withColumn("round", F.lit(0)), "mix-cut")
+    last = units.join(drawn.where("round = 0").select("key", "block", "partial"), ["key", "block"]).join(
+        fitting, ["key", "unit"], "left").where("not partial or round = 0").select("key", "unit", F.lit(1).alias("last"))
+    copies = stored(units.join(last, ["key", "unit"], "left").join(sources.select("key", "target", "rounds"), "key").select(
+        "key", "target", "block", "unit", "words", (F.col("rounds") + F.coalesce("last", F.lit(0))).cast("int").alias("copies")),
+        "mix-copies-so-far")
+    drawn = drawn.select("key", "block", "round", "partial")
+    for more in _fill(copies, max_repeats, seed):
+        drawn = drawn.unionByName(more.select("key", "block", "round").distinct().withColumn("partial", F.lit(True)))
+        fitting = fitting.unionByName(more.select("key", "unit", "round"))
     place = Window.partitionBy("key").orderBy(_hash(seed, "round", "block"), "round", "block")
     drawn = stored(drawn.withColumn("draw", F.row_number().over(place).cast("long")), "mix-draws")
 
@@ -187,11 +232,9 @@ def mixture(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sou
         "key", "shard", F.explode(F.sequence(F.col("up_to") - F.col("n") + 1, F.col("up_to"))).alias("draw"))
     placed = drawn.join(slots, ["key", "draw"])
 
-    partial = placed.where("partial")
-    candidates = units.join(partial.select("key", "block", "room"), ["key", "block"])
-    fitting = _fitting(candidates, seed).withColumn("fits", F.lit(True))
-    copies = (units.join(placed.select("key", "block", "partial", "shard"), ["key", "block"])
-              .join(fitting, ["key", "unit"], "left").where("not partial or fits")
+    fitting = fitting.withColumn("fits", F.lit(True))
+    copies = (units.join(placed.select("key", "block", "round", "partial", "shard"), ["key", "block"])
+              .join(fitting, ["key", "unit", "round"], "left").where("not partial or fits")
               .groupBy("key", "unit").agg(F.sort_array(F.collect_list("shard")).alias("shards")))
     return (rows.join(sources.select("key", "source_size", "target"), "key")
             .join(copies, ["key", "unit"], "left")
