@@ -45,7 +45,7 @@ _KEY = ("url_key", "captured_at", "record")
 
 
 def find_revisits(pages: DataFrame, id_col: str, payload_col: str) -> DataFrame:
-    """(id, refers_to) for pages whose payload equals that of a page with a larger id.
+    """(id, digest, refers_to) for pages whose payload equals that of a page with a larger id.
 
     Only payloads of at least MIN_REVISIT_BYTES count. Null ids and payloads never match.
     """
@@ -54,7 +54,7 @@ def find_revisits(pages: DataFrame, id_col: str, payload_col: str) -> DataFrame:
         F.col(id_col).alias("id"), F.sha2(payload.cast("binary"), 256).alias("digest")), "page-digests")
     largest = stored(digests.groupBy("digest").agg(F.max("id").alias("refers_to"), F.count(F.lit(1)).alias("n"))
                      .where("n > 1").drop("n"), "page-groups")
-    return digests.join(largest, "digest").where("id != refers_to").select("id", "refers_to").distinct()
+    return digests.join(largest, "digest").where("id != refers_to").select("id", "digest", "refers_to").distinct()
 
 
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,12 +68,15 @@ def write_archives(pages: DataFrame, path: str, captured_at: str, id_col: str =
     """Write one WARC record for each row of `pages` to a new folder at `path`.
 
     A null payload counts as empty and a null address is left out. White space in an address
-    is escaped.
+    is escaped. Pages that share an id each have their own record. No rows give no records.
     """
-    revisits = find_revisits(pages, id_col, payload_col).select(F.col("id").alias("__id"), "refers_to")
+    revisits = find_revisits(pages, id_col, payload_col).select(
+        F.col("id").alias("__id"), F.col("digest").alias("__digest"), "refers_to")
     marked = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"),
                           F.coalesce(F.col(payload_col), F.lit("")).alias("payload"))
-    marked = marked.join(revisits, F.col("id") == F.col("__id"), "left")
+    # Pages may share an id, so the payload has to match as well.
+    same = (F.col("id") == F.col("__id")) & (F.sha2(F.col("payload").cast("binary"), 256) == F.col("__digest"))
+    marked = marked.join(revisits, same, "left")
     revisit = F.col("refers_to").isNotNull()
 
     def line(name: str, *value) -> F.Column:
