@@ -25,6 +25,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from salescope.llm.common import in_parts, numbered, stored, text_bytes
 
 BLOCK_BYTES = 8192
+#: Groups with more than one in so many rows count as large.
+LARGE_SHARE = 10_000
 
 # A row is either a symbol of a batch (slot, symbol) or a text of it (row, slots).
 _STATE = ("batch long, slot int, symbol binary, row long, sha256 string, blocks int, "
@@ -152,6 +154,20 @@ def text_names(docs: DataFrame, id_col: str, text_col: str,
                                                   f"id {kind.simpleString()}")
 
 
+def _with_groups(names: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each text with its group's columns; the rows of a large group stay in the tasks they are in.
+
+    At most LARGE_SHARE groups hold more than one in LARGE_SHARE of all rows, so these can be
+    sent to every task. All other groups are too small to weigh on one.
+    """
+    keys = ["blocks", "name"]
+    groups = stored(groups, "text-groups")
+    total = groups.agg(F.sum("n")).first()[0] or 0
+    large = F.broadcast(groups.where(F.col("n") * LARGE_SHARE > total))
+    rest = names.join(large.select(*keys), keys, "left_anti")
+    return names.join(large, keys).unionByName(rest.join(groups, keys))
+
+
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per row of `docs`: id_col, keep_id, group_size, kept, text_sha256.
@@ -162,7 +178,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     names = stored(text_names(docs, id_col, text_col, block_bytes), "text-names")
     best = F.max(F.struct("id", "row"))
     groups = names.groupBy("blocks", "name").agg(best.alias("best"), F.count(F.lit(1)).alias("n"))
-    return names.join(groups, ["blocks", "name"]).select(
+    return _with_groups(names, groups).select(
         F.col("id").alias(id_col), F.col("best.id").alias("keep_id"), F.col("n").alias("group_size"),
         (F.col("row") == F.col("best.row")).alias("kept"), F.col("sha256").alias("text_sha256"))
 
