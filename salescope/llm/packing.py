@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope.llm.common import in_parts, stored
-from salescope.llm.tokens import id_checksums, tokenizer_definition, word_tokenizer
+from salescope.llm.tokens import MEMORY_WORDS, id_checksums, tokenizer_definition, word_tokenizer
 
 CAPACITY = 2048
 GROUPS = 256
@@ -150,10 +150,10 @@ def plan_packing(counts: dict[int, int], capacity: int = CAPACITY, groups: int =
     return runs
 
 
-def _pieces(definition: str, end_id: int, capacity: int):
+def _pieces(definition: str, end_id: int, capacity: int, memory_words: int):
     """Tokenize and cut; number the pieces of each length within the task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_tokenizer(definition).encode
+        encode = word_tokenizer(definition, memory_words).encode
         part, numbers = TaskContext.get().partitionId(), defaultdict(int)
         for batch in in_parts(batches):
             ids, rows = encode([t or "" for t in batch.column(1).to_pylist()], end_id), []
@@ -190,19 +190,21 @@ def _place(runs: list[Run], with_tokens: bool):
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 0, capacity: int = CAPACITY,
-                   id_col: str = "doc_id", text_col: str = "text", with_tokens: bool = True) -> DataFrame:
+                   id_col: str = "doc_id", text_col: str = "text", with_tokens: bool = True,
+                   memory_words: int = MEMORY_WORDS) -> DataFrame:
     """One row per piece: id_col, piece, start, length, tokens, ids_crc32, sequence_id, offset.
 
     Every whole text is encoded and ends with `end_id`. Documents above `capacity` tokens are
     cut into full pieces, of which only the first may be shorter. Pieces lie in their
     sequence without gaps. ids_crc32 is the CRC-32 of a piece's ids as stored; without
-    `with_tokens` the ids themselves are left out. A null text counts as empty and still has its end token. No rows
-    give no rows.
+    `with_tokens` the ids themselves are left out. Workers remember the ids of about twice
+    `memory_words` words, which trades memory for time and changes no result. A null text
+    counts as empty and still has its end token. No rows give no rows.
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = source.schema["id"].dataType.simpleString()
     columns = f"id {kind}, piece int, start long, length long"
-    pieces = stored(source.mapInArrow(_pieces(tokenizer_definition(tokenizer_file), end_id, capacity),
+    pieces = stored(source.mapInArrow(_pieces(tokenizer_definition(tokenizer_file), end_id, capacity, memory_words),
                                       f"{columns}, part int, number long, tokens array<int>"),
                     "pieces", **{"parquet.enable.dictionary#tokens.list.element": "false"})
     by_part = pieces.groupBy("length", "part").agg(F.count(F.lit(1)).alias("n"))

@@ -38,7 +38,8 @@ def _slices(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[b
 class WordTokenizer:
     """Encodes texts as lists of ids, each distinct word once."""
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, memory_words: int = MEMORY_WORDS):
+        self.memory_words = memory_words
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.apart = [_PART, *(t.content for t in self.tokenizer.get_added_tokens_decoder().values())]
         self.part_ids = self.tokenizer.encode(f" {_PART}", add_special_tokens=False).ids
@@ -95,7 +96,7 @@ class WordTokenizer:
         # A word with the sign that parts words comes from a text that is encoded whole.
         for i, ids in zip(new, self._new_ids([words[i] for i in new])):
             found[i] = ids
-        if len(self.words) > MEMORY_WORDS:
+        if len(self.words) > self.memory_words:
             self.words, self.older = {}, self.words
         self.words.update(zip(words, found))
         return found
@@ -128,9 +129,9 @@ class WordTokenizer:
 
 
 @lru_cache(maxsize=2)
-def word_tokenizer(tokenizer_json: str) -> WordTokenizer:
+def word_tokenizer(tokenizer_json: str, memory_words: int = MEMORY_WORDS) -> WordTokenizer:
     """One tokenizer for each Python worker, which keeps it from task to task."""
-    return WordTokenizer(tokenizer_json)
+    return WordTokenizer(tokenizer_json, memory_words)
 
 
 def tokenizer_definition(path: str) -> str:
