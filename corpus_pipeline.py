@@ -36,7 +36,8 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of documents with their token ids and their places in the training sequences."""
-    return pack_documents(docs, tokenizer_path("byte_bpe_50k.json"))
+    # Workers still hold memory of the stages before, so they remember fewer words than they could.
+    return pack_documents(docs, tokenizer_path("byte_bpe_50k.json"), memory_words=60_000)
 
 
 STAGES = [
