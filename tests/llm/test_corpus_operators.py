@@ -308,3 +308,34 @@ def test_license_versions_and_texts(spark):
         texts["LGPL-3.0"]: {"LGPL-3.0"}, texts["GFDL-1.3"]: {"GFDL-1.3"}, texts["GPL-2.0"]: {"GPL", "GPL-2.0"}}
     found = find_licenses(spark.createDataFrame(list(enumerate(wanted)), "doc_id long, text string")).collect()
     assert [{r.license for r in found if r.doc_id == i} for i in range(len(wanted))] == list(wanted.values())
+
+
+def test_edited_license_texts_are_retrieved(spark):
+    """Words replaced or put in all over a text leave four fifths of its shingles, and no window as it was."""
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(3000)]
+    wording = [rng.choices(words, k=rng.randint(9, 600)) for _ in range(60)]
+    templates = [(f"license {i}", " ".join(w), []) for i, w in enumerate(wording)]
+    texts = []
+    for w in wording:
+        edited = [["put in", x] if i % 24 == 23 else [x] for i, x in enumerate(w)]
+        replaced = ["other" if i % 30 == 29 else x for i, x in enumerate(w)]
+        around = rng.choices(words, k=rng.randint(0, 90))
+        texts += [" ".join([*around, *sum(edited, []), *around]), " ".join([*around, *replaced]), " ".join(around)]
+
+    def shingles(text):
+        w = text.split()
+        return {tuple(w[i:i + 5]) for i in range(len(w) - 4)}
+
+    wanted = {(i, name) for i, text in enumerate(texts) for name, template, _ in templates
+              if len(shingles(template) & shingles(text)) >= 0.8 * len(shingles(template))}
+    assert len(wanted) > 100
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(r.doc_id, r.license) for r in find_licenses(docs, templates=templates).collect()} == wanted
+
+
+def test_license_finds_of_null_and_repeated_ids(spark):
+    rows = [(None, "licensed under the MIT License"), (None, "licensed under the ISC License"), (1, "released under the MIT License"),
+            (1, "released under the MIT License"), (1, "no license here, only more words than five")]
+    found = find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.license) for r in found) == [(0, "ISC"), (0, "MIT"), (1, "MIT")]
