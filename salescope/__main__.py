@@ -12,11 +12,11 @@ from __future__ import annotations
 import argparse
 import sys
 
-from salescope.plans import cleaning, exports, forecasting, reports, star, streams, warehouse
+from salescope.plans import cleaning, exports, forecasting, planning, reports, star, streams, warehouse
 from salescope.session import build_session
 from salescope.sources.files import write_csv, write_parquet
 
-JOB_MODULES = [warehouse, cleaning, reports, star, forecasting, streams, exports]
+JOB_MODULES = [warehouse, cleaning, reports, star, forecasting, streams, exports, planning]
 _SKIP = {"clean_sales_of", "build_star", "default_clean_dir", "raw_lines_sql", "save_star"}
 
 
