@@ -48,24 +48,35 @@ def _shingles(text: Column) -> Column:
         lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(SHINGLE)]))))[0]
 
 
-def _least(shingles: Column, length: int, step: int) -> Column:
-    """The MinHash values of all windows of `length` shingles that begin every `step` shingles."""
-    if length == 1:
-        return shingles
-    seeds = F.array(*[F.lit(b) for b in (BANDS if length == WINDOWS[-1] else BANDS[:1])])
+def _short_values(shingles: Column) -> Column:
+    """The smallest shingle of every window of WINDOWS[1] shingles, in numbers that no other window uses."""
+    return F.transform(F.sequence(F.lit(0), F.size(shingles) - 1), lambda at: F.least(
+        *[F.get(shingles, at + k) for k in range(WINDOWS[1])]).bitwiseXOR(F.lit(BANDS[0] ^ 1)))
+
+
+def _long_values(shingles: Column, step: int) -> Column:
+    """One value for each band and window of WINDOWS[2] shingles; windows begin every `step` shingles.
+
+    A window is two neighbouring halves, so that each half is hashed once for both windows that have it.
+    """
+    half, seeds = WINDOWS[2] // 2, F.array(*[F.lit(b) for b in BANDS])
     starts = F.sequence(F.lit(1), F.size(shingles), F.lit(step))
-    return F.flatten(F.transform(starts, lambda at: F.transform(F.array(F.slice(shingles, at, length)), lambda window: F.transform(
-        seeds, lambda seed: F.array_min(F.transform(window, lambda shingle: shingle.bitwiseXOR(seed)))))[0]))
+    halves = F.transform(starts, lambda at: F.transform(F.array(F.slice(shingles, at, half)), lambda part: F.transform(
+        seeds, lambda seed: F.array_min(F.transform(part, lambda shingle: shingle.bitwiseXOR(seed)))))[0])
+    # The last windows lack their second half.
+    return F.transform(F.array(halves), lambda h: F.flatten(F.zip_with(
+        h, F.slice(h, half // step + 1, F.size(h)), lambda one, other: F.zip_with(
+            one, F.coalesce(other, one), lambda a, b: F.least(a, b)))))[0]
 
 
 def _retrieved(texts: DataFrame, wording: DataFrame) -> DataFrame:
     """(id, text_hash, candidates): the templates that windows of a text share a MinHash value with."""
     need = F.ceil(F.size("all") * MIN_CONTAINMENT)
-    own = F.when(need >= WINDOWS[2], _least(F.col("all"), WINDOWS[2], 1)).when(
-        need >= WINDOWS[1], _least(F.col("all"), WINDOWS[1], 1)).otherwise(F.col("all"))
+    own = F.when(need >= WINDOWS[2], _long_values(F.col("all"), 1)).when(
+        need >= WINDOWS[1], _short_values(F.col("all"))).otherwise(F.col("all"))
     bands = stored(wording.select("template", F.explode(own).alias("value")).groupBy("value").agg(
         F.collect_set("template").alias("templates")), "license-bands")
-    windows = F.concat(*[_least(F.col("all"), length, step) for length, step in zip(WINDOWS, (1, 1, 8))])
+    windows = F.concat("all", _short_values(F.col("all")), _long_values(F.col("all"), WINDOWS[2] // 2))
     met = texts.select("id", "text_hash", _shingles(F.col("text")).alias("all")).select(
         "id", "text_hash", F.explode(windows).alias("value")).join(F.broadcast(bands), "value")
     return met.select("id", "text_hash", F.explode("templates").alias("template")).groupBy("id", "text_hash").agg(
