@@ -26,7 +26,10 @@ MONTH_NAMES = [
 
 def strip_unicode(col: Column | str) -> Column:
     """Remove all Unicode white space from both ends; inner text, case and nulls stay."""
-    return F.trim(F.col(col) if isinstance(col, str) else col, F.lit(UNICODE_WHITESPACE))
+    col = F.col(col) if isinstance(col, str) else col
+    # Most texts begin and end with a visible ASCII character, which is far quicker to see than to trim.
+    bare = F.substring(col, 1, 1).between("!", "~") & F.substring(col, -1, 1).between("!", "~")
+    return F.when(bare, col).otherwise(F.trim(col, F.lit(UNICODE_WHITESPACE)))
 
 
 def month_position(col: Column | str) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salescope.functions.copies import without_copies
 from salescope.functions.money import amount_mismatch
 from salescope.functions.text import checked_month_number, normalize_column_name, strip_unicode
 from salescope.schemas import CLEAN_COLUMNS, PRICE_TYPE, RAW_BUSINESS_COLUMNS, SALES_TYPE
@@ -134,21 +135,31 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
 
     dedup_rows = quarantined_rows + unclassified_rows + clean_rows.
     """
-    lines = business_lines(raw).groupBy(*RAW_BUSINESS_COLUMNS).agg(F.count(F.lit(1)).alias("__copies"))
-    return audit_of_counted_lines(lines)
+    lines = business_lines(raw)
+    return audit_of_lines(lines, without_copies(lines)[1])
 
 
-def audit_of_counted_lines(lines: DataFrame) -> DataFrame:
-    """Audit row from deduplicated lines carrying their copy count in `__copies`."""
+def audit_of_lines(lines: DataFrame, copied: DataFrame) -> DataFrame:
+    """Audit row from all lines and, once each, those that have copies, with their number in `copies`.
+
+    Every line counts, less the surplus ones among the copied.
+    """
+    measures = ["quantity", "price", "sales"]
+    n = F.col("__n")
+    counted = lines.select(*measures, F.lit(1).cast("long").alias("__n")).unionByName(
+        copied.select(*measures, (1 - F.col("copies")).alias("__n")))
+
+    def kept(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, n)), F.lit(0))
+
     active = is_active()
-    a = lines.agg(
-        F.sum("__copies").alias("raw_rows"),
-        F.count(F.lit(1)).alias("dedup_rows"),
-        F.count_if(is_inactive()).alias("quarantined_rows"),
-        F.count_if(active).alias("clean_rows"),
-        F.count_if(active & amount_mismatch("price", "quantity", "sales")).alias("amount_mismatches"),
-    )
-    return audit_columns(a)
+    return audit_columns(counted.agg(
+        F.count_if(n == 1).alias("raw_rows"),
+        kept(F.lit(True)).alias("dedup_rows"),
+        kept(is_inactive()).alias("quarantined_rows"),
+        kept(active).alias("clean_rows"),
+        kept(active & amount_mismatch("price", "quantity", "sales")).alias("amount_mismatches"),
+    ))
 
 
 def audit_columns(a: DataFrame) -> DataFrame:

@@ -18,10 +18,11 @@ from pyspark.sql.types import StringType, StructType
 
 from salescope import schemas
 from salescope.functions import money, text
+from salescope.functions.copies import without_copies
 from salescope.functions.text import MONTH_NAMES, UNICODE_WHITESPACE
 from salescope.operators import cleaning, quality, spelling
 from salescope.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_BUSINESS_COLUMNS, RAW_BUSINESS_SCHEMA
-from salescope.session import checkpoint, output_path
+from salescope.session import output_path, stored
 from salescope.sources.files import write_parquet
 from salescope.sources.landed import read_landed_csv
 from salescope.sources.paths import current_run, fingerprint, finish_run, new_run
@@ -74,7 +75,8 @@ def clean_landed_csv(spark: SparkSession, csv_path: str, out_dir: str | None = N
     padding; a file without one of them stops the job.
     """
     out_dir = out_dir or output_path(spark, "cleaning", f"{fingerprint(spark, csv_path)}-{_rules_digest()}")
-    return clean_extract(read_landed_csv(spark, csv_path, RAW_BUSINESS_SCHEMA), out_dir)
+    # Stored, as cleaning reads its input several times and CSV is slow to parse.
+    return clean_extract(stored(read_landed_csv(spark, csv_path, RAW_BUSINESS_SCHEMA), "landed"), out_dir)
 
 
 def clean_extract(raw: DataFrame, out_dir: str) -> DataFrame:
@@ -86,14 +88,12 @@ def clean_extract(raw: DataFrame, out_dir: str) -> DataFrame:
     """
     spark = raw.sparkSession
     run_dir = new_run(out_dir)
-    # Deduplicated lines with their copy counts feed all three outputs: one shuffle.
-    lines = checkpoint(cleaning.business_lines(raw)
-                       .groupBy(*RAW_BUSINESS_COLUMNS).agg(F.count(F.lit(1)).alias("__copies")))
-    deduped = lines.drop("__copies")
+    lines = cleaning.business_lines(raw)
+    deduped, copied = without_copies(lines)
     clean = cleaning.type_clean_rows(cleaning.keep_active(deduped))
     write_parquet(clean, posixpath.join(run_dir, "clean_sales"), partition_by=["year"])
     write_parquet(cleaning.quarantine_inactive(deduped), posixpath.join(run_dir, "quarantine"))
-    audit = cleaning.audit_of_counted_lines(lines)
+    audit = cleaning.audit_of_lines(lines, copied)
     write_parquet(audit.coalesce(1), posixpath.join(run_dir, "cleaning_audit"))
     finish_run(spark, run_dir)
     counts = spark.read.parquet(posixpath.join(run_dir, "cleaning_audit")).first()
@@ -127,7 +127,7 @@ def quarantine_inactive(spark: SparkSession, tables_dir: str) -> DataFrame:
     if recorded is not None:
         return recorded.select(*RAW_BUSINESS_COLUMNS)
     raw = read_raw_sales(spark, tables_dir)
-    return cleaning.quarantine_inactive(cleaning.drop_exact_duplicates(cleaning.business_lines(raw)))
+    return cleaning.drop_exact_duplicates(cleaning.quarantine_inactive(cleaning.business_lines(raw)))
 
 
 def raw_table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -52,6 +52,16 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return output_path(spark, *parts[:-1], f"{parts[-1]}-{uuid.uuid4().hex[:12]}")
 
 
+def stored(df, name: str):
+    """`df` written as Parquet to a new folder under the output root, and read back.
+
+    Cuts the plan as `checkpoint` does, in a tenth of the space, and later reads take only the columns they need.
+    """
+    path = fresh_path(df.sparkSession, "stored", name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure reliable checkpoints have a shared folder.
 

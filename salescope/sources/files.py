@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
+OPEN_FILES_KEY = "spark.sql.maxConcurrentOutputFileWriters"
+
 CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -39,13 +41,18 @@ CSV_READ_OPTIONS = {
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the table at `path`. Partitioned writes sort by the partition
-    columns inside each task so a task keeps one file open at a time."""
-    writer_df = df.sortWithinPartitions(*partition_by) if partition_by else df
-    writer = writer_df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    """Replace the table at `path`. A task of a partitioned write keeps the files of some
+    partitions open at once, and sorts its rows only if they belong to more than these."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    if not partition_by:
+        return writer.parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(OPEN_FILES_KEY)
+    conf.set(OPEN_FILES_KEY, max(int(before), 16))
+    try:
+        writer.partitionBy(*partition_by).parquet(path)
+    finally:
+        conf.set(OPEN_FILES_KEY, before)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
