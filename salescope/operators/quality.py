@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salescope.functions.copies import rows_with_hash, shared_hashes, signless
 from salescope.functions.text import strip_unicode
 from salescope.operators.cleaning import business_lines
 from salescope.schemas import RAW_BUSINESS_COLUMNS
+from salescope.session import stored
 
 
 def _present(field: T.StructField) -> Column:
@@ -55,12 +57,24 @@ def surplus_copies(df: DataFrame, cols: list[str] | None = None) -> Column:
 
 
 def duplicate_profile(raw: DataFrame) -> DataFrame:
-    """Surplus copies by whole stored row, by business columns, and by trimmed business columns."""
-    spark = raw.sparkSession
-    return spark.range(1).select(
-        surplus_copies(raw).alias("exact_copies"),
-        surplus_copies(raw.select(*RAW_BUSINESS_COLUMNS)).alias("business_copies"),
-        surplus_copies(business_lines(raw)).alias("trimmed_copies"),
+    """Surplus copies by whole stored row, by business columns, and by trimmed business columns.
+
+    Rows that are equal in any of these ways are equal once trimmed, so only rows whose trimmed
+    line shares its hash with another are compared.
+    """
+    def trimmed(name: str) -> Column:
+        kind = raw.schema[name].dataType
+        if isinstance(kind, T.StringType):
+            return strip_unicode(name)
+        return signless(F.nanvl(name, F.lit(None).cast(kind))) if isinstance(kind, (T.DoubleType, T.FloatType)) else F.col(name)
+
+    line_hash = F.xxhash64(*map(trimmed, RAW_BUSINESS_COLUMNS))
+    shared = shared_hashes(raw.select(line_hash.alias("__hash")))
+    alike = raw if shared is None else stored(rows_with_hash(raw, line_hash, shared), "alike")
+    return raw.sparkSession.range(1).select(
+        surplus_copies(alike).alias("exact_copies"),
+        surplus_copies(alike.select(*RAW_BUSINESS_COLUMNS)).alias("business_copies"),
+        surplus_copies(business_lines(alike)).alias("trimmed_copies"),
     )
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salescope.functions import copies
-from salescope.operators import cleaning
+from salescope.operators import cleaning, quality
 from salescope.schemas import RAW_SCHEMA
 
 ROWS = [("a", 0.0), ("a", -0.0), ("a", 1.0), (None, 1.0), (None, 1.0), ("b", None), ("", None), ("b", 2.0)]
@@ -36,3 +36,10 @@ def test_rows_without_copies_are_not_shuffled(spark):
     distinct, copied = copies.without_copies(cleaning.business_lines(_raw(spark)))
     assert distinct.count() == 40 and copied.count() == 3
     assert "hashpartitioning" not in distinct._jdf.queryExecution().toString()
+
+
+def test_only_rows_that_may_have_copies_are_compared(spark, monkeypatch):
+    compared, plain = [], quality.surplus_copies
+    monkeypatch.setattr(quality, "surplus_copies", lambda df, *a: compared.append(df.count()) or plain(df, *a))
+    assert tuple(quality.duplicate_profile(_raw(spark)).first()) == (1, 2, 3)
+    assert compared == [6, 6, 6]
