@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from salescope.functions import copies
 from salescope.operators import cleaning, quality
-from salescope.schemas import RAW_SCHEMA
+from salescope.operators import star as star_ops
+from salescope.plans import star
+from salescope.schemas import CLEAN_SCHEMA, RAW_SCHEMA
 
 ROWS = [("a", 0.0), ("a", -0.0), ("a", 1.0), (None, 1.0), (None, 1.0), ("b", None), ("", None), ("b", 2.0)]
 
@@ -43,3 +45,15 @@ def test_only_rows_that_may_have_copies_are_compared(spark, monkeypatch):
     monkeypatch.setattr(quality, "surplus_copies", lambda df, *a: compared.append(df.count()) or plain(df, *a))
     assert tuple(quality.duplicate_profile(_raw(spark)).first()) == (1, 2, 3)
     assert compared == [6, 6, 6]
+
+
+def test_the_fact_is_not_shuffled_for_small_dimensions(spark, monkeypatch):
+    row = spark.range(20).select(*[F.lit("1").cast(f.dataType).alias(f.name) for f in CLEAN_SCHEMA if f.name != "date"],
+                                 F.lit("2020-05-01").cast("date").alias("date"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10b")
+    try:
+        fact = star_ops.resolve_keys(row, star._members(row))
+        assert "SortMergeJoin" not in fact._jdf.queryExecution().toString() and fact.count() == 20
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
