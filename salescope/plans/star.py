@@ -8,12 +8,13 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salescope.functions.copies import without_copies
 from salescope.operators import loading, quality
 from salescope.operators import star as ops
-from salescope.operators.cleaning import business_lines, drop_exact_duplicates, keep_active, rename_columns
+from salescope.operators.cleaning import business_lines, keep_active, rename_columns
 from salescope.plans.cleaning import CLEAN_SALES_CTE, clean_sales_of
 from salescope.schemas import DIMENSIONS, STAR_SCHEMAS, STAR_TABLES
-from salescope.session import checkpoint, fresh_path, output_path
+from salescope.session import fresh_path, output_path, stored
 from salescope.sources.files import write_parquet
 from salescope.sources.paths import finish_run, new_run
 from salescope.sources.tables import STORED_STAR_NAMES, read_raw_sales, read_star
@@ -134,8 +135,8 @@ def warehouse_load_check(spark: SparkSession, tables_dir: str, out_dir: str | No
     each row. Numbers are judged as they landed, before any cast.
     """
     out_dir = out_dir or fresh_path(spark, "warehouse-load")
-    lines = drop_exact_duplicates(business_lines(read_raw_sales(spark, tables_dir)))
-    lines = checkpoint(rename_columns(keep_active(lines)))
+    lines, _ = without_copies(business_lines(read_raw_sales(spark, tables_dir)))
+    lines = stored(rename_columns(keep_active(lines)), "active")
     marked = loading.with_refusals(lines)
     write_parquet(marked.where(F.size("refused_by") == 0).drop("refused_by"), posixpath.join(out_dir, "accepted"))
     write_parquet(marked.where(F.size("refused_by") > 0), posixpath.join(out_dir, "refused"))

@@ -57,3 +57,12 @@ def test_the_fact_is_not_shuffled_for_small_dimensions(spark, monkeypatch):
         assert "SortMergeJoin" not in fact._jdf.queryExecution().toString() and fact.count() == 20
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_the_load_check_does_not_shuffle_lines_without_copies(spark, scratch_dir, monkeypatch):
+    _raw(spark).write.parquet(f"{scratch_dir}/rx_sales_raw.parquet")
+    plans, plain = [], star.stored
+    monkeypatch.setattr(star, "stored", lambda df, name: plans.append(df._jdf.queryExecution().toString()) or plain(df, name))
+    star.warehouse_load_check(spark, scratch_dir, f"{scratch_dir}/out")
+    assert len(plans) == 1 and "hashpartitioning" not in plans[0]
+    assert sum(spark.read.parquet(f"{scratch_dir}/out/{t}").count() for t in ("accepted", "refused")) == 40
