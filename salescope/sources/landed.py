@@ -16,21 +16,32 @@ from salescope.sources.files import CSV_READ_OPTIONS
 _FIELD = r',("(?:[^"]|"")*+"|[^",]*+)'
 
 
+def _unquoted(text: Column) -> Column:
+    """Without quotes and byte order mark. `replace` is far quicker than `translate` on text that holds neither."""
+    return F.replace(F.replace(text, F.lit('"'), F.lit("")), F.lit("\ufeff"), F.lit(""))
+
+
+def _spelled(text: Column) -> Column:
+    """In lower case, with `_` for space and hyphen."""
+    return F.replace(F.replace(F.lower(text), F.lit(" "), F.lit("_")), F.lit("-"), F.lit("_"))
+
+
 def _named(header: Column) -> Column:
     """A header as a column name: outer white space, quotes and byte order mark off, `_` for space and hyphen."""
-    return F.translate(F.lower(strip_unicode(F.translate(header, '"﻿', ""))), " -", "__")
+    return _spelled(strip_unicode(_unquoted(header)))
 
 
 def _headers(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
-    """(file, names) of each file's header: the line that holds all of `names`."""
+    """(file, names, places) of each file's header, the line that holds all of `names`; `places` has their positions."""
     lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), "value")
     # A line of data lacks the first of the names already, so most are never taken apart.
-    likely = lines.where(reduce(Column.__and__, [_named(F.col("value")).contains(n) for n in names]))
+    likely = lines.where(reduce(Column.__and__, [_spelled(_unquoted(F.col("value"))).contains(n) for n in names]))
     fields = F.transform(F.regexp_extract_all(F.concat(F.lit(","), "value"), F.lit(_FIELD), F.lit(1)), _named)
     found = likely.select("file", fields.alias("names")).where(F.size(F.array_except(F.lit(names), "names")) == 0)
     # Stored: one row a file, whose size the planner then knows when it joins them to all lines.
     target = fresh_path(spark, "landed", "headers")
-    found.groupBy("file").agg(F.min("names").alias("names")).write.parquet(target)
+    places = F.array(*[F.array_position("names", n).cast("int") for n in names])
+    found.groupBy("file").agg(F.min("names").alias("names")).withColumn("places", places).write.parquet(target)
     return spark.read.parquet(target)
 
 
@@ -51,10 +62,12 @@ def read_landed_csv(spark: SparkSession, path: str, schema: StructType) -> DataF
     values = lines.select(F.array(*fields).alias("values"), F.col("_metadata.file_path").alias("file"))
     missing = F.raise_error(F.concat(F.lit("a column is missing in the header of "), "file"))
     known = values.join(headers, "file", "left").withColumn("names", F.when(F.col("names").isNull(), missing).otherwise(F.col("names")))
-    rows = known.where(F.transform("values", _named) != F.col("names"))
+    # Only a line that begins as its file's header does is compared with all of it.
+    first = _named(F.element_at("values", 1)).eqNullSafe(F.element_at("names", 1))
+    rows = known.where(~(first & (F.transform("values", _named) == F.col("names"))))
 
-    def column(field) -> Column:
-        value = F.element_at("values", F.array_position("names", field.name).cast("int"))
+    def column(at: int, field) -> Column:
+        value = F.element_at("values", F.element_at("places", at + 1))
         typed = value if isinstance(field.dataType, StringType) else F.when(value != "", value).cast(field.dataType)
         return typed.alias(field.name)
-    return rows.select(*map(column, schema.fields))
+    return rows.select(*[column(i, f) for i, f in enumerate(schema.fields)])

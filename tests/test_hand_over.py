@@ -58,6 +58,12 @@ def test_a_missing_column_stops_the_job(spark, tmp_path):
         read_landed_csv(spark, str(tmp_path), RAW_BUSINESS_SCHEMA).collect()
 
 
+def test_names_are_looked_up_once_a_file(spark, tmp_path):
+    landed(tmp_path, "a.csv", RAW_BUSINESS_COLUMNS)
+    plan = read_landed_csv(spark, str(tmp_path), RAW_BUSINESS_SCHEMA)._jdf.queryExecution().optimizedPlan().toString()
+    assert "array_position" not in plan and "translate" not in plan
+
+
 def lines(spark, *changes):
     """Sales lines that any load takes, but for the given changes."""
     good = dict(distributor="D", customer_name="C", city="X", country=None, latitude=1.5, longitude=-179.5, channel="", sub_channel="S",
