@@ -10,6 +10,7 @@ from salescope.operators import star as star_ops
 from salescope.operators.spelling import spelling_map
 from salescope.plans import cleaning, exports, reports, star
 from salescope.schemas import CLEAN_SCHEMA, RAW_BUSINESS_COLUMNS, RAW_BUSINESS_SCHEMA, STAR_SCHEMAS
+from salescope.sources import files
 from salescope.sources.files import read_dated_csv, write_csv
 from salescope.sources.landed import read_landed_csv
 from tests.compare import assert_same_rows, duckdb_over
@@ -64,6 +65,14 @@ def test_names_are_looked_up_once_a_file(spark, tmp_path):
     assert "array_position" not in plan and "translate" not in plan
 
 
+def test_large_csv_exports_are_dealt_over_files(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(files, "ROWS_PER_CSV_FILE", 10)
+    rows = spark.range(0, 35, 1, 1).selectExpr("id", "concat('line\n', id) AS text")
+    write_csv(rows, f"{scratch_dir}/d")
+    back = files.read_csv(spark, f"{scratch_dir}/d", rows.schema)
+    assert len(back.inputFiles()) == 4 and sorted(back.collect()) == sorted(rows.collect())
+
+
 def lines(spark, *changes):
     """Sales lines that any load takes, but for the given changes."""
     good = dict(distributor="D", customer_name="C", city="X", country=None, latitude=1.5, longitude=-179.5, channel="", sub_channel="S",
