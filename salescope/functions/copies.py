@@ -37,6 +37,17 @@ def rows_with_hash(df: DataFrame, row_hash: Column, hashes: DataFrame, how: str
     return df.withColumn(name, row_hash).join(F.broadcast(hashes), name, how).select(*df.columns)
 
 
+def merged(rows: DataFrame, row_hash: Column, keys: list[str], values: dict[str, Column]) -> DataFrame:
+    """`rows` with those equal in `keys` (null equal to null) made one, whose other columns are the aggregates `values`.
+
+    `row_hash` is equal for equal keys. `rows` is read more than once.
+    """
+    shared = shared_hashes(rows.select(row_hash.alias(_HASH)))
+    several = rows if shared is None else rows_with_hash(rows, row_hash, shared)
+    one = stored(several.groupBy(*keys).agg(*[v.alias(c) for c, v in values.items()]), "copies").select(*rows.columns)
+    return one if shared is None else one.unionByName(rows_with_hash(rows, row_hash, shared, "left_anti"))
+
+
 def without_copies(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each distinct row once (null equal to null); and, stored, the rows that have copies, with their number in `copies`.
 

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 OPEN_FILES_KEY = "spark.sql.maxConcurrentOutputFileWriters"
+#: Partitions whose files a task keeps open at once: five years of months.
+MOST_OPEN = 64
 #: Rows of a CSV file, at most: about 100 MB of sales lines.
 ROWS_PER_CSV_FILE = 400_000
 
@@ -50,7 +52,7 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
         return writer.parquet(path)
     conf = df.sparkSession.conf
     before = conf.get(OPEN_FILES_KEY)
-    conf.set(OPEN_FILES_KEY, max(int(before), 16))
+    conf.set(OPEN_FILES_KEY, max(int(before), MOST_OPEN))
     try:
         writer.partitionBy(*partition_by).parquet(path)
     finally:

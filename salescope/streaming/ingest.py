@@ -80,10 +80,10 @@ def start_clean_ingest(spark: SparkSession, source: str, out_dir: str,
     def sink(batch: DataFrame, batch_id: int) -> None:
         new = log.first_seen(business_lines(batch), batch_id)
         try:
+            new.record()
             write_batch(type_clean_rows(new.lines.filter(is_active())), clean_path, batch_id)
             write_batch(new.lines.filter(is_inactive()).select(*RAW_BUSINESS_COLUMNS),
                         quarantine_path, batch_id)
-            new.record()
         finally:
             new.release()
 

@@ -4,9 +4,8 @@ A line is new when no earlier batch held an equal line (null equal to null).
 Earlier lines are kept as a table in shared storage, partitioned by sale
 period (year and month) and batch, so a batch reads only its own months, and within them
 first only a stored 64-bit hash of each line. Whole lines are read only to
-settle hash matches exactly. Each batch deduplicates its own lines with a plain
-aggregation first, which combines copies map-side: a line copied millions of
-times crosses the shuffle once per task, not once per copy.
+settle hash matches exactly. Each batch drops its own copies first, and only lines that
+share a hash are shuffled for that (see `salescope.functions.copies`).
 """
 
 from __future__ import annotations
@@ -15,9 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salescope.functions.copies import without_copies
 from salescope.schemas import RAW_BUSINESS_COLUMNS, RAW_BUSINESS_SCHEMA
 from salescope.sources.paths import path_exists
-from salescope.streaming.sinks import BATCH_COL, read_batches, write_batch
+from salescope.streaming.sinks import BATCH_COL, read_batch, read_batches, write_batch
 
 LINE_HASH = "line_hash"
 # Partition key of stored lines: the sale (year, month) as text that keeps null
@@ -66,9 +66,9 @@ def in_periods(periods: list[str]) -> Column:
     return F.col(PERIOD).isin(periods) if periods else F.lit(False)
 
 
-def unseen_lines(candidates: DataFrame, seen: DataFrame | None) -> tuple[DataFrame, list[DataFrame]]:
-    """Candidates equal to no seen line (null equal to null), and the persisted
-    intermediates the caller unpersists when done.
+def unseen_lines(candidates: DataFrame, seen: DataFrame | None) -> tuple[DataFrame, DataFrame | None, list[DataFrame]]:
+    """Candidates equal to no seen line (null equal to null), those equal to one (None if there are
+    none), and the persisted intermediates the caller unpersists when done.
 
     Both inputs carry the line keys; `seen` is None when nothing was stored yet.
     Candidates whose hash no seen line has are new without further reading;
@@ -77,17 +77,17 @@ def unseen_lines(candidates: DataFrame, seen: DataFrame | None) -> tuple[DataFra
     seen lines of the same hash.
     """
     if seen is None:
-        return candidates, []
+        return candidates, None, []
     hashes = seen.select(LINE_HASH).distinct().withColumn("__hit", F.lit(True))
     flagged = candidates.join(hashes, LINE_HASH, "left").persist()
     new = flagged.filter(F.col("__hit").isNull()).drop("__hit")
     matched = flagged.filter(F.col("__hit")).drop("__hit")
     if matched.isEmpty():
-        return new, [flagged]
+        return new, None, [flagged]
     cond = [F.col(f"n.{LINE_HASH}") == F.col(f"s.{LINE_HASH}")] + [
         F.col(f"n.{c}").eqNullSafe(F.col(f"s.{c}")) for c in RAW_BUSINESS_COLUMNS]
-    collided = matched.alias("n").join(seen.alias("s"), cond, "left_anti")
-    return new.unionByName(collided), [flagged]
+    collided, resent = (matched.alias("n").join(seen.alias("s"), cond, how) for how in ("left_anti", "left_semi"))
+    return new.unionByName(collided), resent, [flagged]
 
 
 class LineLog:
@@ -111,26 +111,34 @@ class LineLog:
 
     def first_seen(self, lines: DataFrame, batch_id: int) -> "NewLines":
         """Lines of this batch (18 trimmed business columns) that no earlier batch held."""
-        candidates = with_line_keys(lines.distinct()).persist()
-        new, held = unseen_lines(candidates, self.before(batch_id, batch_periods(candidates)))
-        if new is candidates:
-            return NewLines(self, batch_id, candidates, [])
-        return NewLines(self, batch_id, new.persist(), [*held, candidates])
+        return self.split(without_copies(lines)[0], batch_id)
+
+    def split(self, lines: DataFrame, batch_id: int) -> "NewLines":
+        """As `first_seen`, for lines without copies, which may have further columns."""
+        keyed = with_line_keys(lines)
+        new, resent, held = unseen_lines(keyed, self.before(batch_id, batch_periods(keyed)))
+        return NewLines(self, batch_id, new, resent, held)
 
 
 class NewLines:
-    """A batch's new lines (with their line keys), persisted until `release`."""
+    """A batch's new lines (with their line keys), and those that earlier batches held, if any.
+
+    Record them first: from then on `lines` reads what was stored instead of finding them anew.
+    """
 
-    def __init__(self, log: LineLog, batch_id: int, lines: DataFrame, held: list[DataFrame]):
+    def __init__(self, log: LineLog, batch_id: int, lines: DataFrame, resent: DataFrame | None, held: list[DataFrame]):
         self.log = log
         self.batch_id = batch_id
         self.lines = lines
+        self.resent = resent
         self.held = held
 
     def record(self) -> None:
         """Store the new lines as this batch's part of the log."""
+        schema = self.lines.schema
         write_batch(self.lines, self.log.path, self.batch_id, inner_partitions=(PERIOD,))
+        self.lines = read_batch(self.log.spark, self.log.path, schema, self.batch_id)
 
     def release(self) -> None:
-        for df in [self.lines, *self.held]:
+        for df in self.held:
             df.unpersist()

@@ -27,15 +27,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from salescope.functions.copies import without_copies
 from salescope.functions.ids import with_dense_id
 from salescope.operators import star as star_ops
 from salescope.operators.cleaning import business_lines, is_active, type_clean_rows
 from salescope.operators.star import DIMENSION_SPECS
 from salescope.schemas import CLEAN_SCHEMA, DIMENSIONS, STAR_SCHEMAS
+from salescope.session import stored
 from salescope.sources.paths import path_exists
 from salescope.streaming.ingest import raw_stream
 from salescope.streaming.lines import PERIOD, SEEN_SCHEMA, batch_periods, in_periods, unseen_lines, with_line_keys
-from salescope.streaming.sinks import read_batches, write_batch
+from salescope.streaming.sinks import read_batch, read_batches, write_batch
 
 MERGE_COL = "merge_batch"
 FILES_SCHEMA = T.StructType([T.StructField("source_file", T.StringType())])
@@ -96,15 +98,17 @@ class StarMerger:
         """Upsert one batch of landed rows; `batch_id` must be the same when the batch is redone."""
         spark = self.spark
         files = batch.select("source_file").distinct()
-        candidates = with_line_keys(business_lines(batch).distinct()).persist()
+        candidates = with_line_keys(without_copies(business_lines(batch))[0])
         # Equal lines share their sale year and month, so only those months of the
         # history are read.
         seen = (self.seen_lines(batch_id, batch_periods(candidates))
                 if path_exists(spark, self.path("seen_lines")) else None)
-        new_lines, held = unseen_lines(candidates, seen)
-        new_lines = new_lines.persist()
+        new_lines, _, held = unseen_lines(candidates, seen)
         try:
-            clean = type_clean_rows(new_lines.filter(is_active())).persist()
+            # Stored first and read back, so that they are found once. Nobody reads them before the commit mark.
+            write_batch(new_lines, self.path("seen_lines"), batch_id, MERGE_COL, inner_partitions=(PERIOD,))
+            new_lines = read_batch(spark, self.path("seen_lines"), SEEN_SCHEMA, batch_id, MERGE_COL)
+            clean = stored(type_clean_rows(new_lines.filter(is_active())), "merge")
             members_all = {}
             for table in DIMENSIONS:
                 spec = DIMENSION_SPECS[table]
@@ -119,15 +123,12 @@ class StarMerger:
                     read_batches(spark, self.path(table), _member_schema(table), MERGE_COL)
                     .filter(F.col(MERGE_COL) == batch_id).drop(MERGE_COL))
             fact_start = self.next_id("fact_sales", batch_id)
-            write_batch(star_ops.fact_rows(clean, members_all, fact_start),
+            write_batch(star_ops.fact_rows(clean, members_all, fact_start, clean_is_stored=True),
                         self.path("fact_sales"), batch_id, MERGE_COL)
             self._write_marks(batch_id)
-            write_batch(new_lines, self.path("seen_lines"), batch_id, MERGE_COL,
-                        inner_partitions=(PERIOD,))
             write_batch(files, self.path("merged_files"), batch_id, MERGE_COL)
-            clean.unpersist()
         finally:
-            for df in [new_lines, *held, candidates]:
+            for df in held:
                 df.unpersist()
 
     def _write_marks(self, batch_id: int) -> None:

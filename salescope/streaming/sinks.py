@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from salescope.sources.files import write_parquet
 from salescope.sources.paths import path_exists
 
 BATCH_COL = "batch_id"
@@ -22,9 +23,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int, batch_col: str = BATCH_
     `inner_partitions` adds partition columns inside the batch (for example the
     sale month), so readers can prune by them.
     """
-    out = df.sortWithinPartitions(*inner_partitions) if inner_partitions else df
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy(*inner_partitions).parquet(posixpath.join(path, f"{batch_col}={batch_id}")))
+    write_parquet(df, posixpath.join(path, f"{batch_col}={batch_id}"), list(inner_partitions))
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType,
@@ -36,6 +35,11 @@ def read_batches(spark: SparkSession, path: str, schema: StructType,
     return spark.read.schema(full).parquet(path)
 
 
+def read_batch(spark: SparkSession, path: str, schema: StructType, batch_id: int, batch_col: str = BATCH_COL) -> DataFrame:
+    """One batch of a sink table; only its own files are listed."""
+    return spark.read.schema(schema).parquet(posixpath.join(path, f"{batch_col}={batch_id}"))
+
+
 def latest_by_key(changelog: DataFrame, keys: Sequence[str], values: Sequence[str],
                   batch_col: str = BATCH_COL) -> DataFrame:
     """Newest version of each key in an upsert changelog (null keys are keys)."""

@@ -213,3 +213,12 @@ def test_a_redone_batch_that_has_nothing_new_leaves_no_rows_behind(spark, scratc
     merger.merge_batch(lines, 1)
     counts = {r.tbl: r.row_count for r in merger.row_counts().collect()}
     assert counts["fact_sales"] == counts["dim_distributor"] == counts["dim_customer"] == 1
+
+
+def test_a_batch_without_copies_is_not_shuffled_whole(spark, scratch_dir):
+    log = LineLog(spark, os.path.join(scratch_dir, "lines"))
+    rows = [_made_up_line("Nord", "Apo"), _made_up_line("Sud", "Apo")]
+    new = log.first_seen(business_lines(spark.createDataFrame(rows, RAW_SCHEMA)), 0)
+    assert "hashpartitioning" not in new.lines._jdf.queryExecution().toString()
+    new.record()
+    assert new.lines.count() == 2 and all("batch_id=0" in f for f in new.lines.inputFiles())
