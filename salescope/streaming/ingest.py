@@ -116,12 +116,12 @@ def start_monthly_sales(spark: SparkSession, source: str, out_dir: str,
     def sink(batch: DataFrame, batch_id: int) -> None:
         new = log.first_seen(business_lines(batch), batch_id)
         try:
+            new.record()
             clean = type_clean_rows(new.lines.filter(is_active()))
             deltas = clean.groupBy("year", "month_num").agg(
                 F.count(F.lit(1)).cast("long").alias("num_transactions"),
                 F.sum("sales").cast(MONTHLY_SUM_TYPE).alias("total_sales"))
             write_batch(deltas, path, batch_id)
-            new.record()
         finally:
             new.release()
 

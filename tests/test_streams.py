@@ -10,7 +10,7 @@ from salescope.plans.cleaning import CLEAN_RAW_SALES_SQL
 from salescope.schemas import RAW_SCHEMA
 from salescope.operators.cleaning import business_lines
 from salescope.streaming import ingest
-from salescope.streaming.lines import LineLog, line_hash
+from salescope.streaming.lines import LineLog, NewLines, line_hash
 from salescope.streaming.merge import StarMerger, start_star_merge
 from tests.compare import assert_same_rows, duckdb_over
 from tests.conftest import sf_dir
@@ -222,3 +222,12 @@ def test_a_batch_without_copies_is_not_shuffled_whole(spark, scratch_dir):
     assert "hashpartitioning" not in new.lines._jdf.queryExecution().toString()
     new.record()
     assert new.lines.count() == 2 and all("batch_id=0" in f for f in new.lines.inputFiles())
+
+
+def test_monthly_totals_are_taken_from_recorded_lines(spark, scratch_dir, monkeypatch):
+    spark.createDataFrame([_made_up_line("Nord", "Apo")], RAW_SCHEMA).write.parquet(f"{scratch_dir}/in")
+    steps, record, write = [], NewLines.record, ingest.write_batch
+    monkeypatch.setattr(NewLines, "record", lambda self: steps.append("record") or record(self))
+    monkeypatch.setattr(ingest, "write_batch", lambda *a: steps.append("write") or write(*a))
+    ingest.start_monthly_sales(spark, f"{scratch_dir}/in", f"{scratch_dir}/out").awaitTermination()
+    assert steps == ["record", "write"]
