@@ -4,11 +4,9 @@ Each job reads landed extract files as a stream and deduplicates lines across
 every batch it has seen, restarts included. Nothing is dropped for arriving
 late: there is no watermark, so every distinct line is remembered.
 
-Cleaning and monthly totals keep seen lines as a table in shared storage
-(`salescope.streaming.lines`): each batch combines its copies map-side and
-reads only a hash column of the months it touches. The landing dedup counts
-copies with a streaming aggregation, which also combines map-side, and keeps
-its per-line state in a RocksDB state store (executor disk plus checkpoint).
+Seen lines are kept as a table in shared storage (`salescope.streaming.lines`):
+each batch drops its own copies by hashes of lines and
+reads only a hash column of the months it touches.
 """
 
 from __future__ import annotations
@@ -20,12 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from salescope.functions.copies import merged
 from salescope.operators.cleaning import (business_lines, is_active, is_inactive, nan_to_null,
                                           trim_strings, type_clean_rows)
 from salescope.schemas import CLEAN_SCHEMA, RAW_BUSINESS_COLUMNS, RAW_BUSINESS_SCHEMA, RAW_SCHEMA
 from salescope.sources.paths import stream_source_path
-from salescope.streaming.lines import LineLog
-from salescope.streaming.sinks import latest_by_key, read_batches, write_batch
+from salescope.streaming.lines import LineLog, line_hash
+from salescope.streaming.sinks import read_batches, write_batch
 
 
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
@@ -144,26 +143,40 @@ LANDING_SCHEMA = T.StructType(list(RAW_BUSINESS_SCHEMA.fields) + [
 
 def start_dedup_landing(spark: SparkSession, source: str, out_dir: str,
                         max_files_per_trigger: int | None = None, once: bool = True) -> StreamingQuery:
-    """One entry per distinct trimmed line with its first arrival and number of copies."""
-    stream = raw_stream(spark, source, max_files_per_trigger)
-    lines = _lines_with_arrival(stream)
-    agg = lines.groupBy(*RAW_BUSINESS_COLUMNS).agg(
-        F.min("received_at").alias("first_received_at"),
-        F.count(F.lit(1)).cast("long").alias("copies"))
-    path = posixpath.join(out_dir, "line_changes")
+    """One entry per distinct trimmed line with its first arrival and number of copies.
+
+    A line is written to `out_dir/lines` by the first batch that holds it, and only there.
+    Batches that bring it again add their arrivals and copies to `out_dir/resent`.
+    """
+    log = LineLog(spark, posixpath.join(out_dir, "lines"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, path, batch_id)
+        new = log.split(_merged_arrivals(_lines_with_arrival(batch).select(
+            *RAW_BUSINESS_COLUMNS, F.col("received_at").alias("first_received_at"),
+            F.lit(1).cast("long").alias("copies"))), batch_id)
+        try:
+            new.record()
+            resent = new.lines.limit(0) if new.resent is None else new.resent
+            write_batch(resent.select(*LANDING_SCHEMA.fieldNames()), posixpath.join(out_dir, "resent"), batch_id)
+        finally:
+            new.release()
 
-    writer = agg.writeStream.outputMode("update").foreachBatch(sink)
+    writer = raw_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(sink)
     return _run(writer, posixpath.join(out_dir, "_checkpoint"), once)
 
 
+def _merged_arrivals(lines: DataFrame) -> DataFrame:
+    """Each distinct line once, with the earliest arrival and all copies of those equal to it."""
+    return merged(lines, line_hash(), RAW_BUSINESS_COLUMNS,
+                  {"first_received_at": F.min("first_received_at"), "copies": F.sum("copies")})
+
+
 def _lines_with_arrival(raw: DataFrame) -> DataFrame:
     """Trimmed business columns (NaN as null) plus the arrival time."""
     return trim_strings(nan_to_null(raw.select(*RAW_BUSINESS_COLUMNS, "received_at")))
 
 
 def read_dedup_landing(spark: SparkSession, out_dir: str) -> DataFrame:
-    log = read_batches(spark, posixpath.join(out_dir, "line_changes"), LANDING_SCHEMA)
-    return latest_by_key(log, RAW_BUSINESS_COLUMNS, ["first_received_at", "copies"])
+    lines, resent = (read_batches(spark, posixpath.join(out_dir, t), LANDING_SCHEMA).select(*LANDING_SCHEMA.fieldNames())
+                     for t in ("lines", "resent"))
+    return lines if resent.isEmpty() else _merged_arrivals(lines.unionByName(resent))

@@ -6,7 +6,6 @@ import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from salescope.sources.files import write_parquet
@@ -38,11 +37,3 @@ def read_batches(spark: SparkSession, path: str, schema: StructType,
 def read_batch(spark: SparkSession, path: str, schema: StructType, batch_id: int, batch_col: str = BATCH_COL) -> DataFrame:
     """One batch of a sink table; only its own files are listed."""
     return spark.read.schema(schema).parquet(posixpath.join(path, f"{batch_col}={batch_id}"))
-
-
-def latest_by_key(changelog: DataFrame, keys: Sequence[str], values: Sequence[str],
-                  batch_col: str = BATCH_COL) -> DataFrame:
-    """Newest version of each key in an upsert changelog (null keys are keys)."""
-    latest = changelog.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col(batch_col)).alias("__v"))
-    return latest.select(*keys, *[F.col(f"__v.{v}").alias(v) for v in values])

@@ -231,3 +231,12 @@ def test_monthly_totals_are_taken_from_recorded_lines(spark, scratch_dir, monkey
     monkeypatch.setattr(ingest, "write_batch", lambda *a: steps.append("write") or write(*a))
     ingest.start_monthly_sales(spark, f"{scratch_dir}/in", f"{scratch_dir}/out").awaitTermination()
     assert steps == ["record", "write"]
+
+
+def test_landed_lines_are_passed_on_once_over_batches(spark, scratch_dir):
+    source, out = f"{scratch_dir}/in", f"{scratch_dir}/out"
+    for names in (["Nord", "Nord", "Sud"], [" Nord", "West"]):
+        spark.createDataFrame([_made_up_line(n, None) for n in names], RAW_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        ingest.start_dedup_landing(spark, source, out).awaitTermination()
+    assert sorted(r.distributor for r in spark.read.parquet(f"{out}/lines").collect()) == ["Nord", "Sud", "West"]
+    assert {r.distributor: r.copies for r in ingest.read_dedup_landing(spark, out).collect()} == {"Nord": 3, "Sud": 1, "West": 1}
