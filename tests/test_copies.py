@@ -59,6 +59,22 @@ def test_the_fact_is_not_shuffled_for_small_dimensions(spark, monkeypatch):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_rows_shuffled_for_many_customers_have_no_other_texts(spark, monkeypatch):
+    rows = spark.range(20).select(*[(F.concat(F.lit("c"), "id") if f.name == "customer_name" else F.lit("2020-05-01" if f.name == "date" else "1"))
+                                    .cast(f.dataType).alias(f.name) for f in CLEAN_SCHEMA])
+    monkeypatch.setattr(star_ops, "MOST_SENT", 1)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10b")
+    try:
+        fact = star_ops.fact_rows(rows, star._members(rows))
+        plan = fact._jdf.queryExecution().executedPlan().toString().splitlines()
+        shuffled = [below for line, below in zip(plan, plan[1:]) if "Exchange hashpartitioning(coalesce(customer_name" in line]
+        assert shuffled and not any("product_name" in below or "manager" in below for below in shuffled)
+        assert fact.count() == 20 and fact.select("customer_id").distinct().count() == 20
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_the_load_check_does_not_shuffle_lines_without_copies(spark, scratch_dir, monkeypatch):
     _raw(spark).write.parquet(f"{scratch_dir}/rx_sales_raw.parquet")
     plans, plain = [], star.stored
