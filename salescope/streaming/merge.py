@@ -119,9 +119,9 @@ class StarMerger:
                 added = with_dense_id(keys.join(old, kcond, "left_anti"), spec.id_col, start)
                 added = added.select(spec.id_col, *spec.natural_key)
                 write_batch(added, self.path(table), batch_id, MERGE_COL)
-                members_all[table] = old.unionByName(
+                members_all[table] = star_ops.sent_if_few(old.unionByName(
                     read_batches(spark, self.path(table), _member_schema(table), MERGE_COL)
-                    .filter(F.col(MERGE_COL) == batch_id).drop(MERGE_COL))
+                    .filter(F.col(MERGE_COL) == batch_id).drop(MERGE_COL)))
             fact_start = self.next_id("fact_sales", batch_id)
             write_batch(star_ops.fact_rows(clean, members_all, fact_start, clean_is_stored=True),
                         self.path("fact_sales"), batch_id, MERGE_COL)

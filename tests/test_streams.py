@@ -9,7 +9,7 @@ from salescope.plans import streams as jobs
 from salescope.plans.cleaning import CLEAN_RAW_SALES_SQL
 from salescope.schemas import RAW_SCHEMA
 from salescope.operators.cleaning import business_lines
-from salescope.streaming import ingest
+from salescope.streaming import ingest, merge
 from salescope.streaming.lines import LineLog, NewLines, line_hash
 from salescope.streaming.merge import StarMerger, start_star_merge
 from tests.compare import assert_same_rows, duckdb_over
@@ -215,6 +215,25 @@ def test_a_redone_batch_that_has_nothing_new_leaves_no_rows_behind(spark, scratc
     assert counts["fact_sales"] == counts["dim_distributor"] == counts["dim_customer"] == 1
 
 
+def test_merged_facts_are_not_shuffled_for_dimensions_the_planner_finds_large(spark, scratch_dir, monkeypatch):
+    plans, plain = {}, merge.write_batch
+
+    def write(df, path, *args, **kwargs):
+        plans[os.path.basename(path)] = df._jdf.queryExecution().executedPlan().toString()
+        plain(df, path, *args, **kwargs)
+
+    monkeypatch.setattr(merge, "write_batch", write)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10b")
+    try:
+        merger = StarMerger(spark, os.path.join(scratch_dir, "star"))
+        merger.merge_batch(spark.createDataFrame([_made_up_line("Nord", "Apo")], RAW_SCHEMA), 1)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plans["fact_sales"].count("BroadcastHashJoin [coalesce(") == 5
+    assert merger.fact().count() == 1
+
+
 def test_a_batch_without_copies_is_not_shuffled_whole(spark, scratch_dir):
     log = LineLog(spark, os.path.join(scratch_dir, "lines"))
     rows = [_made_up_line("Nord", "Apo"), _made_up_line("Sud", "Apo")]
