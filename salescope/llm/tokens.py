@@ -2,15 +2,17 @@
 
 Most words of a corpus occur many times. Both supported kinds of tokenizer split a text at
 each single space before they look for tokens, so each distinct word is encoded once and its
-ids are remembered; the ids of a text are those of its words in a row. Texts where a space
-stands among other white space, which such a tokenizer may keep together, are encoded whole.
+ids are remembered; the ids of a text are those of its words in a row. Where tokens can hold
+spaces, texts with a space among other white space, which may stay together, are encoded whole.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import string
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,8 +25,9 @@ from tokenizers import Tokenizer
 MEMORY_WORDS = 250_000
 #: Parts words from each other when many are encoded at once; texts that hold it are encoded whole.
 _PART = "\x01"
-#: Signs that end words and, after letters, are tokens of their own where spaces are dropped.
-_ENDINGS = ".,;:!?"
+#: A letter and a sign after it, between which a tokenizer that drops spaces always splits. Only letters that
+#: stay letters in any normal form and case: a mark that comes off one would share a token with the sign.
+_SIGN_AFTER_LETTER = "([A-Za-zÀ-ÖØ-öø-įı-ɏΑ-ΡΣ-ώЀ-ҁ])([.,;:!?])"
 _BETWEEN_SPACES = re.compile(r" \s(?<=\s \s)")
 _IDS = np.dtype("<u4")
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core already
@@ -47,9 +50,17 @@ class WordTokenizer:
         self.spaced = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.spaced[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith("Ġ")]] = True
         self.keeps_spaces = self.spaced[self.part_ids[0]]
+        self.model = self.tokenizer.model
+        self.folds_case = not self.keeps_spaces and self._pieces(string.ascii_letters) == [string.ascii_lowercase * 2]
         self.words: dict[str, bytes] = {}  # as encoded after a space
         self.older: dict[str, bytes] = {}
 
+    def _pieces(self, text: str) -> list[str]:
+        """What the tokenizer's model gets to see of a text."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, _IDS).tobytes()
 
@@ -77,55 +88,61 @@ class WordTokenizer:
                         else self._parted(group))
 
     def _new_ids(self, words: list[str]) -> Iterator[bytes]:
-        """Ids of words not met before. Where spaces are dropped, letters and the signs after them are looked up apart."""
-        if self.keeps_spaces:
+        """Ids of words not met before. Where case is folded, the model takes plain letters as they are in lower case."""
+        if not self.folds_case:
             return self._learn(words)
-        stems = [w.rstrip(_ENDINGS) for w in words]
-        apart = [s != w and s.lower().isalpha() for s, w in zip(stems, words)]
-        ended = [(s, w[len(s):]) for s, w, a in zip(stems, words, apart) if a]
-        pieces = list({p: None for pair in ended for p in pair})
-        known = dict(zip(pieces, self._ids_after_space(pieces))) if pieces else {}
-        joined = (known[stem] + known[ending] for stem, ending in ended)
-        learned = self._learn([w for w, a in zip(words, apart) if not a])
-        return (next(joined if a else learned) for a in apart)
+        plain = [w.isascii() and w.isalpha() for w in words]
+        others = self._learn([w for w, p in zip(words, plain) if not p])
+        tokenize = self.model.tokenize
+        return (array("I", [t.id for t in tokenize(w.lower())]).tobytes() if p else next(others)
+                for w, p in zip(words, plain))
 
     def _ids_after_space(self, words: list[str]) -> list[bytes]:
-        older = self.older.get
-        found = [older(w) if ids is None else ids for w, ids in zip(words, map(self.words.get, words))]
-        new = [i for i, ids in enumerate(found) if ids is None]
+        found = list(map(self.words.get, words))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        for i, ids in zip(missing, map(self.older.get, [words[i] for i in missing])):
+            found[i] = ids
+        new = [i for i in missing if found[i] is None]
         # A word with the sign that parts words comes from a text that is encoded whole.
         for i, ids in zip(new, self._new_ids([words[i] for i in new])):
             found[i] = ids
         if len(self.words) > self.memory_words:
             self.words, self.older = {}, self.words
-        self.words.update(zip(words, found))
+        self.words.update((words[i], found[i]) for i in missing)
         return found
 
     def _separable(self, text: str) -> bool:
-        return not (text[-2:].isspace() or _BETWEEN_SPACES.search(text) or any(a in text for a in self.apart))
+        together = self.keeps_spaces and (text[-2:].isspace() or _BETWEEN_SPACES.search(text))
+        return not (together or any(a in text for a in self.apart))
 
     def encode(self, texts: list[str], end_id: int) -> pa.ListArray:
         """Ids of each whole text, then `end_id`."""
+        plain = texts
         if not self.keeps_spaces:  # all white space is alike then
-            texts = [t.replace("\n", " ") for t in texts]
-        separable = [self._separable(t) for t in texts]
-        split = pc.split_pattern(pa.array([t if s else "" for t, s in zip(texts, separable)], pa.large_string()), " ")
+            plain = [t.replace("\n", " ") for t in texts]
+        if self.folds_case:  # other texts may have marks that join a letter in one case only
+            plain = [t.lower() if t.isascii() else t for t in plain]
+        separable = [self._separable(t) and self._separable(p) for t, p in zip(texts, plain)]
+        parted = pa.array([p if s else "" for p, s in zip(plain, separable)], pa.large_string())
+        if not self.keeps_spaces:
+            parted = pc.replace_substring_regex(parted, _SIGN_AFTER_LETTER, r"\1 \2")
+        split = pc.split_pattern(parted, " ")
         starts = split.offsets.to_numpy()
         coded = split.flatten().dictionary_encode()
         words, codes = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy().copy()
-        # What no space precedes is encoded as it stands: first words and inseparable texts.
-        opening = [self._whole(t.partition(" ")[0] if s else t) for t, s in zip(texts, separable)]
-        codes[starts[:-1]] = len(words) + np.arange(len(texts))
-        known = [*self._ids_after_space(words), *opening, np.array([end_id], _IDS).tobytes()]
+        # Encoded as they stand: inseparable texts and, where spaces count, first words, which no space precedes.
+        opening = [i for i, s in enumerate(separable) if self.keeps_spaces or not s]
+        codes[starts[opening]] = len(words) + np.arange(len(opening))
+        known = [*self._ids_after_space(words),
+                 *(self._whole(texts[i].partition(" ")[0] if separable[i] else texts[i]) for i in opening),
+                 np.array([end_id], _IDS).tobytes()]
         codes = np.insert(codes, starts[1:], len(known) - 1)
 
-        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
-        taken = sizes[codes]
-        ends = np.cumsum(taken)
-        places = np.repeat((np.cumsum(sizes) - sizes)[codes] - (ends - taken), taken) + np.arange(taken.sum())
-        values = np.frombuffer(b"".join(known), _IDS)[places].view(np.int32)
-        text_ends = ends[starts[1:] + np.arange(len(texts))]
-        return pa.ListArray.from_arrays(pa.array(np.r_[0, text_ends], pa.int32()), pa.array(values))
+        _, ends, ids = pa.array(known, pa.large_binary()).take(pa.array(codes)).buffers()
+        text_ends = np.frombuffer(ends, np.int64)[starts[1:] + np.arange(1, len(texts) + 1)] // 4
+        offsets = np.r_[0, text_ends]
+        values = pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, ids])
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
 @lru_cache(maxsize=2)

@@ -157,6 +157,27 @@ def test_tokens_of_odd_spacing(name):
     assert found == [[*plain.encode(t, add_special_tokens=False).ids, 7] for t in texts]
 
 
+@needs_tokenizers
+def test_words_are_encoded_once_for_any_case_and_closing_sign():
+    path = os.path.join(TOKENIZERS, "word_bpe_49k.json")
+    words, plain = WordTokenizer(tokenizer_definition(path)), Tokenizer.from_file(path)
+    text = "The cat, THE Cat;\n\nthe cat. cat"
+    assert words.encode([text], 7).to_pylist() == [[*plain.encode(text, add_special_tokens=False).ids, 7]]
+    assert set(words.words) - {""} == {"the", "cat", ",", ";", "."}
+
+
+@needs_tokenizers
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_tokens_of_letters_that_normalising_changes(name):
+    # Letters that part with a mark, or join one in one case only, and a special token in capitals.
+    cases = ["\u0958.", "\ufb1d,", "\u0130.", "H\u0331.", "h\u0331!", "<|ENDOFTEXT|>", "\u212a;", "é.,", "a.'s", "İI.\u0307"]
+    texts = [*cases, *(f"x {c} y" for c in cases), " ".join(cases), *(f"ж {c}" for c in cases), " ", "", "\t"]
+    path = os.path.join(TOKENIZERS, name)
+    words, plain = WordTokenizer(tokenizer_definition(path)), Tokenizer.from_file(path)
+    assert words.encode(texts, 7).to_pylist() == [[*plain.encode(t, add_special_tokens=False).ids, 7] for t in texts]
+    assert words.encode([], 7).to_pylist() == []
+
+
 @needs_tokenizers
 def test_token_files(spark, docs, none, scratch_dir):
     path = os.path.join(TOKENIZERS, "word_bpe_49k.json")
